@@ -101,11 +101,11 @@ def attribute_vendor(facts: DataFrame, selections: DataFrame, vendor_map: DataFr
         F.when(own, F.col("Vendor_Code")).otherwise(F.coalesce(F.col("__sel"), F.lit(""))).alias("Vendor_Code"),
         F.when(own, "file").when(F.col("__sel").isNotNull(), "selection").otherwise("none").alias("attributed_by"),
     )
-    vd = vendor_dimension(vendor_map)
-    f = f.join(F.broadcast(vd), f["Vendor_Code"] == vd["vendor_code"], "left")
+    vd = vendor_dimension(vendor_map).select(F.col("vendor_code").alias("__vc"), F.col("vendor_name").alias("__vn"))
+    f = f.join(F.broadcast(vd), f["Vendor_Code"] == vd["__vc"], "left")
     return f.select(
         "ASIN", "Week_Year", "Week_Number", "Vendor_Code",
-        F.coalesce(F.col("vendor_name"), F.lit("")).alias("Vendor_Name"), "attributed_by",
+        F.coalesce(F.col("__vn"), F.lit("")).alias("Vendor_Name"), "attributed_by",
     )
 
 
