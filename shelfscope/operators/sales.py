@@ -56,17 +56,24 @@ def resolve_header_aliases(fields: DataFrame) -> DataFrame:
     h = fields.select("file_id", "col_pos", "raw_header", F.lower(F.trim("raw_header")).alias("__h"))
     cand = h.join(F.broadcast(_alias_table(spark)), F.instr(F.col("__h"), F.col("alias")) > 0)
     cand = cand.filter(~(F.col("target").isin(*MONEY_TARGETS) & F.col("raw_header").contains("%")))
-    cand = cand.withColumn("rank", F.struct(
-        (F.col("__h") != F.col("alias")).cast("int").alias("contained"), F.col("alias_order"), F.col("col_pos")))
-    chosen = None
-    for target in ALIASES:
-        c = cand.filter(F.col("target") == target)
-        if chosen is not None:
-            c = c.join(chosen.select("file_id", "col_pos"), ["file_id", "col_pos"], "left_anti")
-        best = c.groupBy("file_id", "target").agg(F.min_by(F.struct("col_pos", "raw_header"), F.col("rank")).alias("b"))
-        best = best.select("file_id", "target", "b.col_pos", "b.raw_header")
-        chosen = best if chosen is None else chosen.unionByName(best)
-    return chosen
+    # per file, walk the targets in order, each taking its best candidate among
+    # headers not yet used; candidates sort by (exact first, alias order, position)
+    cand = cand.select("file_id", F.struct(
+        F.col("target_order"), (F.col("__h") != F.col("alias")).cast("int").alias("contained"),
+        F.col("alias_order"), F.col("col_pos"), F.col("raw_header"), F.col("target"),
+    ).alias("c"))
+    per_file = cand.groupBy("file_id").agg(F.collect_list("c").alias("cands"))
+    init = F.struct(F.array().cast("array<int>").alias("used"), F.filter(F.col("cands"), lambda x: F.lit(False)).alias("out"))
+
+    def step(acc, t):
+        free = F.array_sort(F.filter(F.col("cands"), lambda x: (x["target_order"] == t) & ~F.array_contains(acc["used"], x["col_pos"])))
+        best = F.get(free, 0)
+        return F.when(F.size(free) > 0, F.struct(
+            F.array_append(acc["used"], best["col_pos"]).alias("used"), F.array_append(acc["out"], best).alias("out"),
+        )).otherwise(acc)
+
+    chosen = per_file.select("file_id", F.aggregate(F.sequence(F.lit(0), F.lit(len(ALIASES) - 1)), init, step)["out"].alias("out"))
+    return chosen.select("file_id", F.inline("out")).select("file_id", "target", "col_pos", "raw_header")
 
 
 def historical_csv_files(files: DataFrame) -> DataFrame:
