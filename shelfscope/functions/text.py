@@ -42,8 +42,11 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column, delim: Column) -> Column:
-    """Split one CSV line into an array of unquoted fields (RFC 4180 quoting)."""
-    raw = F.lit(None).cast("array<string>")
-    for d in reversed(DELIMITERS):
-        raw = F.when(delim == d, F.regexp_extract_all(line, F.lit(_field_regex(d)), F.lit(1))).otherwise(raw)
+    """Split one CSV line into an array of unquoted fields (RFC 4180 quoting).
+
+    One regex per line, built from the file's delimiter; consecutive lines of
+    a file share the pattern, so it is compiled once per file and task."""
+    d = F.when(delim == "|", F.lit("\\|")).otherwise(delim)
+    pattern = F.concat(F.lit("(?:^|"), d, F.lit(f")({_QUOTED}|[^"), d, F.lit("]*)"))
+    raw = F.call_function("regexp_extract_all", line, pattern, F.lit(1))
     return F.transform(raw, _unquote)

@@ -88,3 +88,12 @@ def test_filename_attributes(spark):
 
 def test_known_metric_names_are_unique():
     assert len(headers.KNOWN_METRICS) == len(set(headers.KNOWN_METRICS))
+
+
+def test_split_fields_by_detected_delimiter(spark):
+    from shelfscope.functions.text import detect_delimiter, split_fields
+
+    rows = ['a,b,,"c,d","e""f"', 'x;y;"1;2"', "", "a,", "p|q|", "t\tu"]
+    df = spark.createDataFrame([(r,) for r in rows], "l string")
+    out = df.select(split_fields(F.col("l"), detect_delimiter(F.col("l"))).alias("f")).collect()
+    assert [r["f"] for r in out] == [["a", "b", "", "c,d", 'e"f'], ["x", "y", "1;2"], [""], ["a", ""], ["p", "q", ""], ["t", "u"]]
