@@ -67,18 +67,18 @@ def history_previous(history: DataFrame) -> DataFrame:
 
 
 def melt_facts(facts: DataFrame, run_time, metrics: list[str] = FACT_METRICS) -> DataFrame:
-    """Weekly facts as archive rows: one per non-null metric value."""
+    """Weekly facts as archive rows: one per non-null metric value, stamped
+    with ``run_time`` (a timestamp value, or a column of the facts)."""
     present = [m for m in metrics if m in facts.columns]
-    long = facts.select(
+    ts = run_time if isinstance(run_time, F.Column) else F.lit(run_time).cast("timestamp")
+    long = facts.withColumn("processed_timestamp", ts.cast("timestamp")).select(
         F.col("ASIN").alias("asin"), F.coalesce(F.col("Vendor_Code"), F.lit("")).alias("vendor_code"),
         F.col("Week_Number").alias("week_number"), F.col("Week_Year").alias("year"),
-        F.col("source_file"),
+        "processed_timestamp", F.col("source_file"),
         F.inline(F.array(*[F.struct(F.lit(m).alias("metric_name"), F.col(m).cast("double").alias("metric_value")) for m in present])),
     ).filter(F.col("metric_value").isNotNull())
-    ts = run_time if isinstance(run_time, F.Column) else F.lit(run_time).cast("timestamp")
     return long.select(
-        "asin", "vendor_code", "week_number", "year", "metric_name", "metric_value",
-        ts.alias("processed_timestamp"), "source_file",
+        "asin", "vendor_code", "week_number", "year", "metric_name", "metric_value", "processed_timestamp", "source_file",
     )
 
 

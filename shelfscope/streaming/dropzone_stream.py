@@ -15,7 +15,7 @@ week-on-week changes are added exactly as for a one-shot run.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,8 @@ def _write_partition(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def run_stream(spark: SparkSession, landing_dir: str, lines: DataFrame, work_dir: str, archive: bool = True) -> None:
+def run_stream(spark: SparkSession, landing_dir: str, lines: DataFrame, work_dir: str, archive: bool = True,
+               files_per_batch: int = 32) -> None:
     """Process every listing file in ``landing_dir`` not yet processed
     (``availableNow``), writing fact candidates under ``work_dir/rows`` and
     archive rows under ``work_dir/archive``; progress is kept in
@@ -63,12 +64,12 @@ def run_stream(spark: SparkSession, landing_dir: str, lines: DataFrame, work_dir
         rows = _batch_rows(files, lines).withColumn("batch_id", F.lit(batch_id))
         _write_partition(rows, f"{work}/rows")
         if archive:
-            run_time = datetime.utcnow().replace(microsecond=0)
+            run_time = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
             per_file = _newest_within_file(rows.drop("batch_id"))
             arch = melt_facts(per_file, F.greatest(F.lit(run_time).cast("timestamp"), F.col("modified")))
             _write_partition(arch.withColumn("batch_id", F.lit(batch_id)), f"{work}/archive")
 
-    src = spark.readStream.schema(FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    src = spark.readStream.schema(FILES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     q = (src.writeStream.foreachBatch(per_batch)
          .option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -80,7 +81,8 @@ def _newest_within_file(rows: DataFrame) -> DataFrame:
     best = rows.groupBy("file_id", "ASIN", "Week_Year", "Week_Number").agg(
         F.max_by(F.struct(*keep), F.col("line_no")).alias("b"))
     out = best.select("ASIN", "Week_Year", "Week_Number", "b.*")
-    return out.withColumn("Vendor_Code", F.coalesce(F.col("vendor_code"), F.lit(""))).drop("vendor_code").withColumnRenamed(
+    out = out.withColumnRenamed("vendor_code", "__vc")
+    return out.withColumn("Vendor_Code", F.coalesce(F.col("__vc"), F.lit(""))).drop("__vc").withColumnRenamed(
         "file_name", "source_file")
 
 
