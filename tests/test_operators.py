@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfscope.operators import grading, issues, stats, temporal
 from shelfscope.operators.facts import WOW_METRICS
