@@ -91,7 +91,30 @@ SELECT coalesce(n.vendor_code, vd.vendor_code) AS vendor_code,
 FROM named n FULL OUTER JOIN vd ON n.vendor_code = vd.vendor_code
 """
 
+# Previous ISO week's current value per archive key (week 1 looks back into the prior ISO year).
+HISTORY_PREVIOUS = f"""
+WITH cur AS ({HISTORY_CURRENT}),
+m AS (SELECT *, y, w FROM (SELECT *, year AS y, week_number AS w FROM cur)),
+d AS (SELECT asin, year, week_number, metric_name, metric_value, runs, {_ISO_MONDAY} AS monday FROM m)
+SELECT c.asin, c.year, c.week_number, c.metric_name, p.metric_value AS previous_value, p.runs AS previous_runs
+FROM d c JOIN d p ON p.asin = c.asin AND p.metric_name = c.metric_name AND p.monday = c.monday - 7
+"""
+
+# Change against each product's previous panel row, for the five key metrics.
+PERIOD_OVER_PERIOD = f"""
+WITH p AS ({HISTORY_PANEL})
+SELECT ASIN, Week_Year, Week_Number,
+  {", ".join(
+    f"CASE WHEN lag({m}) OVER w <> 0 THEN ({m} - lag({m}) OVER w) / abs(lag({m}) OVER w) END AS {prefix}_WoW"
+    for prefix, m in [("Revenue", "Ordered_Revenue"), ("Units", "Ordered_Units"), ("GlanceViews", "Glance_Views"),
+                      ("NetPPM", "Net_PPM"), ("ASP", "Average_Selling_Price")])}
+FROM p
+WINDOW w AS (PARTITION BY ASIN ORDER BY Week_Year, Week_Number)
+"""
+
 ORACLES = {
+    "history_previous": HISTORY_PREVIOUS,
+    "period_over_period": PERIOD_OVER_PERIOD,
     "vendor_dimension": VENDOR_DIMENSION,
     "history_current": HISTORY_CURRENT,
     "week_calendar": WEEK_CALENDAR,
