@@ -112,7 +112,19 @@ FROM p
 WINDOW w AS (PARTITION BY ASIN ORDER BY Week_Year, Week_Number)
 """
 
+# Last-4 and last-12 rows per product: mean for the rate (Net_PPM), sum otherwise.
+ROLLING_WINDOWS = f"""
+WITH p AS ({HISTORY_PANEL})
+SELECT ASIN, Week_Year, Week_Number,
+  {", ".join(
+    f"{'avg' if m == 'Net_PPM' else 'sum'}({m}) OVER (PARTITION BY ASIN ORDER BY Week_Year, Week_Number "
+    f"ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS {m}_L{n}W"
+    for m in ["Ordered_Revenue", "Ordered_Units", "Glance_Views", "Net_PPM", "Average_Selling_Price"] for n in (4, 12))}
+FROM p
+"""
+
 ORACLES = {
+    "rolling_windows": ROLLING_WINDOWS,
     "history_previous": HISTORY_PREVIOUS,
     "period_over_period": PERIOD_OVER_PERIOD,
     "vendor_dimension": VENDOR_DIMENSION,
