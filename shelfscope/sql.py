@@ -123,7 +123,29 @@ SELECT ASIN, Week_Year, Week_Number,
 FROM p
 """
 
+def _to_date_column(m: str, suffix: str, keys: str) -> str:
+    frame = f"OVER (PARTITION BY ASIN, {keys} ORDER BY Week_Start_Date ROWS UNBOUNDED PRECEDING)"
+    if m == "Net_PPM":
+        return f"avg({m}) {frame} AS {m}_{suffix}"
+    return f"CASE WHEN {m} IS NOT NULL THEN sum({m}) {frame} END AS {m}_{suffix}"
+
+
+# Month-, quarter- and year-to-date figures of the Monday's calendar periods.
+TO_DATE_METRICS = f"""
+WITH p AS (
+  SELECT *, year(Week_Start_Date) AS Period_Year, month(Week_Start_Date) AS Period_Month,
+         quarter(Week_Start_Date) AS Period_Quarter
+  FROM ({HISTORY_PANEL}) WHERE Week_Start_Date IS NOT NULL
+)
+SELECT ASIN, Week_Year, Week_Number,
+  {", ".join(_to_date_column(m, s, k)
+             for m in ["Ordered_Revenue", "Ordered_Units", "Glance_Views", "Net_PPM", "Average_Selling_Price"]
+             for s, k in [("MTD", "Period_Year, Period_Month"), ("QTD", "Period_Year, Period_Quarter"), ("YTD", "Period_Year")])}
+FROM p
+"""
+
 ORACLES = {
+    "to_date_metrics": TO_DATE_METRICS,
     "rolling_windows": ROLLING_WINDOWS,
     "history_previous": HISTORY_PREVIOUS,
     "period_over_period": PERIOD_OVER_PERIOD,
