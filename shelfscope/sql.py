@@ -144,7 +144,35 @@ SELECT ASIN, Week_Year, Week_Number,
 FROM p
 """
 
+_KEY5 = [("Revenue", "Ordered_Revenue"), ("Units", "Ordered_Units"), ("GlanceViews", "Glance_Views"),
+         ("NetPPM", "Net_PPM"), ("ASP", "Average_Selling_Price")]
+
+# Month, quarter and year totals per product (mean for Net_PPM) and the change
+# against the immediately preceding calendar period.
+CALENDAR_CHANGES = f"""
+WITH p AS (
+  SELECT *, year(Week_Start_Date) AS Period_Year, month(Week_Start_Date) AS Period_Month,
+         quarter(Week_Start_Date) AS Period_Quarter
+  FROM ({HISTORY_PANEL}) WHERE Week_Start_Date IS NOT NULL
+),
+g AS (
+  SELECT ASIN, 'month' AS grain, Period_Year, Period_Month AS Period_Index, * EXCLUDE (ASIN, Period_Year) FROM p
+  UNION ALL SELECT ASIN, 'quarter', Period_Year, Period_Quarter, * EXCLUDE (ASIN, Period_Year) FROM p
+  UNION ALL SELECT ASIN, 'year', Period_Year, 0, * EXCLUDE (ASIN, Period_Year) FROM p
+),
+a AS (
+  SELECT ASIN, grain, Period_Year, Period_Index,
+         {", ".join(("avg" if m == "Net_PPM" else "sum") + f"({m}) AS {m}" for _, m in _KEY5)},
+         Period_Year * CASE grain WHEN 'month' THEN 12 WHEN 'quarter' THEN 4 ELSE 1 END + Period_Index AS ord
+  FROM g GROUP BY ASIN, grain, Period_Year, Period_Index
+)
+SELECT c.ASIN, c.grain, c.Period_Year, c.Period_Index, {", ".join("c." + m for _, m in _KEY5)},
+  {", ".join(f"CASE WHEN q.{m} <> 0 THEN (c.{m} - q.{m}) / abs(q.{m}) END AS {prefix}_Change" for prefix, m in _KEY5)}
+FROM a c LEFT JOIN a q ON q.ASIN = c.ASIN AND q.grain = c.grain AND q.ord = c.ord - 1
+"""
+
 ORACLES = {
+    "calendar_changes": CALENDAR_CHANGES,
     "to_date_metrics": TO_DATE_METRICS,
     "rolling_windows": ROLLING_WINDOWS,
     "history_previous": HISTORY_PREVIOUS,
