@@ -171,7 +171,43 @@ SELECT c.ASIN, c.grain, c.Period_Year, c.Period_Index, {", ".join("c." + m for _
 FROM a c LEFT JOIN a q ON q.ASIN = c.ASIN AND q.grain = c.grain AND q.ord = c.ord - 1
 """
 
+# Newest weekly-performance export per vendor code (modified, then name, then id).
+LATEST_FILE = f"""
+WITH m AS ({FILE_MANIFEST}),
+w AS (
+  SELECT *, regexp_extract(file_name, '^([A-Z0-9]{{5}})-', 1) AS vendor_code FROM m
+  WHERE ends_with(folder, 'weekly/performance') AND regexp_matches(file_name, '^[A-Z0-9]{{5}}-')
+)
+SELECT vendor_code, arg_max(file_id, (modified, file_name, file_id)) AS file_id,
+       arg_max(file_name, (modified, file_name, file_id)) AS file_name,
+       arg_max(modified, (modified, file_name, file_id)) AS modified
+FROM w GROUP BY vendor_code
+"""
+
+# Distinct listed ASINs across watch-list files: first file and number of lines.
+SELECTION_UNION = f"""
+WITH m AS ({FILE_MANIFEST}),
+s AS (SELECT file_id, file_name FROM m WHERE suffix = '.csv' AND ends_with(folder, 'selection')),
+l AS (
+  SELECT l.file_id, l.line_no, regexp_replace(regexp_replace(l.text, '^\ufeff', ''), '\r$', '') AS text
+  FROM drop_lines l JOIN s USING (file_id)
+),
+h AS (
+  SELECT file_id, list_position(list_transform(string_split(text, ','),
+           lambda x: lower(trim(x)) = 'asin' OR starts_with(lower(trim(x)), 'matched_asin')), true) AS pos
+  FROM l WHERE line_no = 1
+),
+v AS (
+  SELECT s.file_name, upper(trim(string_split(l.text, ',')[h.pos])) AS ASIN
+  FROM l JOIN h USING (file_id) JOIN s USING (file_id)
+  WHERE l.line_no > 1 AND l.text <> '' AND h.pos IS NOT NULL AND h.pos > 0
+)
+SELECT ASIN, min(file_name) AS source_file, count(*) AS listed FROM v WHERE ASIN IS NOT NULL AND ASIN <> '' GROUP BY ASIN
+"""
+
 ORACLES = {
+    "latest_file": LATEST_FILE,
+    "selection_union": SELECTION_UNION,
     "calendar_changes": CALENDAR_CHANGES,
     "to_date_metrics": TO_DATE_METRICS,
     "rolling_windows": ROLLING_WINDOWS,
