@@ -205,7 +205,18 @@ v AS (
 SELECT ASIN, min(file_name) AS source_file, count(*) AS listed FROM v WHERE ASIN IS NOT NULL AND ASIN <> '' GROUP BY ASIN
 """
 
+# Watch lists per vendor code: files whose name contains the vendor's name.
+VENDOR_SELECTIONS = SELECTION_UNION.replace(
+    "SELECT ASIN, min(file_name) AS source_file, count(*) AS listed FROM v WHERE ASIN IS NOT NULL AND ASIN <> '' GROUP BY ASIN",
+    f"""SELECT d.vendor_code, min(d.vendor_name) AS vendor_name, v.ASIN, min(v.file_name) AS source_file
+FROM v JOIN ({VENDOR_DIMENSION}) d
+  ON d.vendor_name IS NOT NULL AND d.vendor_name <> '' AND strpos(lower(v.file_name), lower(d.vendor_name)) > 0
+WHERE v.ASIN IS NOT NULL AND v.ASIN <> ''
+GROUP BY d.vendor_code, v.ASIN""",
+)
+
 ORACLES = {
+    "vendor_selections": VENDOR_SELECTIONS,
     "latest_file": LATEST_FILE,
     "selection_union": SELECTION_UNION,
     "calendar_changes": CALENDAR_CHANGES,
