@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import simhash, token_counts, token_shards, top_products
+from shelfscope.llm import language, mixing, packing, quality, secret_scan, simhash, token_counts, token_shards, top_products
 from shelfscope.llm.storage import new_path
+from shelfscope.llm.words import word_count
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +46,37 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), words=4, radius=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix to the sources' targets takes."""
+    return mixing.words_taken(mixing.mixed_blocks(_sizes(_table(spark, folder, "documents"))))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts and verdict of every document."""
+    return quality.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of several lengths."""
+    return packing.packed(_sizes(_table(spark, folder, "documents")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that
+    name theirs; ``held_out`` marks the other quarter."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    languages = language.learn(docs.where(~held_out))
+    told = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), languages).alias("told"))
+    return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), "told.score", "told.ambiguous")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string that could be a credential, and whether it is one."""
+    return secret_scan.secrets(_table(spark, folder, "documents"), secret_scan.starter_findings(spark))
