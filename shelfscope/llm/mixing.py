@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.storage import saved
+from shelfscope.llm.words import word_count
 
 #: The golden ratio's step on a circle of 2^31 points.
 _CIRCLE, _STEP = 1 << 31, 1327217885
@@ -100,3 +101,14 @@ def words_taken(blocks: DataFrame) -> DataFrame:
     kept = ["doc_id", "source", "size", "source_size", "target"]
     some = blocks.where("size > 0").groupBy(*kept, "position").agg(F.sum("n_words").alias("taken"))
     return some.select(*kept, "taken").unionByName(blocks.where("size = 0").select(*kept, F.lit(0).cast("bigint").alias("taken")))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, source, text and others) as often as the mix
+    takes them, rounded to whole documents: up to twice, or not at all. Rows
+    alike in id, source and size are taken alike."""
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    taken = words_taken(mixed_blocks(sized)).groupBy(*[F.col(c).alias(f"of_{c}") for c in ("doc_id", "source", "size")]).agg(F.avg("taken").alias("taken"))
+    times = taken.withColumn("times", F.round(F.col("taken") / F.nullif("of_size", F.lit(0))).cast("int")).where("times > 0")
+    alike = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in ("doc_id", "source", "size")]
+    return sized.join(times, alike).withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import language, mixing, packing, quality, secret_scan, simhash, token_counts, token_shards, top_products
+from shelfscope.llm import language, mixing, packing, quality, repeats, secret_scan, simhash, token_counts, token_shards, top_products
 from shelfscope.llm.storage import new_path
 from shelfscope.llm.words import word_count
 
@@ -48,13 +48,13 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def _sizes(docs: DataFrame) -> DataFrame:
+def document_sizes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix to the sources' targets takes."""
-    return mixing.words_taken(mixing.mixed_blocks(_sizes(_table(spark, folder, "documents"))))
+    return mixing.words_taken(mixing.mixed_blocks(document_sizes(_table(spark, folder, "documents"))))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of several lengths."""
-    return packing.packed(_sizes(_table(spark, folder, "documents")))
+    return packing.packed(document_sizes(_table(spark, folder, "documents")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +80,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every string that could be a credential, and whether it is one."""
     return secret_scan.secrets(_table(spark, folder, "documents"), secret_scan.starter_findings(spark))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages of 50 bytes or more that
+    an earlier one holds."""
+    return repeats.without_repeats(_table(spark, folder, "documents"), keep_text=False).withColumnRenamed("kept", "kept_sha256")

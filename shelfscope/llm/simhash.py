@@ -174,3 +174,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4, key: str =
     roots = components(near_links(distinct.where("node is not null"), radius))
     groups = saved(distinct.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id")), "groups")
     return own.join(groups, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the document
+    with the smallest doc_id stays, in one row, with all its columns. Rows
+    without an id all stay."""
+    kept = near_duplicates(docs, words, radius).where("doc_id = component_id").select("doc_id").distinct()
+    single = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.select(docs.columns).unionByName(docs.where("doc_id is null"))
