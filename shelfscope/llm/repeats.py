@@ -28,7 +28,7 @@ from shelfscope.llm.storage import new_path, saved
 
 WINDOW, ANCHOR = 50, 16
 #: Bytes of text per file, per bucket of hashes, and at once in memory.
-FILE_BYTES, BUCKET_BYTES, SLICE = 1 << 24, 1 << 21, 1 << 20
+FILE_BYTES, BUCKET_BYTES, SLICE = 1 << 23, 1 << 20, 1 << 18
 
 _FILES = pa.schema([("file", pa.string()), ("n_bytes", pa.int64())])
 _HASHES = pa.schema([("bucket", pa.int64()), ("file", pa.string()), ("hashes", pa.list_(pa.int64()))])
