@@ -71,7 +71,8 @@ def _anchors(text: np.ndarray, inside: np.ndarray) -> Iterator[tuple[np.ndarray,
         new = np.flatnonzero(np.concatenate([[True], (where[1:] != where[:-1]) | (valid[1:] != valid[:-1])]))
         sizes = np.diff(np.append(new, len(valid)))
         kept = valid[new]
-        yield least[new][kept], new[kept] + at, sizes[kept]
+        # Least hashes crowd near zero; multiplied, they spread over all buckets.
+        yield least[new][kept] * _ODD[1], new[kept] + at, sizes[kept]
 
 
 class _Texts:
