@@ -63,7 +63,7 @@ def mixed_blocks(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: f
     rounded down. A document of which the mix takes nothing has one row with
     slot null and n_words 0; so does one without words. Null sources are one
     source; null sizes count as 0; repeated rows are documents of their own."""
-    docs = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"))
+    docs = saved(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("bigint").alias("size")), "sizes")
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     sources = saved(source_targets(sources, weights, share, repeats).withColumn("blocks", F.ceil(F.floor("target") / block_words)), "sources")
     total = sources.agg(F.sum("blocks").alias("blocks"), F.sum("documents").alias("documents")).first()

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.storage import saved
+
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 #: Items packed together in one task.
 GROUP_ITEMS = 5_000
@@ -62,7 +64,7 @@ def packed(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -> DataFra
     Repeated rows are placed each on its own; null ids are allowed."""
     largest = max(capacities)
     size = F.coalesce("size", F.lit(0)).cast("bigint")
-    docs = docs.select("doc_id", size.alias("size"))
+    docs = saved(docs.select("doc_id", size.alias("size")), "sizes")
     cut = docs.where("size > 0").withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / largest).cast("int"))))
     items = cut.select("doc_id", (F.col("piece").cast("bigint") * largest).alias("first_word"), F.least(F.lit(largest), F.col("size") - F.col("piece").cast("bigint") * largest).alias("n_words"))
     groups = max(1, docs.count() // GROUP_ITEMS)
