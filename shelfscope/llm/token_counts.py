@@ -86,7 +86,7 @@ class PairMerger:
 
     def text(self, text: str) -> int:
         parts = pieces(text)
-        self.known.learn({part: self.piece(part) for part in set(parts).difference(self.known)})
+        self.known.learn({part: self.piece(part) for part in self.known.unknown(parts)})
         count = sum(map(self.known.__getitem__, parts))
         self.known.trim()
         return count

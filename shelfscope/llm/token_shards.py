@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -153,6 +154,7 @@ class _Encoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.library = Tokenizer.from_file(path)
         self.width = 2 if self.library.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.known = Remembered()
@@ -162,7 +164,7 @@ class _Encoder:
 
     def __call__(self, text: str) -> bytes:
         parts = pieces(text)
-        new = list(set(parts).difference(self.known))
+        new = self.known.unknown(parts)
         encoded = self.library.encode_batch_fast(new, add_special_tokens=False)
         self.known.learn({part: self.packed(e.ids) for part, e in zip(new, encoded)})
         ids = b"".join(map(self.known.__getitem__, parts))

@@ -22,6 +22,9 @@ class Remembered(dict):
 
     characters = 0
 
+    def unknown(self, pieces: list[str]) -> list[str]:
+        return [piece for piece in set(pieces) if piece not in self]
+
     def learn(self, new: dict) -> None:
         self.update(new)
         self.characters += sum(map(len, new)) + 8 * len(new)
