@@ -38,9 +38,14 @@ def file_year(name: Column, modified: Column) -> Column:
     return F.coalesce(name_year(name), F.when(week.isNotNull(), inferred))
 
 
+def _first_date(name: Column, digits: str, form: str) -> Column:
+    """First place in the name where ``digits`` match and are a date."""
+    found = F.regexp_extract_all(name, F.lit(f"(?=({digits}))"), F.lit(1))
+    return F.get(F.filter(F.transform(found, lambda d: F.try_to_date(d, form)), lambda d: d.isNotNull()), 0)
+
+
 def file_date(name: Column) -> Column:
-    """First ``YYYYMMDD`` if valid, else ``YYYY-MM-DD``, else ``YYYYMM`` as day one."""
-    d8 = F.try_to_date(F.nullif(F.regexp_extract(name, "(\\d{8})", 1), F.lit("")), "yyyyMMdd")
-    dash = F.try_to_date(F.nullif(F.regexp_extract(name, "(\\d{4}-\\d{2}-\\d{2})", 1), F.lit("")), "yyyy-MM-dd")
-    d6 = F.try_to_date(F.nullif(F.regexp_extract(name, "(\\d{6})(?!\\d{2})", 1), F.lit("")), "yyyyMM")
-    return F.coalesce(d8, dash, d6)
+    """First valid ``YYYYMMDD``, else ``YYYY-MM-DD``, else ``YYYYMM`` as day one."""
+    return F.coalesce(
+        _first_date(name, "\\d{8}", "yyyyMMdd"), _first_date(name, "\\d{4}-\\d{2}-\\d{2}", "yyyy-MM-dd"),
+        _first_date(name, "\\d{6}(?!\\d{2})", "yyyyMM"))

@@ -29,11 +29,6 @@ def detect_delimiter(header: Column) -> Column:
     return expr
 
 
-def _field_regex(delim: str) -> str:
-    d = "\\" + delim if delim in "|" else delim
-    return f'(?:^|{d})({_QUOTED}|[^{d}]*)'
-
-
 def _unquote(field: Column) -> Column:
     return F.when(
         field.startswith('"') & field.endswith('"') & (F.length(field) >= 2),
@@ -47,6 +42,7 @@ def split_fields(line: Column, delim: Column) -> Column:
     One regex per line, built from the file's delimiter; consecutive lines of
     a file share the pattern, so it is compiled once per file and task."""
     d = F.when(delim == "|", F.lit("\\|")).otherwise(delim)
-    pattern = F.concat(F.lit("(?:^|"), d, F.lit(f")({_QUOTED}|[^"), d, F.lit("]*)"))
-    raw = F.call_function("regexp_extract_all", line, pattern, F.lit(1))
+    pattern = F.concat(d, F.lit(f"({_QUOTED}|[^"), d, F.lit("]*)"))
+    # With a delimiter in front of the line too, every field has one of its own, so blank fields count.
+    raw = F.call_function("regexp_extract_all", F.concat(delim, line), pattern, F.lit(1))
     return F.transform(raw, _unquote)

@@ -50,7 +50,7 @@ def clean_columns(df: DataFrame, raws: dict[str, Column], rejected: dict[str, st
         s = F.regexp_replace(F.regexp_replace(s, "[A-Z]{3}", ""), "^-", "")
         stage += [
             (t.isNull() | lt.isin(*NULL_TOKENS)).alias(tmp[o] + "n"),
-            (t.rlike("^\\(.*\\)") | t.startswith("-") | t.rlike("[↓↘▼]") | lt.contains("down")).alias(tmp[o] + "neg"),
+            (t.rlike("^\\(.*\\)") | t.rlike("^[^0-9]*-[^0-9]*[0-9]") | t.rlike("[↓↘▼]") | lt.contains("down")).alias(tmp[o] + "neg"),
             (lt.contains("bps") | lt.rlike("(?<![a-z])bp(?![a-z])")).alias(tmp[o] + "bps"),
             (t.contains("%") | lt.contains("percent") | lt.contains("pct")).alias(tmp[o] + "pct"),
             s.alias(tmp[o] + "s"),

@@ -194,7 +194,7 @@ def daily_cells(files: DataFrame, lines: DataFrame) -> DataFrame:
     cells = body.select(
         "file_id", F.regexp_replace(F.get(F.col("f"), 0), " (Retail|3P)$", "").alias("period"),
         F.get(F.col("f"), 1).alias("merchant_type"), F.get(F.col("f"), 2).alias("metric_type"),
-        F.posexplode(F.slice("hf", 4, 100000)).alias("p", "d"), "f",
+        F.posexplode(F.slice("hf", F.lit(4), F.size("hf"))).alias("p", "d"), "f",
     )
     v = F.trim(F.get(F.col("f"), F.col("p") + 3))
     return cells.select(

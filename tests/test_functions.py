@@ -97,3 +97,26 @@ def test_split_fields_by_detected_delimiter(spark):
     df = spark.createDataFrame([(r,) for r in rows], "l string")
     out = df.select(split_fields(F.col("l"), detect_delimiter(F.col("l"))).alias("f")).collect()
     assert [r["f"] for r in out] == [["a", "b", "", "c,d", 'e"f'], ["x", "y", "1;2"], [""], ["a", ""], ["p", "q", ""], ["t", "u"]]
+
+
+def test_blank_fields_keep_their_place(spark):
+    from shelfscope.functions.text import split_fields
+
+    rows = [(d.join(["", "", "5", "6"]), d) for d in ",;\t|"] + [("", ","), ('"a,b",,"c""d"', ",")]
+    got = [r.f for r in spark.createDataFrame(rows, "line string, d string").select(split_fields(F.col("line"), F.col("d")).alias("f")).collect()]
+    assert got == [["", "", "5", "6"]] * 4 + [[""], ["a,b", "", 'c"d']]
+
+
+def test_refunds_stay_negative(spark):
+
+    rows = [("$-29.82", -29.82), ("AED -12.50", -12.5), ("-$3.00", -3.0), ("12.50", 12.5), ("(4.00)%", -0.04)]
+    df = clean_columns(spark.createDataFrame(rows, "raw string, expected double"), {"value": F.col("raw")})
+    assert all(abs(r.value - r.expected) < 1e-9 for r in df.collect())
+
+
+def test_file_date_takes_the_first_valid_date(spark):
+    from shelfscope.functions.filenames import file_date
+
+    rows = [("A-99999999-20250131.csv", "2025-01-31"), ("A-2025-02-03.csv", "2025-02-03"), ("T12M_A_202503.csv", "2025-03-01"), ("plain.csv", None)]
+    got = spark.createDataFrame(rows, "name string, expected string").select("expected", file_date(F.col("name")).cast("string").alias("d")).collect()
+    assert all(r.d == r.expected for r in got)
