@@ -75,6 +75,8 @@ class Languages:
     def learned(cls, counts: pd.DataFrame) -> Languages:
         """``counts``: lang, bucket, n over all training texts."""
         names = sorted(counts.lang.unique())
+        if not names:
+            return cls([], np.zeros((0, 0)), np.zeros((BUCKETS, 0)), np.zeros((0, 0)))
         table = np.full((len(names), BUCKETS), 0.5)
         table[np.searchsorted(names, counts.lang), counts.bucket] += counts.n
         table /= table.sum(axis=1, keepdims=True)

@@ -7,8 +7,8 @@ import re
 #: str.split() also splits at these; for tokenizers they are ordinary symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
-#: What a Python worker remembers before it starts afresh; about 100 MB.
-REMEMBERED_CHARACTERS = 8_000_000
+#: What a Python worker remembers before it starts afresh; about 250 MB.
+REMEMBERED_CHARACTERS = 24_000_000
 
 
 def pieces(text: str) -> list[str]:
