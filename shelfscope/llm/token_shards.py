@@ -162,11 +162,20 @@ class _Encoder:
     def packed(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
 
+    def encoded(self, parts: list[str]) -> dict[str, bytes]:
+        """The ids of each piece, from one call for all: a token belongs to the
+        piece in which it starts."""
+        found = self.library.encode(" ".join(parts), add_special_tokens=False)
+        ids = self.packed(found.ids)
+        ends = np.cumsum([len(part) + 1 for part in parts])
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        cuts = (np.searchsorted(starts, ends) * self.width).tolist()
+        return {part: ids[a:b] for part, a, b in zip(parts, [0, *cuts], cuts)}
+
     def __call__(self, text: str) -> bytes:
         parts = pieces(text)
-        new = self.known.unknown(parts)
-        encoded = self.library.encode_batch_fast(new, add_special_tokens=False)
-        self.known.learn({part: self.packed(e.ids) for part, e in zip(new, encoded)})
+        if new := self.known.unknown(parts):
+            self.known.learn(self.encoded(new))
         ids = b"".join(map(self.known.__getitem__, parts))
         self.known.trim()
         return ids
