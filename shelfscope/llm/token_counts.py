@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from shelfscope.llm.vocabulary import Remembered, pieces
 
 _LOW = (1 << 32) - 1
+#: Words, without the marks around them, whose counts a worker keeps; about 40 MB.
+REMEMBERED_WORDS = 1 << 18
 
 
 class PairMerger:
@@ -48,8 +50,9 @@ class PairMerger:
         added = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self.added = re.compile("|".join(added) or r"(?!)")
         self.known = Remembered()
+        self.word = functools.lru_cache(REMEMBERED_WORDS)(self.merged)
 
-    def word(self, letters: str) -> int:
+    def merged(self, letters: str) -> int:
         """Tokens of one word, given as byte letters."""
         symbols = [self.inner[c] for c in letters[:-1]] + [self.last[letters[-1]]]
         n = count = len(symbols)
