@@ -7,6 +7,7 @@ less the merges that its pairs allow. No token identifiers are produced.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import re
 from collections.abc import Iterator
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 from shelfscope.llm.vocabulary import Remembered, pieces
 
 _LOW = (1 << 32) - 1
-#: Words, without the marks around them, whose counts a worker keeps; about 40 MB.
-REMEMBERED_WORDS = 1 << 18
 
 
 class PairMerger:
@@ -50,10 +49,11 @@ class PairMerger:
         added = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self.added = re.compile("|".join(added) or r"(?!)")
         self.known = Remembered()
-        self.word = functools.lru_cache(REMEMBERED_WORDS)(self.merged)
 
-    def merged(self, letters: str) -> int:
+    def word(self, letters: str) -> int:
         """Tokens of one word, given as byte letters."""
+        if len(letters) == 1:
+            return 1
         symbols = [self.inner[c] for c in letters[:-1]] + [self.last[letters[-1]]]
         n = count = len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -82,14 +82,26 @@ class PairMerger:
         return count
 
     def piece(self, text: str) -> int:
-        added = len(self.added.findall(text))
-        parts = self.added.split(text) if added else [text]
-        return added + sum(self.word(letters) for part in parts if part
-                           for letters, _ in self.words(self.normalize(part)) if letters)
+        """Tokens of a piece that may hold special tokens."""
+        parts = self.added.split(text)
+        return len(parts) - 1 + sum(self.plain([part])[part] for part in parts if part)
+
+    def plain(self, parts: list[str]) -> dict[str, int]:
+        """Tokens of each piece, cut into words in one call for all."""
+        text = self.normalize(" ".join(parts))
+        ends = itertools.accumulate(len(part) + 1 for part in (text.split(" ") if len(parts) > 1 else [text]))
+        counts, at, end = [0] * len(parts), 0, next(ends)
+        for letters, (start, _) in self.words(text):
+            while start >= end:
+                at, end = at + 1, next(ends)
+            counts[at] += self.word(letters) if letters else 0
+        return dict(zip(parts, counts))
 
     def text(self, text: str) -> int:
         parts = pieces(text)
-        self.known.learn({part: self.piece(part) for part in self.known.unknown(parts)})
+        if new := self.known.unknown(parts):
+            special = [part for part in new if self.added.search(part)]
+            self.known.learn(self.plain([part for part in new if part not in special]) | {part: self.piece(part) for part in special})
         count = sum(map(self.known.__getitem__, parts))
         self.known.trim()
         return count
