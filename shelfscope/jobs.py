@@ -9,6 +9,8 @@ shelfscope``) when one is set.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from shelfscope.operators import (
     audit, cells, exports, facts, files as fo, grading, headers, history, issues, profitability,
     reshape, sales, stats, temporal, vendors,
 )
+from shelfscope.plans import review
+from shelfscope.session import materialize, output_dir
 from shelfscope.sources import dropzone as dz
 from shelfscope.sources.tables import Tables
 
@@ -170,6 +174,11 @@ def _facts(t: Tables) -> DataFrame:
     return facts.build_weekly_facts(t.files, t.lines, t.vendor_map, t.history)
 
 
+def _saved_facts(t: Tables) -> DataFrame:
+    """The weekly facts, built once for jobs that go over them several times."""
+    return materialize(_facts(t))
+
+
 def history_wow(spark, root):
     """Week-on-week changes of export facts against the archive."""
     t = _t(spark, root)
@@ -179,7 +188,7 @@ def history_wow(spark, root):
 def history_coverage(spark, root):
     """Per export week: products with archived history for the week before."""
     t = _t(spark, root)
-    return facts.history_coverage(_facts(t), t.files, t.lines, t.history)
+    return facts.history_coverage(_saved_facts(t), t.files, t.lines, t.history)
 
 
 def history_append(spark, root):
@@ -247,11 +256,11 @@ def approx_distribution_stats(spark, root):
 
 
 def iqr_outliers(spark, root):
-    return stats.iqr_outliers(_facts(_t(spark, root)))
+    return stats.iqr_outliers(_saved_facts(_t(spark, root)))
 
 
 def zscore_anomalies(spark, root):
-    return stats.zscore_anomalies(_facts(_t(spark, root)))
+    return stats.zscore_anomalies(_saved_facts(_t(spark, root)))
 
 
 def quality_issues(spark, root):
@@ -261,15 +270,15 @@ def quality_issues(spark, root):
 
 
 def peer_comparison(spark, root):
-    return stats.peer_comparison(_facts(_t(spark, root)))
+    return stats.peer_comparison(_saved_facts(_t(spark, root)))
 
 
 def decile_performers(spark, root):
-    return stats.decile_performers(_facts(_t(spark, root)))
+    return stats.decile_performers(_saved_facts(_t(spark, root)))
 
 
 def vendor_scorecard(spark, root):
-    return stats.vendor_scorecard(_facts(_t(spark, root)))
+    return stats.vendor_scorecard(_saved_facts(_t(spark, root)))
 
 
 def headline_metrics(spark, root):
@@ -278,44 +287,50 @@ def headline_metrics(spark, root):
 
 def analyze_performance(spark, root):
     """Grades, anomaly flags and the quality flag per fact row."""
-    f = _facts(_t(spark, root))
-    from shelfscope.plans.review import analyze_performance as run
-    return run(f)[0]
+    return review.analyze_performance(_saved_facts(_t(spark, root)))[0]
+
+
+def weekly_review(spark, root):
+    """The whole weekly review: every report's rows, and all report tables below
+    a new folder when an output folder is configured."""
+    t, out = _t(spark, root), output_dir(spark)
+    return review.weekly_review(spark, t.files, t.lines, t.vendor_map, t.history,
+                                out and f"{out}/weekly-review-{uuid.uuid4().hex}", DEFAULT_RUN_TIME)
 
 
 def score_issues(spark, root):
     f = _facts(_t(spark, root))
-    return issues.score_issues(f, grading.rag_status(f))
+    return issues.score_issues(f)
 
 
 def rank_issues(spark, root):
     f = _facts(_t(spark, root))
-    return issues.rank_issues(f, grading.rag_status(f))
+    return issues.rank_issues(f)
 
 
 def issue_commentary(spark, root):
     f = _facts(_t(spark, root))
-    return issues.issue_commentary(issues.score_issues(f, grading.rag_status(f)))
+    return issues.issue_commentary(issues.score_issues(f))
 
 
 def issue_actions(spark, root):
     f = _facts(_t(spark, root))
-    return issues.issue_actions(issues.score_issues(f, grading.rag_status(f)))
+    return issues.issue_actions(issues.score_issues(f))
 
 
 def context_notes(spark, root):
-    f = _facts(_t(spark, root))
+    f = _saved_facts(_t(spark, root))
     return issues.context_notes(f, stats.peer_comparison(f), stats.decile_performers(f))
 
 
 def row_insights(spark, root):
     f = _facts(_t(spark, root))
-    return issues.row_insights(f, grading.rag_status(f))
+    return issues.row_insights(f)
 
 
 def top_issues(spark, root):
     f = _facts(_t(spark, root))
-    return issues.top_issues(issues.score_issues(f, grading.rag_status(f)))
+    return issues.top_issues(issues.score_issues(f))
 
 
 def file_scope(spark, root):
@@ -409,7 +424,6 @@ def fiscal_moving_average(spark, root):
 def fiscal_margin_report(spark, root):
     """Profitability flow end to end; writes the margin table and rejects
     when an output folder is configured."""
-    from shelfscope.session import output_dir
     from shelfscope.plans.reports import run_fiscal_margin_report
     t = _t(spark, root)
     return run_fiscal_margin_report(t.files, t.lines, output_dir(spark), DEFAULT_AS_OF)
@@ -454,21 +468,18 @@ def profile_rollup(spark, root):
 
 
 def asin_validation_report(spark, root):
-    from shelfscope.session import output_dir
     from shelfscope.plans.reports import run_asin_validation
     t = _t(spark, root)
     return run_asin_validation(t.files, t.lines, output_dir(spark))
 
 
 def header_validation_report(spark, root):
-    from shelfscope.session import output_dir
     from shelfscope.plans.reports import run_header_validation
     t = _t(spark, root)
     return run_header_validation(t.files, t.lines, output_dir(spark))
 
 
 def data_quality_report(spark, root):
-    from shelfscope.session import output_dir
     from shelfscope.plans.reports import run_data_quality
     t = _t(spark, root)
     return run_data_quality(t.files, t.lines, output_dir(spark))

@@ -9,11 +9,13 @@ replayed appends harmless.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.calendar import iso_monday
 from shelfscope.operators.reshape import FACT_METRICS
+from shelfscope.session import materialize
 
 HISTORY_KEY = ["asin", "year", "week_number", "metric_name"]
 
@@ -82,27 +84,32 @@ def melt_facts(facts: DataFrame, run_time, metrics: list[str] = FACT_METRICS) ->
     )
 
 
+# One archived value of one run.
+RUN_KEY = ["asin", "year", "week_number", "metric_name", "processed_timestamp", "source_file"]
+
+
 def new_archive_rows(facts: DataFrame, archive: DataFrame, run_time) -> DataFrame:
     """Rows of this run not already in the archive for the same run time and
     source file (so a restarted run appends nothing twice)."""
     rows = melt_facts(facts, run_time)
-    key = ["asin", "year", "week_number", "metric_name", "processed_timestamp", "source_file"]
-    return rows.join(archive.select(*key).distinct(), key, "left_anti")
+    return rows.join(archive.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
 
 
 def history_append(spark, facts: DataFrame, archive_path: str, run_time, existing: DataFrame | None = None) -> int:
     """Append this run's archive rows to the Parquet archive at ``archive_path``
     (partitioned by year and week_number) and return how many were appended.
 
-    ``existing`` is the archive to de-duplicate against; by default the table
-    already at ``archive_path`` (nothing if it does not exist yet)."""
-    if existing is None:
-        try:
-            existing = spark.read.parquet(archive_path)
-        except Exception:
-            existing = None
+    Rows that the archive, or the table ``existing`` beside it, already holds
+    for this run are not appended again, so a restarted run is safe."""
     rows = melt_facts(facts, run_time) if existing is None else new_archive_rows(facts, existing, run_time)
-    staged = rows.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else rows.cache()
+    try:
+        archive = spark.read.parquet(archive_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        rows = rows.join(archive.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
+    staged = materialize(rows)
     n = staged.count()
     if n:
         staged.write.mode("append").partitionBy("year", "week_number").parquet(archive_path)

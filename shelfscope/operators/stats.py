@@ -118,7 +118,7 @@ def zscore_anomalies(facts: DataFrame, z: float = 3.0, metrics: list[str] = KEY_
         mean, sd, n = F.col(f"__m_{m}"), F.col(f"__s_{m}"), F.col(f"__n_{m}")
         ok = F.col(m).isNotNull() & sd.isNotNull() & (sd != 0) & (n >= 3)
         flags.append(F.coalesce(F.when(ok, F.abs(F.col(m) - mean) / sd > z), F.lit(False)).alias(f"{m}_Anomaly"))
-    return j.select(*KEY, *flags)
+    return j.select(*dict.fromkeys([*KEY, *group]), *flags)
 
 
 def quality_issues(rows: DataFrame) -> DataFrame:
@@ -188,10 +188,15 @@ def vendor_scorecard(facts: DataFrame) -> DataFrame:
     return main.join(trends, [*WEEK, "Vendor_Code"], "left")
 
 
-def segment_reports(facts: DataFrame) -> DataFrame:
-    """Every fact row under scope ALL and, with a vendor code, under that code."""
+def scoped(facts: DataFrame) -> DataFrame:
+    """Every row under scope ALL and, with a vendor code, under that code."""
     scopes = F.when(F.col("Vendor_Code") != "", F.array(F.lit("ALL"), F.col("Vendor_Code"))).otherwise(F.array(F.lit("ALL")))
-    return facts.select(F.explode(scopes).alias("scope"), "ASIN", *WEEK, "Vendor_Code")
+    return facts.select(F.explode(scopes).alias("scope"), "*")
+
+
+def segment_reports(facts: DataFrame) -> DataFrame:
+    """The rows of each report: a week's facts for the portfolio or a vendor."""
+    return scoped(facts).select("scope", "ASIN", *WEEK, "Vendor_Code")
 
 
 def headline_metrics(facts: DataFrame) -> DataFrame:

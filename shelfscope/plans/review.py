@@ -1,20 +1,24 @@
-"""The weekly review: facts → grades, anomalies, quality, issues, summaries.
+"""The weekly review: facts, grades, issues, anomalies and summaries.
 
-All weeks and vendors are handled in one plan; report scopes (ALL and each
-vendor) are a key column, not a loop.  ``weekly_review`` materializes the fact
-table once and writes every report table from it.
+All weeks and vendors are handled in one plan; the scope of a report (ALL or a
+vendor) is a key column, not a loop.  ``weekly_review`` builds the fact table
+once and derives every report table from it.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators import audit, exports, grading, headers, history, issues, stats
 from shelfscope.operators import facts as fx
-from shelfscope.operators import grading, history, issues, stats
 from shelfscope.operators.reshape import period_rows
 from shelfscope.session import materialize
 
+log = logging.getLogger(__name__)
+
 
 def analyze_performance(facts: DataFrame, anomalies: bool = True, quality: bool = True,
                         rows: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -36,40 +40,78 @@ def analyze_performance(facts: DataFrame, anomalies: bool = True, quality: bool
     return detail, summary
 
 
+def report_rows(facts: DataFrame) -> DataFrame:
+    """Every report's products with figures, grades, comparisons and top issue.
+
+    Anomalies are judged among the report's own rows, all else among the
+    week's, so only they can differ between two reports on one product."""
+    top = issues.top_issues(issues.score_issues(facts))
+    ranks = top.groupBy(*stats.WEEK, "scope", "ASIN").agg(F.min("rank").alias("issue_rank"))
+    rows = facts.select(
+        *grading.KEY, "Vendor_Code", *stats.KEY_METRICS, "Revenue_WoW", grading.trend_label(F.col("Revenue_WoW")).alias("Trend"),
+        *grading.rag_columns(facts.select("Net_PPM")), grading.quality_flag_column(),
+    )
+    for more in (stats.peer_comparison(facts, ["Ordered_Revenue"]), stats.decile_performers(facts, ["Ordered_Revenue"]), issues.row_insights(facts)):
+        rows = rows.join(more, grading.KEY)
+    flags = stats.zscore_anomalies(stats.scoped(facts), group=[*stats.WEEK, "scope"])
+    report = stats.scoped(rows).join(flags, [*grading.KEY, "scope"]).join(ranks, [*stats.WEEK, "scope", "ASIN"], "left")
+    return report.select(
+        *stats.WEEK, "scope", "ASIN", *stats.KEY_METRICS, "Revenue_WoW", "Trend", "Net_PPM_RAG", "Data_Quality_Flag",
+        *[f"{m}_Anomaly" for m in stats.KEY_METRICS], "Ordered_Revenue_vs_Vendor", "Ordered_Revenue_Top_Decile",
+        "Top_Metric", "Impact_Score", "issue_rank", "Automated_Commentary", "Next_Actions",
+    )
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` in a new folder, by year and week where it has them, read back."""
+    weeks = [c for c in stats.WEEK if c in df.columns]
+    writer = df.write.partitionBy(*weeks) if weeks else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def weekly_review(spark, files: DataFrame, lines: DataFrame, vendor_map: DataFrame, archive: DataFrame,
-                  output_dir: str, run_time: str, archive_path: str | None = None) -> dict[str, str]:
-    """Run the whole review and write one Parquet table per report under
-    ``output_dir`` (partitioned by week where the table has one).  Optionally
-    append the run's facts to the archive at ``archive_path``.  Returns the
-    written paths."""
-    f = materialize(fx.build_weekly_facts(files, lines, vendor_map, archive))
-    rag = grading.rag_status(f)
-    rows, rejects = period_rows(files, lines)
-    detail, summary = analyze_performance(f, rows=rows.filter(F.col("Week_Year").isNotNull()))
-    scored = issues.score_issues(f, rag)
+                  out: str | None, run_time: str, vendor: str | None = None, week: tuple[int, int] | None = None,
+                  watch_list: DataFrame | None = None, archive_path: str | None = None) -> DataFrame:
+    """Run the whole review; return the rows of every report.
+
+    ``vendor`` keeps that vendor's reports, ``week`` (year, week) that week's;
+    neither changes a remaining value.  ``watch_list`` (column ASIN) restricts
+    the facts themselves.  With ``out``, a folder that doesn't exist yet, all
+    report tables are written below it and the facts are appended to the
+    archive at ``archive_path`` (by default ``<out>/archive``).  ``archive``
+    is read as it stood before the run."""
+    facts = fx.build_weekly_facts(files, lines, vendor_map, archive, watch_list)
+    facts = _written(facts, f"{out}/weekly_facts") if out else materialize(facts)
+    report = report_rows(facts)
+    if vendor is not None:
+        report = report.where(F.col("scope") == vendor)
+    if week is not None:
+        report = report.where((F.col("Week_Year") == week[0]) & (F.col("Week_Number") == week[1]))
+    if not out:
+        return report
+
+    rag, scored = grading.rag_status(facts), issues.score_issues(facts)
+    audited = headers.header_audit(files, lines)
+    settings = [(run_time, vendor, *(week or (None, None)), watch_list is not None)]
     tables = {
-        "weekly_facts": f,
-        "rejects": rejects,
-        "detail": detail,
-        "trend": grading.trend_direction(f),
-        "peers": stats.peer_comparison(f),
-        "deciles": stats.decile_performers(f),
-        "distribution": stats.distribution_stats(f),
-        "outliers": stats.iqr_outliers(f),
-        "row_insights": issues.row_insights(f, rag),
+        "rag_status": rag,
+        "score_issues": scored,
         "top_issues": issues.top_issues(scored),
-        "vendor_scorecard": stats.vendor_scorecard(f),
-        "headline_metrics": stats.headline_metrics(f),
-        **summary,
+        "summary_stats": stats.summary_stats(facts),
+        "rag_distribution": stats.rag_distribution(rag),
+        "headline_metrics": stats.headline_metrics(facts),
+        "vendor_scorecard": stats.vendor_scorecard(facts),
+        "header_audit": audited,
+        "key_overlap": audit.key_overlap(files, lines),
+        "rejected_rows": period_rows(files, lines)[1],
+        "rejected_files": exports.scan_export(files, lines).where("status <> 'ok'"),
+        "run_settings": spark.createDataFrame(settings, "run_time string, vendor string, year int, week int, watch_list boolean"),
     }
-    written = {}
-    for name, df in tables.items():
-        path = f"{output_dir.rstrip('/')}/{name}"
-        w = df.write.mode("overwrite")
-        if "Week_Year" in df.columns and name != "weekly_facts":
-            w = w.partitionBy("Week_Year")
-        w.parquet(path)
-        written[name] = path
-    if archive_path:
-        history.history_append(spark, f, archive_path, run_time, existing=archive)
-    return written
+    for name, table in tables.items():
+        _written(table, f"{out}/{name}")
+    poor = _written(headers.header_gate(audited).where("success_pct < 95"), f"{out}/poor_headers")
+    if count := poor.count():
+        log.warning("%d exports have under 95 %% of their headers decoded; see %s/poor_headers", count, out)
+    history.history_append(spark, facts, archive_path or f"{out}/archive", run_time, existing=archive)
+    return _written(report, f"{out}/report")
