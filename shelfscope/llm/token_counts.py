@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from shelfscope.llm.vocabulary import Remembered, pieces
 
 _LOW = (1 << 32) - 1
+#: Words whose counts are remembered apart from the marks around them; some 80 MB.
+WORDS = 1 << 19
 
 
 class PairMerger:
@@ -49,6 +51,7 @@ class PairMerger:
         added = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self.added = re.compile("|".join(added) or r"(?!)")
         self.known = Remembered()
+        self.word = functools.lru_cache(WORDS)(self.word)  # a word comes with different marks around it
 
     def word(self, letters: str) -> int:
         """Tokens of one word, given as byte letters."""
@@ -97,14 +100,13 @@ class PairMerger:
             counts[at] += self.word(letters) if letters else 0
         return dict(zip(parts, counts))
 
+    def pieces(self, parts: list[str]) -> dict[str, int]:
+        special = {part: self.piece(part) for part in parts if self.added.search(part)}
+        plain = [part for part in parts if part not in special]
+        return special | (self.plain(plain) if plain else {})
+
     def text(self, text: str) -> int:
-        parts = pieces(text)
-        if new := self.known.unknown(parts):
-            special = [part for part in new if self.added.search(part)]
-            self.known.learn(self.plain([part for part in new if part not in special]) | {part: self.piece(part) for part in special})
-        count = sum(map(self.known.__getitem__, parts))
-        self.known.trim()
-        return count
+        return sum(self.known.of(pieces(text), self.pieces))
 
 
 @functools.lru_cache(maxsize=2)

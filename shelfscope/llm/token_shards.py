@@ -173,12 +173,7 @@ class _Encoder:
         return {part: ids[a:b] for part, a, b in zip(parts, [0, *cuts], cuts)}
 
     def __call__(self, text: str) -> bytes:
-        parts = pieces(text)
-        if new := self.known.unknown(parts):
-            self.known.learn(self.encoded(new))
-        ids = b"".join(map(self.known.__getitem__, parts))
-        self.known.trim()
-        return ids
+        return b"".join(self.known.of(pieces(text), self.encoded))
 
 
 @functools.lru_cache(maxsize=2)

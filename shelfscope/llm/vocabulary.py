@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 #: str.split() also splits at these; for tokenizers they are ordinary symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -22,10 +23,16 @@ class Remembered(dict):
 
     characters = 0
 
-    def unknown(self, pieces: list[str]) -> list[str]:
-        return [piece for piece in set(pieces) if piece not in self]
+    def of(self, pieces: list[str], learn: Callable[[list[str]], dict]) -> list:
+        """What is known of each piece, new ones learned in one call."""
+        found = list(map(self.get, pieces))
+        if None in found:
+            self.add(learn(list({piece for piece, known in zip(pieces, found) if known is None})))
+            found = list(map(self.__getitem__, pieces))
+            self.trim()
+        return found
 
-    def learn(self, new: dict) -> None:
+    def add(self, new: dict) -> None:
         self.update(new)
         self.characters += sum(map(len, new)) + 8 * len(new)
 
