@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -148,6 +149,11 @@ class Shard:
         return np.frombuffer(got, f"<u{self.width}").astype("<u4")
 
 
+_MARKS = ".,;:!?"
+#: A word of common letters and the marks after it.
+_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_MARKS}]*)")
+
+
 class _Encoder:
     """Ids of texts by the tokenizers library, each distinct piece encoded once."""
 
@@ -158,6 +164,9 @@ class _Encoder:
         self.library = Tokenizer.from_file(path)
         self.width = 2 if self.library.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.known = Remembered()
+        splitter, normalizer = self.library.pre_tokenizer, self.library.normalizer
+        self.marks_apart = bool(splitter) and all(len(splitter.pre_tokenize_str("a" + mark)) == 2 for mark in _MARKS)
+        self.any_case = bool(normalizer) and normalizer.normalize_str("AÉ") == "aé"
 
     def packed(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
@@ -172,8 +181,23 @@ class _Encoder:
         cuts = (np.searchsorted(starts, ends) * self.width).tolist()
         return {part: ids[a:b] for part, a, b in zip(parts, [0, *cuts], cuts)}
 
+    def learned(self, parts: list[str]) -> dict[str, bytes]:
+        """The ids of each new piece. Where the vocabulary parts words from marks,
+        a word is encoded once for all marks around it, and for capitals too if
+        they don't matter."""
+        cut = {}
+        for part in parts if self.marks_apart else ():
+            if found := _WORD.fullmatch(part):
+                word, marks = found.groups()
+                cut[part] = (word.lower() if self.any_case else word, marks)
+        wanted = {part for part in parts if part not in cut}.union(*cut.values()) - {""}
+        known = self.known
+        if new := [part for part in wanted if part not in known]:
+            known.add(self.encoded(new))
+        return {part: known[word] + known[marks] if marks else known[word] for part, (word, marks) in cut.items()}
+
     def __call__(self, text: str) -> bytes:
-        return b"".join(self.known.of(pieces(text), self.encoded))
+        return b"".join(self.known.of(pieces(text), self.learned))
 
 
 @functools.lru_cache(maxsize=2)

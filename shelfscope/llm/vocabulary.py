@@ -27,8 +27,10 @@ class Remembered(dict):
         """What is known of each piece, new ones learned in one call."""
         found = list(map(self.get, pieces))
         if None in found:
-            self.add(learn(list({piece for piece, known in zip(pieces, found) if known is None})))
-            found = list(map(self.__getitem__, pieces))
+            new = [i for i, known in enumerate(found) if known is None]
+            self.add(learn(list({pieces[i] for i in new})))
+            for i in new:
+                found[i] = self[pieces[i]]
             self.trim()
         return found
 
