@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.llm import mixing, packing, quality, secret_scan, simhash
-from shelfscope.llm.queries import document_sizes
+from shelfscope.llm.queries import document_lengths
 from shelfscope.llm.storage import saved
 
 
@@ -35,8 +35,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document's words in training sequences."""
-    return packing.packed(document_sizes(docs))
+    """The place of every document's tokens in training sequences."""
+    return packing.packed(document_lengths(docs))
 
 
 STAGES = [

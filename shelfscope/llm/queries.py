@@ -52,6 +52,12 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
 
 
+def document_lengths(docs: DataFrame) -> DataFrame:
+    """Tokens of each document with an end token; 0 for one without any text."""
+    n = token_counts.token_count(F.col("text"), _vocabulary())
+    return docs.select("doc_id", n.alias("n")).select("doc_id", F.when(F.col("n") > 0, F.col("n") + 1).otherwise(0).alias("size"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix to the sources' targets takes."""
     return mixing.words_taken(mixing.mixed_blocks(document_sizes(_table(spark, folder, "documents"))))
@@ -64,7 +70,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of several lengths."""
-    return packing.packed(document_sizes(_table(spark, folder, "documents")))
+    return packing.packed(document_lengths(_table(spark, folder, "documents")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
