@@ -27,7 +27,12 @@ def classify_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     The name decides first; otherwise any header field mentioning ``week``
     means weekly and ``t12m`` historical."""
-    hdr = header_layout(files, lines).select(
+    return file_types(files, header_layout(files, lines))
+
+
+def file_types(files: DataFrame, headers: DataFrame) -> DataFrame:
+    """``classify_files`` for files with known headers (file_id, header_fields)."""
+    hdr = headers.select(
         "file_id",
         F.exists("header_fields", lambda h: F.lower(h).contains("week")).alias("h_week"),
         F.exists("header_fields", lambda h: F.lower(h).contains("t12m")).alias("h_t12m"),

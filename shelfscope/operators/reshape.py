@@ -77,11 +77,17 @@ def period_rows(files: DataFrame, lines: DataFrame, metrics: list[str] = FACT_ME
     period_start, Week_Year, Week_Number and one double per metric.
     rejects: file_id, line_no, reason for data lines with a blank ASIN."""
     wf = weekly_csv_files(files)
-    layout = period_layout(audit_for(wf, lines), metrics).join(
+    return reshape_lines(data_lines(wf, lines), audit_for(wf, lines), files, metrics)
+
+
+def reshape_lines(split_lines: DataFrame, audit: DataFrame, files: DataFrame, metrics: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``period_rows`` for lines already split into fields, of files with the
+    given header audit."""
+    layout = period_layout(audit, metrics).join(
         filename_attributes(files).select("file_id", F.col("week").alias("file_week"), F.col("year").alias("file_year")),
         "file_id",
     )
-    dl = data_lines(wf, lines).join(layout, "file_id")
+    dl = split_lines.join(layout, "file_id")
     dl = dl.withColumn("ASIN", F.upper(F.trim(_field(F.col("asin_pos")))))
     blank = F.col("ASIN").isNull() | (F.col("ASIN") == "")
     rejects = dl.filter(blank).select("file_id", "line_no", F.lit("blank ASIN").alias("reason"))

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.values import clean_columns
-from shelfscope.operators.files import classify_files, filename_attributes
-from shelfscope.operators.headers import decode_headers
-from shelfscope.operators.reshape import FACT_METRICS, SALES_EXTRA, conform_rows, period_rows
+from shelfscope.operators.files import classify_files, file_types, filename_attributes
+from shelfscope.operators.headers import audit_headers, decode_headers
+from shelfscope.operators.reshape import FACT_METRICS, SALES_EXTRA, conform_rows, reshape_lines
+from shelfscope.session import materialize
 from shelfscope.sources.dropzone import (
-    EXCEL_SUFFIXES, HISTORICAL_FOLDER, SELECTION_FOLDER, clean_lines, csv_export_files, data_lines,
-    file_manifest, in_folder, scan_json_with_rejects,
+    ALLOWED_SUFFIXES, EXCEL_SUFFIXES, HISTORICAL_FOLDER, SELECTION_FOLDER, clean_lines, csv_export_files, data_lines,
+    file_manifest, header_layout, in_folder, scan_json_with_rejects,
 )
 
 SALES_COLUMNS = ["ASIN", "SKU", "Snapshot_Date", "Product_Title", "Ordered_Revenue", "Ordered_Units",
@@ -121,10 +122,11 @@ def _snapshot_layout(rows: DataFrame) -> DataFrame:
     return pos.join(date_column(fields), "file_id", "full")
 
 
-def snapshot_rows(rows: DataFrame, files: DataFrame, as_of: str | None = None) -> tuple[DataFrame, DataFrame]:
+def snapshot_rows(rows: DataFrame, files: DataFrame, as_of: str | None = None, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Sales rows from split lines (file_id, line_no, fields, header_fields) of
-    snapshot-style files, plus rejects for lines with a blank ASIN."""
-    layout = _snapshot_layout(rows)
+    snapshot-style files, plus rejects for lines with a blank ASIN. ``headers``
+    (file_id, header_fields), when at hand, saves finding them in the lines."""
+    layout = _snapshot_layout(rows if headers is None else headers)
     fa = files.select("file_id", "file_name", "modified").join(filename_attributes(files).select("file_id", "file_date"), "file_id")
     r = rows.join(layout, "file_id").join(fa, "file_id")
 
@@ -230,11 +232,13 @@ def normalize_daily(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _json_lines(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """JSON exports as split lines: each record becomes a line whose fields
-    follow the keys of the file's first record."""
+    follow the keys of all the file's records, in order of appearance."""
     records, rejects = scan_json_with_rejects(files, lines)
     keys = records.groupBy("file_id", "record_no").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("m"))
-    first = keys.groupBy("file_id").agg(F.min_by(F.map_keys("m"), F.col("record_no")).alias("header_fields"))
-    rows = keys.join(first, "file_id").select(
+    seen = keys.select("file_id", "record_no", F.posexplode(F.map_keys("m")).alias("p", "key"))
+    seen = seen.groupBy("file_id", "key").agg(F.min(F.struct("record_no", "p")).alias("at"))
+    headers = seen.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("at", "key")))["key"].alias("header_fields"))
+    rows = keys.join(headers, "file_id").select(
         "file_id", F.col("record_no").alias("line_no"),
         F.transform("header_fields", lambda k: F.element_at(F.col("m"), k)).alias("fields"), "header_fields",
     )
@@ -244,31 +248,35 @@ def _json_lines(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
 def scan_dropzone_with_rejects(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(sales rows, rejects) for every manifest file outside the selection folder.
 
-    Daily reports → daily rows; weekly exports → reshaped periods conformed to
-    sales; historical and unknown files → alias-resolved snapshot rows.
-    Spreadsheets and unparseable JSON become rejects; empty files add nothing."""
-    m = file_manifest(files).filter(~in_folder(F.col("folder"), SELECTION_FOLDER))
-    types = classify_files(m.select("file_id", "file_name", "path", "size_bytes", "modified"), lines)
-    m = m.join(types, "file_id")
+    The first rule that fits decides, wherever a file lies and for CSV and JSON
+    alike: daily reports in CSV → daily rows; historical files → alias-resolved snapshot
+    rows; a week or date range in any header → reshaped periods conformed to
+    sales; all others → snapshot rows. Spreadsheets and unparseable JSON become
+    rejects; empty files add nothing."""
+    m = file_manifest(files, (*ALLOWED_SUFFIXES, ".jsonl")).filter(~in_folder(F.col("folder"), SELECTION_FOLDER))
     mf = m.select("file_id", "path", "file_name", "size_bytes", "modified")
     excel = m.filter(F.col("suffix").isin(*EXCEL_SUFFIXES)).select("file_id", "file_name", F.lit("spreadsheet format").alias("reason"))
-    text = m.filter(~F.col("suffix").isin(*EXCEL_SUFFIXES))
-
-    def subset(cond):
-        return text.filter(cond).select("file_id", "path", "file_name", "size_bytes", "modified")
-
-    daily = daily_rows(daily_cells(subset(F.col("file_type") == "daily"), lines), mf)
-    weekly_files = subset((F.col("file_type") == "weekly") & (F.col("suffix") == ".csv"))
-    wrows, _ = period_rows(weekly_files, lines, FACT_METRICS + SALES_EXTRA)
-    weekly = conform_rows(wrows, mf)
-    snap_csv = subset(F.col("file_type").isin("historical", "unknown", "ratings") & (F.col("suffix") == ".csv"))
-    csv_rows = data_lines(snap_csv, lines)
-    json_files = subset(F.col("suffix").isin(".json", ".jsonl"))
-    jrows, jrejects = _json_lines(json_files, lines)
-    snap, _ = snapshot_rows(csv_rows.unionByName(jrows), mf, as_of)
-    sales = daily.select(*SALES_COLUMNS).unionByName(weekly.select(*SALES_COLUMNS)).unionByName(snap.select(*SALES_COLUMNS))
-    rejects = excel.unionByName(jrejects)
-    return sales, rejects
+    csv = m.filter(F.col("suffix") == ".csv")
+    jrows, jrejects = _json_lines(m.filter(F.col("suffix").isin(".json", ".jsonl")).select(*mf.columns), lines)
+    jrows = materialize(jrows)
+    rows = data_lines(csv, lines).unionByName(jrows)
+
+    # Headers, and each with its file's route: small tables that all branches read.
+    headers = materialize(header_layout(csv, lines).select("file_id", "header_fields").unionByName(
+        jrows.select("file_id", "header_fields").dropDuplicates(["file_id"])))
+    audit = audit_headers(decode_headers(_fields_of(headers)))
+    has_period = audit.groupBy("file_id").agg(F.bool_or(F.col("period_type").isin("week", "daterange")).alias("has_period"))
+    route = F.when((F.col("file_type") == "daily") & (F.col("suffix") == ".csv"), "daily").when((F.col("file_type") != "historical") & F.col("has_period"), "periods").otherwise("snapshot")
+    audit = materialize(audit.join(file_types(mf, headers).join(has_period, "file_id").join(m.select("file_id", "suffix"), "file_id").select("file_id", route.alias("route")), "file_id"))
+
+    def routed(table, name):
+        return table.join(audit.filter(F.col("route") == name).select("file_id").distinct(), "file_id", "left_semi")
+
+    daily = daily_rows(daily_cells(routed(mf, "daily"), lines), mf)
+    periods, _ = reshape_lines(routed(rows, "periods"), audit, mf, FACT_METRICS + SALES_EXTRA)
+    snap, _ = snapshot_rows(routed(rows, "snapshot"), mf, as_of, routed(headers, "snapshot"))
+    sales = daily.select(*SALES_COLUMNS).unionByName(conform_rows(periods, mf).select(*SALES_COLUMNS)).unionByName(snap.select(*SALES_COLUMNS))
+    return sales, excel.unionByName(jrejects)
 
 
 def scan_dropzone(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> DataFrame:
