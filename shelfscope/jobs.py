@@ -192,9 +192,16 @@ def history_coverage(spark, root):
 
 
 def history_append(spark, root):
-    """Archive rows this run adds for the weekly facts (not already archived)."""
-    t = _t(spark, root)
-    return history.new_archive_rows(_facts(t), t.history, DEFAULT_RUN_TIME)
+    """Archive rows this run adds for the weekly facts (not already archived).
+
+    They are appended to ``archive`` in the folder that ``shelfscope.output.dir``
+    names, so a repeated run adds none. With only a checkpoint folder, which
+    doesn't last, each call has an archive of its own there."""
+    t, out = _t(spark, root), output_dir(spark)
+    if not out:
+        return history.new_archive_rows(_facts(t), t.history, DEFAULT_RUN_TIME)
+    lasting = spark.conf.get("shelfscope.output.dir", None)
+    return history.append_run(spark, _facts(t), f"{out}/archive" if lasting else f"{out}/archive-{uuid.uuid4().hex}", DEFAULT_RUN_TIME, existing=t.history)
 
 
 # ---------------------------------------------------------------- weekly facts and review
@@ -339,8 +346,15 @@ def file_scope(spark, root):
 
 
 def build_vendor_map(spark, root):
-    t = _t(spark, root)
-    return vendors.build_vendor_map(t.files, t.vendor_map)
+    """The vendor map with the codes that file names add; also written to a new
+    ``vendor-map-...`` folder when an output folder is configured."""
+    t, out = _t(spark, root), output_dir(spark)
+    refreshed = vendors.build_vendor_map(t.files, t.vendor_map)
+    if not out:
+        return refreshed
+    path = f"{out}/vendor-map-{uuid.uuid4().hex}"
+    refreshed.write.parquet(path)
+    return spark.read.schema(refreshed.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- temporal (archive panel)

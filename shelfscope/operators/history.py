@@ -96,8 +96,13 @@ def new_archive_rows(facts: DataFrame, archive: DataFrame, run_time) -> DataFram
 
 
 def history_append(spark, facts: DataFrame, archive_path: str, run_time, existing: DataFrame | None = None) -> int:
+    """``append_run``, returning how many rows were appended."""
+    return append_run(spark, facts, archive_path, run_time, existing).count()
+
+
+def append_run(spark, facts: DataFrame, archive_path: str, run_time, existing: DataFrame | None = None) -> DataFrame:
     """Append this run's archive rows to the Parquet archive at ``archive_path``
-    (partitioned by year and week_number) and return how many were appended.
+    (partitioned by year and week_number) and return the appended rows.
 
     Rows that the archive, or the table ``existing`` beside it, already holds
     for this run are not appended again, so a restarted run is safe."""
@@ -110,7 +115,6 @@ def history_append(spark, facts: DataFrame, archive_path: str, run_time, existin
     else:
         rows = rows.join(archive.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
     staged = materialize(rows)
-    n = staged.count()
-    if n:
+    if not staged.isEmpty():
         staged.write.mode("append").partitionBy("year", "week_number").parquet(archive_path)
-    return n
+    return staged
