@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import language, mixing, packing, quality, repeats, secret_scan, simhash, token_counts, token_shards, top_products
+from shelfscope.llm import collocations, decomposition, divergence, language, mixing, packing, quality, repeats, secret_scan, simhash, token_counts, token_shards, top_products
 from shelfscope.llm.storage import new_path
 from shelfscope.llm.words import word_count
 
@@ -92,3 +92,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 50 bytes or more that
     an earlier one holds."""
     return repeats.without_repeats(_table(spark, folder, "documents"), keep_text=False).withColumnRenamed("kept", "kept_sha256")
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"), least=30, most=2000)
+
+
+def unpadded_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every document's token ids as sequences of power-of-two lengths, by
+    length, and tells where each of them lies."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = decomposition.sequences(_table(spark, folder, "documents"), vocabulary, end_id=0, longest=1024)
+    written = decomposition.write_buckets(found, new_path(spark, "sequences"))
+    # A sequence holds one piece, so each piece starts its sequence.
+    return written.select("doc_id", "start", F.col("length").cast("bigint").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("bigint").alias("offset"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each language's sources differ, and the terms typical of each."""
+    return divergence.source_divergence(_table(spark, folder, "documents"), least_documents=30, most_terms=50)

@@ -29,9 +29,10 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet and read again: later steps start from files
-    that outlive any executor instead of repeating the work."""
+def saved(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """``df`` written as Parquet, in a folder for each value of ``by`` if given,
+    and read again: later steps start from files that outlive any executor
+    instead of repeating the work."""
     path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
