@@ -8,7 +8,7 @@ phrases that can't be frequent are hardly ever counted.
 
 A scan sends every phrase's whole count in its shard. The state keeps which
 shards a phrase has been counted in, so counting one twice changes nothing. That
-allows the scans to look up frequent phrases in a filter of fixed size, which
+allows the scans to look up frequent phrases in a filter of bounded size, which
 may say yes too often, never no.
 """
 
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +29,10 @@ from shelfscope.llm.storage import saved
 LONGEST = 4
 #: Shards in a cycle.
 SHARDS = 4
-#: Bits of the filter of frequent phrases: 8 MB.
-FILTER_BITS = 1 << 26
-#: Bits that Spark's bitmap functions put in one bitmap.
-_BITMAP_BITS = 1 << 15
+#: The filter of frequent phrases has 16 bits for each of them, up to 2^28 bits, or 32 MB.
+BITS_PER_PHRASE, MOST_BITS = 16, 28
+#: Spark's bitmap functions put 2^15 bits in one bitmap.
+_BITMAP_BITS = 15
 #: Bytes of text whose phrases are counted together.
 SLICE_BYTES = 8_000_000
 
@@ -39,7 +40,7 @@ SLICE_BYTES = 8_000_000
 _BREAK = b"A"
 _FOLDED = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:!?\n\v\f\r" else c for c in range(256))
 
-_COUNTED = "lang string, phrase string, slot bigint, n bigint"
+_COUNTED = "lang string, phrase string, hash bigint, n bigint"
 
 
 def _slices(texts: list[bytes]) -> Iterator[tuple[bytes, int]]:
@@ -64,16 +65,14 @@ def _hashes(words: pa.Array, lang: str) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - (FILTER_BITS.bit_length() - 1))).astype(np.int64)
-
-
-def _holds(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
+def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit is set that a hash's first bits number."""
+    at = (hashes >> np.uint64(64 - (8 * len(bits)).bit_length() + 1)).astype(np.int64)
+    return bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
 
 
 def _phrases(text: bytes, carried: int, lang: str, words_too: bool, frequent: np.ndarray, recent: np.ndarray | None) -> Iterator[tuple]:
-    """Phrases, their slots and counts in one slice, by number of words."""
+    """Phrases, their hashes and counts in one slice, by number of words."""
     coded = pc.ascii_split_whitespace(pa.array([text]).cast(pa.string())).flatten().dictionary_encode()
     codes, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary
     keep = pc.not_equal(words, "").to_numpy(zero_copy_only=False) if len(words) else np.zeros(0, bool)
@@ -83,17 +82,16 @@ def _phrases(text: bytes, carried: int, lang: str, words_too: bool, frequent: np
         codes = codes[inside]
     breaks = pc.equal(words, _BREAK.decode()).to_numpy(zero_copy_only=False) if len(words) else keep
     hashes = _hashes(words, lang)
-    slots = _slot(hashes)
     if words_too:
         counts = np.bincount(codes[carried:], minlength=len(words))
         counts[breaks] = 0
         seen = np.flatnonzero(counts)
-        yield 1, words.take(pa.array(seen)), slots[seen], counts[seen]
+        yield 1, words.take(pa.array(seen)), hashes[seen], counts[seen]
 
     # Of the phrase that ends at each position: its number in ``known``, its hash, whether it is frequent, and since lately.
     known, ids, hashed = words, codes, hashes[codes]
-    often = (_holds(frequent, slots) & ~breaks)[codes]
-    late = np.ones(len(codes), bool) if recent is None else _holds(recent, slots)[codes]
+    often = (_holds(frequent, hashes) & ~breaks)[codes]
+    late = np.ones(len(codes), bool) if recent is None else _holds(recent, hashes)[codes]
     for n in range(2, LONGEST + 1):
         at = np.flatnonzero(often[:-1] & often[1:]) + 1
         keys = pa.array(ids[at - 1] * len(words) + codes[at]).dictionary_encode()
@@ -101,24 +99,22 @@ def _phrases(text: bytes, carried: int, lang: str, words_too: bool, frequent: np
         known = pc.binary_join_element_wise(known.take(pa.array(pairs // len(words))), words.take(pa.array(pairs % len(words))), " ")
         before, last = hashed[at - 1], hashes[codes[at]]
         new = (before << np.uint64(21) | before >> np.uint64(43)) ^ last
-        slot_at = _slot(new)
-        slot_of = np.zeros(len(pairs), np.int64)
-        slot_of[numbers] = slot_at
+        hash_of = np.zeros(len(pairs), np.uint64)
+        hash_of[numbers] = new
         wanted = (late[at - 1] | late[at]) & (at >= carried)
         counts = np.bincount(numbers[wanted], minlength=len(pairs))
         seen = np.flatnonzero(counts)
-        yield n, known.take(pa.array(seen)), slot_of[seen], counts[seen]
+        yield n, known.take(pa.array(seen)), hash_of[seen], counts[seen]
         ids, hashed, often = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.uint64), np.zeros(len(codes), bool)
-        ids[at], hashed[at], often[at] = numbers, new, _holds(frequent, slot_at)
+        ids[at], hashed[at], often[at] = numbers, new, _holds(frequent, new)
         if recent is not None:
             late = np.zeros(len(codes), bool)
-            late[at] = _holds(recent, slot_at)
+            late[at] = _holds(recent, new)
 
 
-def _scan(shard: DataFrame, words_too: bool, frequent: np.ndarray, recent: np.ndarray | None) -> DataFrame:
+def _scan(shard: DataFrame, words_too: bool, filters: Broadcast) -> DataFrame:
     """Counts of the open phrases in one shard, as slices give them; with
     ``words_too`` also those of all words and, as the phrase without words, their sum."""
-    filters = shard.sparkSession.sparkContext.broadcast((frequent, recent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,23 +123,30 @@ def _scan(shard: DataFrame, words_too: bool, frequent: np.ndarray, recent: np.nd
                 texts.setdefault(lang, []).append(text.translate(_FOLDED).replace(b"\n", b" " + _BREAK + b" "))
             for lang in list(texts):
                 for text, carried in _slices(texts.pop(lang)):
-                    for n, phrases, slots, counts in _phrases(text, carried, lang, words_too, *filters.value):
+                    for n, phrases, hashes, counts in _phrases(text, carried, lang, words_too, *filters.value):
                         if n == 1:
-                            phrases, slots, counts = pa.concat_arrays([phrases, pa.array([""])]), np.append(slots, 0), np.append(counts, counts.sum())
+                            phrases, hashes, counts = pa.concat_arrays([phrases, pa.array([""])]), np.append(hashes, np.uint64(0)), np.append(counts, counts.sum())
                         yield pa.RecordBatch.from_arrays([
-                            pa.array([lang] * len(counts), pa.string()), phrases, pa.array(slots), pa.array(counts.astype(np.int64))], ["lang", "phrase", "slot", "n"])
+                            pa.array([lang] * len(counts), pa.string()), phrases, pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))], ["lang", "phrase", "hash", "n"])
 
     return shard.mapInArrow(count, _COUNTED)
 
 
-def _filter(slots: DataFrame) -> np.ndarray:
-    """The slots as a bit array of fixed size."""
-    at = F.col("slot") + 1
-    parts = slots.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    found = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
-    for part, bits in parts.collect():  # as many rows as the filter has parts, at most
-        found[part - 1] = np.frombuffer(bits, np.uint8)
-    return found.reshape(-1)
+def _filters(state: DataFrame | None, scan: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bit arrays of the phrases found frequent before ``scan``, and of those
+    found within the last cycle, from which longer ones can start."""
+    if state is None:
+        return (np.zeros(1 << _BITMAP_BITS - 3, np.uint8),) * 2
+    found = state.where(F.col("since").isNotNull() & (F.size(F.split("phrase", " ")) < LONGEST))
+    bits = min(MOST_BITS, max(_BITMAP_BITS, (BITS_PER_PHRASE * found.count()).bit_length()))
+    at = F.shiftrightunsigned("hash", 64 - bits) + 1
+    parts = found.groupBy(F.bitmap_bucket_number(at).alias("part"), (F.col("since") >= scan - SHARDS).alias("recent")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    frequent, recent = np.zeros((2, 1 << bits - _BITMAP_BITS, 1 << _BITMAP_BITS - 3), np.uint8)
+    for part, lately, some in parts.collect():  # twice the filter's size at most
+        frequent[part - 1] |= np.frombuffer(some, np.uint8)
+        if lately:
+            recent[part - 1] = np.frombuffer(some, np.uint8)
+    return frequent.reshape(-1), recent.reshape(-1)
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -153,25 +156,25 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text, (F.monotonically_increasing_id() % SHARDS).alias("shard"))
     shards = saved(dealt, "texts", by="shard")
-    state, reached, scan = None, [], 0
-    while scan < SHARDS or any(bits.any() for bits in reached[-SHARDS:]):
-        first_cycle = scan < SHARDS
-        frequent = np.bitwise_or.reduce([np.zeros(FILTER_BITS // 8, np.uint8), *reached])
-        recent = None if first_cycle else np.bitwise_or.reduce(reached[-SHARDS:])
-        shard = scan % SHARDS
-        new = _scan(shards.where(F.col("shard") == shard).select("lang", "text"), first_cycle, frequent, recent)
-        new = new.select("lang", "phrase", "slot", F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("shards"), F.lit(None).cast("int").alias("since"), F.col("n").alias("here"))
+    state, scan = None, 0
+    frequent, recent = _filters(state, scan)
+    while scan < SHARDS or recent.any():
+        first_cycle, shard = scan < SHARDS, scan % SHARDS
+        filters = docs.sparkSession.sparkContext.broadcast((frequent, None if first_cycle else recent))
+        new = _scan(shards.where(F.col("shard") == shard).select("lang", "text"), first_cycle, filters)
+        new = new.select("lang", "phrase", "hash", F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("shards"), F.lit(None).cast("int").alias("since"), F.col("n").alias("here"))
         both = new if state is None else new.unionByName(state.withColumn("here", F.lit(0).cast("bigint")))
-        both = both.groupBy("lang", "phrase").agg(*(f(c).alias(c) for f, c in ((F.max, "slot"), (F.sum, "n"), (F.max, "shards"), (F.min, "since"), (F.sum, "here"))))
+        both = both.groupBy("lang", "phrase").agg(*(f(c).alias(c) for f, c in ((F.max, "hash"), (F.sum, "n"), (F.max, "shards"), (F.min, "since"), (F.sum, "here"))))
         fresh = (F.col("here") > 0) & (F.col("shards").bitwiseAND(1 << shard) == 0)
-        both = both.select("lang", "phrase", "slot", "since", F.when(fresh, F.col("n") + F.col("here")).otherwise(F.col("n")).alias("n"),
+        both = both.select("lang", "phrase", "hash", "since", F.when(fresh, F.col("n") + F.col("here")).otherwise(F.col("n")).alias("n"),
                            F.when(fresh, F.col("shards").bitwiseOR(1 << shard)).otherwise(F.col("shards")).alias("shards"))
         both = both.withColumn("since", F.coalesce("since", F.when((F.col("n") >= least) & (F.col("phrase") != ""), F.lit(scan))))
         if scan >= SHARDS - 1:  # words are complete: rare ones can't matter any more
             both = both.where(F.col("phrase").contains(" ") | (F.col("n") >= least) | (F.col("phrase") == ""))
         state = saved(both, "phrases")
-        reached.append(_filter(state.where((F.col("since") == scan) & (F.size(F.split("phrase", " ")) < LONGEST))))
+        filters.destroy()
         scan += 1
+        frequent, recent = _filters(state, scan)
     return state.where((F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "n")
 
 
