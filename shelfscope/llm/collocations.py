@@ -1,15 +1,16 @@
 """Phrases whose words belong together, mined by dynamic itemset counting.
 
 The documents lie in a few shards, which are scanned in turn, again and again.
-All words count from the first scan on. A longer phrase joins in as soon as both
-phrases that it holds without its first and without its last word have been
-seen often enough, and stays for one full cycle. So lengths interleave, and
-phrases that can't be frequent are hardly ever counted.
-
-A scan sends every phrase's whole count in its shard. The state keeps which
-shards a phrase has been counted in, so counting one twice changes nothing. That
-allows the scans to look up frequent phrases in a filter of bounded size, which
-may say yes too often, never no.
+All words count from the first scan on. A longer phrase is looked for as soon as
+both phrases that it holds without its first and without its last word have been
+seen often enough. So lengths interleave, and most phrases that can't be frequent
+are never counted.
+
+A frequent phrase has its share of the least number in one shard at least. The
+first scan in which a phrase has it brings the phrase into the state, where it
+stays open for one full cycle. The state keeps which shards a phrase has been
+counted in, so counting one twice changes nothing. That allows the scans to look
+up phrases in filters of bounded size, which may say yes too often, never no.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from shelfscope.llm.storage import saved
 LONGEST = 4
 #: Shards in a cycle.
 SHARDS = 4
-#: The filter of frequent phrases has 16 bits for each of them, up to 2^28 bits, or 32 MB.
+#: A filter has 16 bits for each phrase in the state, up to 2^28 bits, or 32 MB.
 BITS_PER_PHRASE, MOST_BITS = 16, 28
 #: Spark's bitmap functions put 2^15 bits in one bitmap.
 _BITMAP_BITS = 15
@@ -71,7 +72,7 @@ def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
 
 
-def _phrases(text: bytes, carried: int, lang: str, words_too: bool, frequent: np.ndarray, recent: np.ndarray | None) -> Iterator[tuple]:
+def _phrases(text: bytes, carried: int, lang: str, first_cycle: bool, frequent: np.ndarray, recent: np.ndarray, opened: np.ndarray) -> Iterator[tuple]:
     """Phrases, their hashes and counts in one slice, by number of words."""
     coded = pc.ascii_split_whitespace(pa.array([text]).cast(pa.string())).flatten().dictionary_encode()
     codes, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary
@@ -82,16 +83,14 @@ def _phrases(text: bytes, carried: int, lang: str, words_too: bool, frequent: np
         codes = codes[inside]
     breaks = pc.equal(words, _BREAK.decode()).to_numpy(zero_copy_only=False) if len(words) else keep
     hashes = _hashes(words, lang)
-    if words_too:
-        counts = np.bincount(codes[carried:], minlength=len(words))
-        counts[breaks] = 0
-        seen = np.flatnonzero(counts)
-        yield 1, words.take(pa.array(seen)), hashes[seen], counts[seen]
+    counts = np.bincount(codes[carried:], minlength=len(words))
+    seen = np.flatnonzero((counts > 0) & ~breaks & (first_cycle | _holds(opened, hashes)))
+    yield 1, words.take(pa.array(seen)), hashes[seen], counts[seen]
 
     # Of the phrase that ends at each position: its number in ``known``, its hash, whether it is frequent, and since lately.
     known, ids, hashed = words, codes, hashes[codes]
     often = (_holds(frequent, hashes) & ~breaks)[codes]
-    late = np.ones(len(codes), bool) if recent is None else _holds(recent, hashes)[codes]
+    late = _holds(recent, hashes)[codes]
     for n in range(2, LONGEST + 1):
         at = np.flatnonzero(often[:-1] & often[1:]) + 1
         keys = pa.array(ids[at - 1] * len(words) + codes[at]).dictionary_encode()
@@ -101,20 +100,18 @@ def _phrases(text: bytes, carried: int, lang: str, words_too: bool, frequent: np
         new = (before << np.uint64(21) | before >> np.uint64(43)) ^ last
         hash_of = np.zeros(len(pairs), np.uint64)
         hash_of[numbers] = new
-        wanted = (late[at - 1] | late[at]) & (at >= carried)
+        wanted = (late[at - 1] | late[at] | _holds(opened, new)) & (at >= carried)
         counts = np.bincount(numbers[wanted], minlength=len(pairs))
         seen = np.flatnonzero(counts)
         yield n, known.take(pa.array(seen)), hash_of[seen], counts[seen]
-        ids, hashed, often = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.uint64), np.zeros(len(codes), bool)
-        ids[at], hashed[at], often[at] = numbers, new, _holds(frequent, new)
-        if recent is not None:
-            late = np.zeros(len(codes), bool)
-            late[at] = _holds(recent, new)
+        ids, hashed = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.uint64)
+        often, late = np.zeros((2, len(codes)), bool)
+        ids[at], hashed[at], often[at], late[at] = numbers, new, _holds(frequent, new), _holds(recent, new)
 
 
-def _scan(shard: DataFrame, words_too: bool, filters: Broadcast) -> DataFrame:
-    """Counts of the open phrases in one shard, as slices give them; with
-    ``words_too`` also those of all words and, as the phrase without words, their sum."""
+def _scan(shard: DataFrame, first_cycle: bool, filters: Broadcast) -> DataFrame:
+    """Counts of the open phrases in one shard, as slices give them; in the first
+    cycle also those of all words and, as the phrase without words, their sum."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,8 +120,8 @@ def _scan(shard: DataFrame, words_too: bool, filters: Broadcast) -> DataFrame:
                 texts.setdefault(lang, []).append(text.translate(_FOLDED).replace(b"\n", b" " + _BREAK + b" "))
             for lang in list(texts):
                 for text, carried in _slices(texts.pop(lang)):
-                    for n, phrases, hashes, counts in _phrases(text, carried, lang, words_too, *filters.value):
-                        if n == 1:
+                    for n, phrases, hashes, counts in _phrases(text, carried, lang, first_cycle, *filters.value):
+                        if n == 1 and first_cycle:
                             phrases, hashes, counts = pa.concat_arrays([phrases, pa.array([""])]), np.append(hashes, np.uint64(0)), np.append(counts, counts.sum())
                         yield pa.RecordBatch.from_arrays([
                             pa.array([lang] * len(counts), pa.string()), phrases, pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))], ["lang", "phrase", "hash", "n"])
@@ -132,21 +129,21 @@ def _scan(shard: DataFrame, words_too: bool, filters: Broadcast) -> DataFrame:
     return shard.mapInArrow(count, _COUNTED)
 
 
-def _filters(state: DataFrame | None, scan: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit arrays of the phrases found frequent before ``scan``, and of those
-    found within the last cycle, from which longer ones can start."""
+def _filters(state: DataFrame | None, scan: int) -> np.ndarray:
+    """Three bit arrays for a scan: phrases found frequent so far, those among
+    them from which longer ones can have started within the last cycle, and
+    phrases that haven't been in the state for a full cycle."""
     if state is None:
-        return (np.zeros(1 << _BITMAP_BITS - 3, np.uint8),) * 2
-    found = state.where(F.col("since").isNotNull() & (F.size(F.split("phrase", " ")) < LONGEST))
-    bits = min(MOST_BITS, max(_BITMAP_BITS, (BITS_PER_PHRASE * found.count()).bit_length()))
+        return np.zeros((3, 1 << _BITMAP_BITS - 3), np.uint8)
+    bits = min(MOST_BITS, max(_BITMAP_BITS, (BITS_PER_PHRASE * state.count()).bit_length()))
     at = F.shiftrightunsigned("hash", 64 - bits) + 1
-    parts = found.groupBy(F.bitmap_bucket_number(at).alias("part"), (F.col("since") >= scan - SHARDS).alias("recent")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    frequent, recent = np.zeros((2, 1 << bits - _BITMAP_BITS, 1 << _BITMAP_BITS - 3), np.uint8)
-    for part, lately, some in parts.collect():  # twice the filter's size at most
-        frequent[part - 1] |= np.frombuffer(some, np.uint8)
-        if lately:
-            recent[part - 1] = np.frombuffer(some, np.uint8)
-    return frequent.reshape(-1), recent.reshape(-1)
+    part_of = F.col("since").isNotNull() & (F.size(F.split("phrase", " ")) < LONGEST)
+    wanted = (part_of, part_of & (F.col("since") >= scan - SHARDS), F.col("entered") > scan - SHARDS)
+    parts = state.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(*(F.bitmap_construct_agg(F.when(w, F.bitmap_bit_position(at))) for w in wanted))
+    found = np.zeros((3, 1 << bits - _BITMAP_BITS, 1 << _BITMAP_BITS - 3), np.uint8)
+    for part, *some in parts.collect():  # three times the filter's size at most
+        found[:, part - 1] = [np.frombuffer(x, np.uint8) for x in some]
+    return found.reshape(3, -1)
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -156,25 +153,23 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text, (F.monotonically_increasing_id() % SHARDS).alias("shard"))
     shards = saved(dealt, "texts", by="shard")
-    state, scan = None, 0
-    frequent, recent = _filters(state, scan)
-    while scan < SHARDS or recent.any():
-        first_cycle, shard = scan < SHARDS, scan % SHARDS
-        filters = docs.sparkSession.sparkContext.broadcast((frequent, None if first_cycle else recent))
-        new = _scan(shards.where(F.col("shard") == shard).select("lang", "text"), first_cycle, filters)
-        new = new.select("lang", "phrase", "hash", F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("shards"), F.lit(None).cast("int").alias("since"), F.col("n").alias("here"))
-        both = new if state is None else new.unionByName(state.withColumn("here", F.lit(0).cast("bigint")))
-        both = both.groupBy("lang", "phrase").agg(*(f(c).alias(c) for f, c in ((F.max, "hash"), (F.sum, "n"), (F.max, "shards"), (F.min, "since"), (F.sum, "here"))))
-        fresh = (F.col("here") > 0) & (F.col("shards").bitwiseAND(1 << shard) == 0)
-        both = both.select("lang", "phrase", "hash", "since", F.when(fresh, F.col("n") + F.col("here")).otherwise(F.col("n")).alias("n"),
-                           F.when(fresh, F.col("shards").bitwiseOR(1 << shard)).otherwise(F.col("shards")).alias("shards"))
-        both = both.withColumn("since", F.coalesce("since", F.when((F.col("n") >= least) & (F.col("phrase") != ""), F.lit(scan))))
-        if scan >= SHARDS - 1:  # words are complete: rare ones can't matter any more
-            both = both.where(F.col("phrase").contains(" ") | (F.col("n") >= least) | (F.col("phrase") == ""))
-        state = saved(both, "phrases")
-        filters.destroy()
+    state, scan, filters = None, 0, _filters(None, 0)
+    while scan < SHARDS or filters[1:].any():
+        shard = scan % SHARDS
+        sent = docs.sparkSession.sparkContext.broadcast(filters)
+        new = _scan(shards.where(F.col("shard") == shard).select("lang", "text"), scan < SHARDS, sent).withColumnRenamed("n", "here")
+        both = new if state is None else new.unionByName(state, allowMissingColumns=True)
+        for name in () if state else ("n", "shards", "since", "entered"):
+            both = both.withColumn(name, F.lit(None).cast("bigint"))
+        both = both.groupBy("lang", "phrase").agg(*(F.max(c).alias(c) for c in ("hash", "n", "shards", "since", "entered")), F.sum("here").alias("here"))
+        both = both.where(F.col("entered").isNotNull() | (F.col("here") * SHARDS >= least) | (F.col("phrase") == "")).na.fill(0, ["n", "shards", "here"])
+        counted = F.col("shards").bitwiseAND(1 << shard) != 0
+        both = both.select("lang", "phrase", "hash", F.when(counted, F.col("n")).otherwise(F.col("n") + F.col("here")).alias("n"),
+                           F.col("shards").bitwiseOR(1 << shard).alias("shards"), "since", F.coalesce("entered", F.lit(scan)).alias("entered"))
+        state = saved(both.withColumn("since", F.coalesce("since", F.when((F.col("n") >= least) & (F.col("phrase") != ""), F.lit(scan)))), "phrases")
+        sent.destroy()
         scan += 1
-        frequent, recent = _filters(state, scan)
+        filters = _filters(state, scan)
     return state.where((F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "n")
 
 

@@ -51,7 +51,7 @@ def test_equals_plain_counts(spark, monkeypatch, slice_bytes):
     monkeypatch.setattr(collocations, "_scan", lambda *a, scan=collocations._scan: scans.append(a) or scan(*a))
     got = sorted(map(tuple, collocations.collocations(spark.createDataFrame(rows, COLUMNS), least=8, most=40).collect()))
     assert got == plain(rows, 8, 40)
-    assert collocations.SHARDS < len(scans) <= collocations.SHARDS * collocations.LONGEST
+    assert collocations.SHARDS < len(scans) < 2 * collocations.SHARDS * collocations.LONGEST
 
 
 def test_no_rows(spark):
