@@ -5,8 +5,8 @@ Vendor exports store numbers as display text: ``$1,234.56``, ``1.234,56``,
 rules, applied in order:
 
 1. trim spaces and no-break spaces; the null tokens below give null (not a reject);
-2. negative when wrapped in parentheses (also ``(4.00)%``), starting with ``-``,
-   or containing a down arrow or the word ``down``;
+2. negative when wrapped in parentheses (also ``(4.00)%``), containing a down
+   arrow or the word ``down``, or with ``-`` in front of what step 4 leaves;
 3. percent when it contains ``%``, ``percent`` or ``pct``; basis points when it
    contains ``bps`` or the word ``bp``;
 4. drop those marks and words, arrows, ``+``, spaces, currency symbols and
@@ -31,67 +31,59 @@ def _trimmed(raw: Column) -> Column:
     return F.regexp_replace(raw, f"^{_WS}+|{_WS}+$", "")
 
 
+_MARKS = "[%()↓↘▼↑↗▲+$€£¥\\s\u00a0]"
+_DOWN = "[↓↘▼]|down"
+
+
+def cleaned_cells(raws: Column) -> Column:
+    """An array of text cells as an array of (value, missing, rejected, unit).
+
+    ``unit`` tells whether the cell itself says percent or basis points. Each
+    step is one pass over the array, so the plan doesn't grow with the number of
+    cells."""
+    def marked(t: Column) -> Column:
+        low = F.lower(t)
+        bare = F.regexp_replace(F.regexp_replace(F.regexp_replace(t, "(?i)percent|pct|bps|bp|down", ""), _MARKS, ""), "[A-Z]{3}", "")
+        points = low.rlike("bps|(?<![a-z])bp(?![a-z])")
+        return F.struct(
+            (t.isNull() | low.isin(*NULL_TOKENS)).alias("missing"), (t.startswith("(") & t.contains(")") | low.rlike(_DOWN) | bare.startswith("-")).alias("negative"),
+            F.when(points, 10000.0).when(low.rlike("%|percent|pct"), 100.0).otherwise(1.0).alias("parts"), low.rlike("%|percent|pct|bp").alias("unit"),
+            F.regexp_replace(bare, "^-", "").alias("text"))
+
+    def number(text: Column) -> Column:
+        comma, point = text.contains(","), text.contains(".")
+        return (F.when(comma & point & text.rlike(",[^.]*$"), F.translate(F.translate(text, ".", ""), ",", "."))
+                .when(comma & ~point & text.rlike(",[^,]{1,2}$"), F.translate(text, ",", "."))
+                .when(comma, F.translate(text, ",", "")).otherwise(text))
+
+    def read(c: Column) -> Column:
+        size = F.when(c["text"].rlike("^([0-9]+\\.?[0-9]*|\\.[0-9]+)$"), c["text"].try_cast("double")) / c["parts"]
+        return F.struct(F.when(~c["missing"], F.when(c["negative"], -size).otherwise(size)).alias("value"), c["missing"].alias("missing"),
+                        (~c["missing"] & size.isNull()).alias("rejected"), c["unit"].alias("unit"))
+
+    steps = F.transform(F.transform(raws, _trimmed), marked)
+    steps = F.transform(steps, lambda c: F.struct(c["missing"].alias("missing"), c["negative"].alias("negative"), c["parts"].alias("parts"), c["unit"].alias("unit"), number(c["text"]).alias("text")))
+    return F.transform(steps, read)
+
+
 def clean_columns(df: DataFrame, raws: dict[str, Column], rejected: dict[str, str] | None = None) -> DataFrame:
     """Add one cleaned double column per entry of ``raws`` (output name → raw
-    text column), and optionally a boolean reject flag per output.
-
-    The rules run as a few staged projections, each step referring to the
-    previous one by name, so the plan stays small however many columns are
-    cleaned at once."""
-    rejected = rejected or {}
-    tmp = {o: f"__cv{i}_" for i, o in enumerate(raws)}
-    df = df.select("*", *[_trimmed(r).alias(tmp[o] + "t") for o, r in raws.items()])
-    stage = []
-    for o in raws:
-        t = F.col(tmp[o] + "t")
-        lt = F.lower(t)
-        s = F.regexp_replace(t, "(?i)percent|pct|bps|bp|down", "")
-        s = F.regexp_replace(s, "[%()↓↘▼↑↗▲+$€£¥\\s ]", "")
-        s = F.regexp_replace(F.regexp_replace(s, "[A-Z]{3}", ""), "^-", "")
-        stage += [
-            (t.isNull() | lt.isin(*NULL_TOKENS)).alias(tmp[o] + "n"),
-            (t.rlike("^\\(.*\\)") | t.rlike("^[^0-9]*-[^0-9]*[0-9]") | t.rlike("[↓↘▼]") | lt.contains("down")).alias(tmp[o] + "neg"),
-            (lt.contains("bps") | lt.rlike("(?<![a-z])bp(?![a-z])")).alias(tmp[o] + "bps"),
-            (t.contains("%") | lt.contains("percent") | lt.contains("pct")).alias(tmp[o] + "pct"),
-            s.alias(tmp[o] + "s"),
-        ]
-    df = df.select("*", *stage)
-    stage = []
-    for o in raws:
-        s = F.col(tmp[o] + "s")
-        has_c, has_d = s.contains(","), s.contains(".")
-        stage.append(
-            F.when(has_c & has_d & s.rlike(",[^.]*$"),
-                   F.regexp_replace(F.regexp_replace(s, "\\.", ""), ",", "."))
-            .when(has_c & has_d, F.regexp_replace(s, ",", ""))
-            .when(has_c & s.rlike(",[^,]{1,2}$"), F.regexp_replace(s, ",", "."))
-            .when(has_c, F.regexp_replace(s, ",", ""))
-            .otherwise(s).alias(tmp[o] + "d")
-        )
-    df = df.select("*", *stage)
-    stage = []
-    for o in raws:
-        d = F.col(tmp[o] + "d")
-        stage.append(d.rlike("^([0-9]+\\.?[0-9]*|\\.[0-9]+)$").alias(tmp[o] + "ok"))
-        stage.append(F.when(d.rlike("^([0-9]+\\.?[0-9]*|\\.[0-9]+)$"), d.try_cast("double")).alias(tmp[o] + "x"))
-    df = df.select("*", *stage)
+    text column), and optionally a boolean reject flag per output."""
+    cells = df.select("*", cleaned_cells(F.array(*raws.values())).alias("__cells"))
     out = []
-    for o in raws:
-        c = lambda suffix, o=o: F.col(tmp[o] + suffix)
-        x = F.when(c("bps"), c("x") / 10000.0).when(c("pct"), c("x") / 100.0).otherwise(c("x"))
-        out.append(F.when(~c("n"), F.when(c("neg"), -F.abs(x)).otherwise(x)).alias(o))
-        if o in rejected:
-            out.append((~c("n") & ~c("ok")).alias(rejected[o]))
-    keep = [c for c in df.columns if not c.startswith("__cv")]
+    for i, name in enumerate(raws):
+        cell = F.col("__cells")[i]
+        out.append(cell["value"].alias(name))
+        if rejected and name in rejected:
+            out.append(cell["rejected"].alias(rejected[name]))
     # a generator boundary: later filters on the cleaned values are not pushed
     # below it, so the cleaning steps are evaluated once per row
-    return df.select(*keep, F.inline(F.array(F.struct(*out))))
+    return cells.select(*df.columns, F.inline(F.array(F.struct(*out))))
 
 
 def has_explicit_unit(raw: Column) -> Column:
     """Whether the cell text itself says percent or basis points."""
-    lt = F.lower(_trimmed(raw))
-    return lt.contains("%") | lt.contains("percent") | lt.contains("pct") | lt.contains("bp")
+    return F.lower(_trimmed(raw)).rlike("%|percent|pct|bp")
 
 
 def trim_all(raw: Column) -> Column:

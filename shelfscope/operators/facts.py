@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from shelfscope.functions.calendar import iso_monday
 from shelfscope.operators.files import filename_attributes
 from shelfscope.operators.history import history_panel
-from shelfscope.operators.reshape import FACT_METRICS, period_rows
+from shelfscope.operators.reshape import FACT_METRICS, clean_cells, period_cells, weekly_files, with_metrics
 from shelfscope.operators.vendors import vendor_dimension
+from shelfscope.sources.dropzone import Exports
 
 # Week-on-week change columns: prefix and the metric they follow.
 WOW_METRICS = [
@@ -28,22 +29,36 @@ def change(x, prev):
     return F.when(prev != 0, (x - prev) / F.abs(prev))
 
 
-def latest_week_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per (ASIN, Week_Year, Week_Number) from the newest file
-    (modified, then file_id, then line_no, largest wins), with file attributes."""
-    rows, _ = period_rows(files, lines)
+def latest_week_cells(files: DataFrame, lines: DataFrame, metrics: list[str] | None = FACT_METRICS, known: dict[str, str] | None = None) -> DataFrame:
+    """One row per (ASIN, Week_Year, Week_Number) from the newest file (modified,
+    then file_id, then line_no, largest wins), with file attributes and the
+    metric cells of ``period_cells``."""
+    rows, _ = period_cells(Exports(weekly_files(files), lines), files, metrics, known)
     rows = rows.filter(F.col("Week_Year").isNotNull() & F.col("Week_Number").isNotNull())
-    fa = files.select("file_id", "file_name", "modified").join(
-        filename_attributes(files).select("file_id", "vendor_code"), "file_id"
-    )
-    r = rows.join(fa, "file_id")
-    keep = ["Brand_Name", "file_name", "vendor_code", *FACT_METRICS]
-    best = r.groupBy(*FACT_KEY).agg(
-        F.max_by(F.struct(*keep), F.struct("modified", "file_id", "line_no")).alias("b")
-    )
+    fa = files.select("file_id", "file_name", "modified").join(filename_attributes(files).select("file_id", "vendor_code"), "file_id")
+    best = rows.join(fa, "file_id").groupBy(*FACT_KEY).agg(F.max_by(
+        F.struct("Brand_Name", "file_name", "vendor_code", "places", "cells"), F.struct("modified", "file_id", "line_no", "period_label")).alias("b"))
     return best.select(*FACT_KEY, "b.*")
 
 
+def latest_week_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``latest_week_cells`` with a column per metric: only the newest are cleaned."""
+    return with_metrics(latest_week_cells(files, lines), FACT_METRICS)
+
+
+def metric_facts(files: DataFrame, lines: DataFrame, added: dict[str, str] | None = None) -> DataFrame:
+    """Every metric of each product and week, one row per value: ASIN, Week_Year,
+    Week_Number, metric, value, confidence, source_file.
+
+    The export line is the one that the weekly facts take. ``added`` names the
+    columns of metrics beyond the known ones; any other metric has a column
+    derived from its name."""
+    rows = latest_week_cells(files, lines, None, added)
+    rows = rows.select(*FACT_KEY, F.col("file_name").alias("source_file"), F.inline(F.arrays_zip("places", clean_cells(F.col("cells")).alias("value"))))
+    return rows.filter(F.col("value").isNotNull()).select(
+        *FACT_KEY, F.col("places.mapped_column").alias("metric"), "value", F.col("places.confidence").alias("confidence"), "source_file")
+
+
 def add_wow(facts: DataFrame, panel: DataFrame | None, use_facts: bool = True) -> DataFrame:
     """Add prev_<metric> and <prefix>_WoW for the five key metrics.
 
@@ -87,9 +102,7 @@ def build_weekly_facts(files: DataFrame, lines: DataFrame, vendor_map: DataFrame
     vd = vendor_dimension(vendor_map)
     f = f.withColumnRenamed("vendor_code", "__file_vendor")
     f = f.withColumn("Vendor_Code", F.coalesce(F.col("__file_vendor"), F.lit(""))).drop("__file_vendor")
-    # the vendor dimension is a bounded lookup (one row per vendor code)
-    f = f.join(F.broadcast(vd.select(F.col("vendor_code").alias("Vendor_Code"), F.col("vendor_name").alias("Vendor_Name"))),
-               "Vendor_Code", "left")
+    f = f.join(vd.select(F.col("vendor_code").alias("Vendor_Code"), F.col("vendor_name").alias("Vendor_Name")), "Vendor_Code", "left")
     f = f.select(
         "ASIN", "Brand_Name", "Vendor_Code", F.coalesce(F.col("Vendor_Name"), F.lit("")).alias("Vendor_Name"),
         "Week_Year", "Week_Number", iso_monday(F.col("Week_Year"), F.col("Week_Number")).alias("Week_Start_Date"),

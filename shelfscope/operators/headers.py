@@ -20,11 +20,13 @@ def header_catalog(files: DataFrame, lines: DataFrame) -> DataFrame:
     return decode_headers(header_fields(files, lines))
 
 
-def audit_headers(catalog: DataFrame) -> DataFrame:
-    """Add mapped_column, confidence and flag_status to decoded headers."""
-    conf = hf.confidence(F.col("metric_name"), F.col("matched_pattern"))
+def audit_headers(catalog: DataFrame, added: dict[str, str] | None = None) -> DataFrame:
+    """Add mapped_column, confidence and flag_status to decoded headers.
+    ``added`` maps more metric names to columns, besides the known ones."""
+    known = hf.KNOWN_METRICS | (added or {})
+    conf = hf.confidence(F.col("metric_name"), F.col("matched_pattern"), known)
     out = catalog.select(
-        "*", hf.mapped_column(F.col("metric_name"), F.col("currency_unit"), F.col("matched_pattern")).alias("mapped_column"),
+        "*", hf.mapped_column(F.col("metric_name"), F.col("currency_unit"), F.col("matched_pattern"), known).alias("mapped_column"),
         conf.alias("confidence"),
     )
     return out.select("*", hf.flag_status(F.col("confidence")).alias("flag_status"))

@@ -7,19 +7,23 @@ of each wanted metric.  Joining that layout to the data lines lets each line
 be reshaped in place: one output row per (line, period), metric values read
 straight from the split fields.  The only shuffle is the layout join, which
 adaptive execution turns into a broadcast while layouts are small.
+
+CSV and JSON exports take the same path.  Some percent columns hold 12.5 for
+12.5 %.  A column's largest value tells, so that is found before the rows are
+built, and noted in the layout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.calendar import iso_monday, iso_year
-from shelfscope.functions.values import clean_columns
+from shelfscope.functions.values import clean_columns, cleaned_cells, has_explicit_unit
 from shelfscope.operators.files import filename_attributes
 from shelfscope.operators.headers import audit_headers, decode_headers
 from shelfscope.sources.dropzone import (
-    WEEKLY_FOLDER, csv_export_files, data_lines, header_layout, in_folder,
+    ALLOWED_SUFFIXES, WEEKLY_FOLDER, Exports, csv_export_files, data_lines, file_manifest, header_layout, header_positions, in_folder,
 )
 
 # Metrics carried by the weekly facts and the archive, in archive order.
@@ -36,78 +40,115 @@ def weekly_csv_files(files: DataFrame) -> DataFrame:
     return csv_export_files(files).filter(in_folder(F.col("folder"), WEEKLY_FOLDER))
 
 
+def weekly_files(files: DataFrame) -> DataFrame:
+    """CSV and JSON exports in the weekly-performance folders."""
+    m = file_manifest(files, (*ALLOWED_SUFFIXES, ".jsonl"))
+    return m.filter(F.col("suffix").isin(".csv", ".json", ".jsonl") & in_folder(F.col("folder"), WEEKLY_FOLDER))
+
+
 def audit_for(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Header audit of the given files' header lines."""
-    layout = header_layout(files, lines)
-    fields = layout.select("file_id", F.posexplode("header_fields").alias("p", "raw_header")).select(
-        "file_id", (F.col("p") + 1).alias("col_pos"), "raw_header"
-    )
-    return audit_headers(decode_headers(fields))
+    """Header audit of the given CSV files' header lines."""
+    return audit_headers(decode_headers(header_positions(header_layout(files, lines))))
+
+
+def hundredfold_columns(rows: DataFrame, audit: DataFrame) -> DataFrame:
+    """(file_id, col_pos) of percent columns whose cells without a unit are
+    percentages, not shares: the largest absolute value among them exceeds 1."""
+    columns = audit.filter(F.col("currency_unit") == "%").groupBy("file_id").agg(F.array_sort(F.collect_list("col_pos")).alias("at"))
+    raws = F.transform("at", lambda p: F.get(F.col("fields"), p - 1))
+    cells = rows.join(columns, "file_id").select("file_id", F.inline(F.arrays_zip("at", cleaned_cells(raws).alias("cell"))))
+    largest = cells.filter(~F.col("cell.unit")).groupBy("file_id", "at").agg(F.max(F.abs("cell.value")).alias("largest"))
+    return largest.filter("largest > 1").select("file_id", F.col("at").alias("col_pos"), F.lit(True).alias("hundredfold"))
+
+
+def cell_at(place: Column) -> Column:
+    """Raw text of the cell at a place of the layout, and whether it is a
+    hundredfold share if it has no unit."""
+    return F.struct(F.get(F.col("fields"), place["col_pos"] - 1).alias("raw"), F.coalesce(place["hundredfold"], F.lit(False)).alias("hundredfold"))
 
 
-def period_layout(audit: DataFrame, metrics: list[str]) -> DataFrame:
-    """Per file: ASIN/Brand positions and an array of periods, each with the
-    smallest column position of every wanted metric."""
+def clean_cells(cells: Column) -> Column:
+    """Values of an array of ``cell_at`` cells."""
+    cleaned = cleaned_cells(F.transform(cells, lambda c: c["raw"]))
+    return F.transform(F.arrays_zip(cells.alias("cell"), cleaned.alias("clean")),
+                       lambda x: F.when(x["cell"]["hundredfold"] & ~x["clean"]["unit"], x["clean"]["value"] / 100.0).otherwise(x["clean"]["value"]))
+
+
+def period_layout(audit: DataFrame, metrics: list[str] | None) -> DataFrame:
+    """Per file: ASIN/Brand positions and an array of periods, each with its
+    ``places``: where the first column of every wanted metric is, in the order of
+    ``metrics``; without those, of every metric there is, with its name."""
     usable = audit.filter(F.col("confidence") != "ERROR")
     statics = usable.filter(F.col("matched_pattern") == "static_column").groupBy("file_id").agg(
         F.min(F.when(F.col("metric_name") == "ASIN", F.col("col_pos"))).alias("asin_pos"),
         F.min(F.when(F.col("metric_name") == "Brand Name", F.col("col_pos"))).alias("brand_pos"),
     )
-    per_period = usable.filter(F.col("period_type").isin(*PERIOD_TYPES)).groupBy(
-        "file_id", "period_type", "period_label"
-    ).agg(
-        F.max("week_number").alias("week_number"),
-        F.max("period_start").alias("period_start"),
-        *[F.min(F.when(F.col("mapped_column") == m, F.col("col_pos"))).alias(m) for m in metrics],
-    )
+    place = F.struct("col_pos", "hundredfold", "mapped_column", "confidence")
+    if metrics is None:
+        first = usable.groupBy("file_id", "period_type", "period_label", "mapped_column").agg(
+            F.max("week_number").alias("week_number"), F.max("period_start").alias("period_start"), F.min(place).alias("place"))
+        places = F.collect_list("place")
+    else:
+        first, places = usable, F.array(*[F.min(F.when(F.col("mapped_column") == m, place)) for m in metrics])
+    per_period = first.filter(F.col("period_type").isin(*PERIOD_TYPES)).groupBy("file_id", "period_type", "period_label").agg(
+        F.max("week_number").alias("week_number"), F.max("period_start").alias("period_start"), places.alias("places"))
     periods = per_period.groupBy("file_id").agg(
-        F.collect_list(F.struct("period_type", "period_label", "week_number", "period_start", *metrics)).alias("periods")
-    )
+        F.collect_list(F.struct("period_type", "period_label", "week_number", "period_start", "places")).alias("periods"))
     return statics.join(periods, "file_id", "full")
 
 
-def _field(pos_col) -> F.Column:
+def _field(pos_col) -> Column:
     return F.get(F.col("fields"), pos_col - 1)
 
 
-def period_rows(files: DataFrame, lines: DataFrame, metrics: list[str] = FACT_METRICS) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) for all weekly-performance CSV exports.
+def is_blank(text: Column) -> Column:
+    return text.isNull() | text.rlike("^[\\s\u00a0]*$")
 
-    rows: file_id, line_no, ASIN, Brand_Name, period_type, period_label,
-    period_start, Week_Year, Week_Number and one double per metric.
-    rejects: file_id, line_no, reason for data lines with a blank ASIN."""
-    wf = weekly_csv_files(files)
-    return reshape_lines(data_lines(wf, lines), audit_for(wf, lines), files, metrics)
 
+def period_cells(exports: Exports, files: DataFrame, metrics: list[str] | None, known: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects): one row per product line and period with its metric
+    cells still raw, and the lines with a blank ASIN.
 
-def reshape_lines(split_lines: DataFrame, audit: DataFrame, files: DataFrame, metrics: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``period_rows`` for lines already split into fields, of files with the
-    given header audit."""
+    rows: file_id, line_no, ASIN, Brand_Name, period_type, period_label,
+    period_start, Week_Year, Week_Number, places, cells."""
+    audit = audit_headers(decode_headers(header_positions(exports.headers)), known)
+    scaled = audit if metrics is None else audit.filter(F.col("mapped_column").isin(*metrics))
+    audit = audit.join(hundredfold_columns(exports.rows, scaled), ["file_id", "col_pos"], "left")
     layout = period_layout(audit, metrics).join(
-        filename_attributes(files).select("file_id", F.col("week").alias("file_week"), F.col("year").alias("file_year")),
-        "file_id",
-    )
-    dl = split_lines.join(layout, "file_id")
-    dl = dl.withColumn("ASIN", F.upper(F.trim(_field(F.col("asin_pos")))))
-    blank = F.col("ASIN").isNull() | (F.col("ASIN") == "")
-    rejects = dl.filter(blank).select("file_id", "line_no", F.lit("blank ASIN").alias("reason"))
+        filename_attributes(files).select("file_id", F.col("week").alias("file_week"), F.col("year").alias("file_year")), "file_id")
+    dl = exports.rows.join(layout, "file_id").withColumn("ASIN", F.upper(F.trim(_field(F.col("asin_pos")))))
+    blank = is_blank(F.col("ASIN"))
+    rejects = dl.filter(blank).select("file_id", "line_no", F.lit("blank_asin").alias("reason"))
     good = dl.filter(~blank).select(
-        "file_id", "line_no", "ASIN", _field(F.col("brand_pos")).alias("Brand_Name"),
-        "fields", "file_week", "file_year", F.inline("periods"),
-    )
+        "file_id", "line_no", "ASIN", _field(F.col("brand_pos")).alias("Brand_Name"), "fields", "file_week", "file_year", F.inline("periods"))
     is_week = F.col("period_type") == "week"
-    week_year = F.col("file_year") - F.when(
-        F.col("file_week").isNotNull() & (F.col("week_number") > F.col("file_week")), 1
-    ).otherwise(0)
-    out = good.select(
+    week_year = F.col("file_year") - F.when(F.col("file_week").isNotNull() & (F.col("week_number") > F.col("file_week")), 1).otherwise(0)
+    rows = good.select(
         "file_id", "line_no", "ASIN", "Brand_Name", "period_type", "period_label",
         F.when(is_week, iso_monday(week_year, F.col("week_number"))).otherwise(F.col("period_start")).alias("period_start"),
         F.when(is_week, week_year).when(F.col("period_type") == "daterange", iso_year(F.col("period_start"))).cast("int").alias("Week_Year"),
         F.when(is_week, F.col("week_number")).when(F.col("period_type") == "daterange", F.weekofyear(F.col("period_start"))).cast("int").alias("Week_Number"),
-        *[_field(F.col(m)).alias("__raw_" + m) for m in metrics],
+        "places", F.transform("places", cell_at).alias("cells"),
     )
-    out = clean_columns(out, {m: F.col("__raw_" + m) for m in metrics})
-    return out.drop(*["__raw_" + m for m in metrics]), rejects
+    return rows, rejects
+
+
+def with_metrics(rows: DataFrame, metrics: list[str]) -> DataFrame:
+    """Rows of ``period_cells`` with one cleaned column per metric."""
+    # A generator boundary: filters on a metric don't make Spark clean the cells twice.
+    rows = rows.withColumn("cells", clean_cells(F.col("cells")))
+    return rows.select(*[c for c in rows.columns if c not in ("places", "cells")],
+                       F.inline(F.array(F.struct(*[F.col("cells")[i].alias(m) for i, m in enumerate(metrics)]))))
+
+
+def period_rows(files: DataFrame, lines: DataFrame, metrics: list[str] = FACT_METRICS) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) for all weekly-performance exports, CSV and JSON.
+
+    rows: file_id, line_no, ASIN, Brand_Name, period_type, period_label,
+    period_start, Week_Year, Week_Number and one double per metric.
+    rejects: file_id, line_no, reason for data lines with a blank ASIN."""
+    rows, rejects = period_cells(Exports(weekly_files(files), lines), files, metrics)
+    return with_metrics(rows, metrics), rejects
 
 
 def unpivot_periods(files: DataFrame, lines: DataFrame) -> DataFrame:

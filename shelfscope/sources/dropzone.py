@@ -104,53 +104,89 @@ def scan_csv(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def header_fields(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per header field of the CSV exports: file_id, col_pos, raw_header."""
-    layout = header_layout(csv_export_files(files), lines)
-    return layout.select("file_id", F.posexplode("header_fields").alias("p", "raw_header")).select(
-        "file_id", (F.col("p") + 1).alias("col_pos"), "raw_header"
-    )
+    return header_positions(header_layout(csv_export_files(files), lines))
 
 
 # ---------------------------------------------------------------- JSON exports
 
-_RECORD = "map<string,string>"
+_RECORDS = "array<map<string,string>>"
+# Numbers outside strings; what lies before each is taken whole, strings included.
+_JSON_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+# Marks the text of a number while it passes through the JSON parser as a string.
+_NUMBER_MARK = "\ue000"
 
 
-def scan_json_with_rejects(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """JSON exports as (file_id, record_no, key, value) plus a rejects table.
+def _objects(elements: Column) -> Column:
+    """The JSON objects in ``elements``, text of objects with commas between
+    them, as maps of text; null if anything else is there.
+
+    Numbers keep their digits as written: they are parsed as strings."""
+    marked = F.regexp_replace(elements, _JSON_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    plain = lambda key, v: F.when(F.instr(v, _NUMBER_MARK) > 0, F.regexp_replace(v, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")).otherwise(v)
+    found = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), _RECORDS)
+    return F.when(F.forall(found, lambda o: o.isNotNull()), F.transform(found, lambda o: F.transform_values(o, plain)))
 
-    A file whose every non-empty line is a JSON object is read as JSON Lines;
-    otherwise its lines, joined in order, must form one array of objects.
-    The array fallback needs the whole document in one task, as any JSON
-    parser does; JSON Lines files are parsed line by line.
-    """
+
+def json_records(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """JSON exports as (file_id, record_no, record), a record being a map of
+    text, and the files that can't be read: file_id, file_name, reason.
+
+    A file whose every non-empty line is one JSON object is read line by line.
+    Otherwise it must be one array of objects, and its lines are joined in one
+    task, as a parser needs the whole array."""
     jf = with_file_columns(files).filter(F.col("suffix").isin(".json", ".jsonl")).select("file_id", "file_name")
-    jl = clean_lines(lines).join(jf.select("file_id"), "file_id").filter(F.trim(F.col("text")) != "")
-    parsed = jl.withColumn("obj", F.when(F.trim(F.col("text")).startswith("{"), F.from_json("text", _RECORD)))
-    per_file = parsed.groupBy("file_id").agg(F.bool_and(F.col("obj").isNotNull()).alias("as_lines"))
-    line_records = (
-        parsed.join(per_file.filter("as_lines"), "file_id")
-        .select("file_id", F.col("line_no").alias("record_no"), F.explode("obj").alias("key", "value"))
-    )
-    doc_files = per_file.filter(~F.col("as_lines")).select("file_id")
-    docs = (
-        clean_lines(lines).join(doc_files, "file_id")
-        .groupBy("file_id")
-        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda s: s["text"]), "\n").alias("doc"))
-        .withColumn("arr", F.when(F.trim(F.col("doc")).startswith("["), F.from_json("doc", f"array<{_RECORD}>")))
-    )
-    doc_ok = docs.filter(F.col("arr").isNotNull() & F.forall("arr", lambda o: o.isNotNull()))
-    doc_records = (
-        doc_ok.select("file_id", F.posexplode("arr").alias("p", "obj"))
-        .select("file_id", (F.col("p") + 1).alias("record_no"), F.explode("obj").alias("key", "value"))
-    )
-    records = line_records.unionByName(doc_records)
-    rejects = (
-        docs.filter(F.col("arr").isNull() | ~F.forall("arr", lambda o: o.isNotNull()))
-        .join(jf, "file_id")
-        .select("file_id", "file_name", F.lit("unparseable JSON").alias("reason"))
-    )
-    return records, rejects
+    text = F.trim(F.col("text"), F.lit(" \t"))
+    jl = clean_lines(lines).join(jf.select("file_id"), "file_id").select("file_id", "line_no", text.alias("text")).filter(F.col("text") != "")
+    parsed = jl.withColumn("found", F.when(F.col("text").startswith("{") & F.col("text").endswith("}"), _objects(F.col("text"))))
+    one = F.coalesce(F.size("found") == 1, F.lit(False))
+    forms = parsed.groupBy("file_id").agg(F.bool_and(one).alias("by_line"), F.min_by(F.left("text", F.lit(1)), "line_no").alias("start"))
+    by_line = parsed.join(forms.filter("by_line"), "file_id").select("file_id", F.col("line_no").alias("record_no"), F.col("found")[0].alias("record"))
+
+    whole = jl.join(forms.filter("not by_line and start = '['"), "file_id").groupBy("file_id").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "text")))["text"], "\n").alias("text"))
+    whole = whole.select("file_id", F.when(F.col("text").endswith("]"), _objects(F.substring("text", F.lit(2), F.length("text") - 2))).alias("found"))
+    elements = whole.select("file_id", F.posexplode("found").alias("p", "record")).select("file_id", (F.col("p") + 1).alias("record_no"), "record")
+
+    bad = forms.filter("not by_line and start <> '['").select("file_id").unionByName(whole.filter(F.col("found").isNull()).select("file_id"))
+    return by_line.unionByName(elements), bad.join(jf, "file_id").select("file_id", "file_name", F.lit("unreadable").alias("reason"))
+
+
+def scan_json_with_rejects(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """JSON exports as (file_id, record_no, key, value) plus a rejects table."""
+    records, rejects = json_records(files, lines)
+    return records.select("file_id", "record_no", F.explode("record").alias("key", "value")), rejects
 
 
 def scan_json(files: DataFrame, lines: DataFrame) -> DataFrame:
     return scan_json_with_rejects(files, lines)[0]
+
+
+# ---------------------------------------------------------------- CSV and JSON alike
+
+class Exports:
+    """CSV and JSON files as split lines.
+
+    ``headers``: file_id, header_fields; ``rows``: file_id, line_no, fields, in the
+    order of the headers; ``rejects``: file_id, file_name, reason of files that
+    can't be read. The headers of a JSON file are the keys of all its records,
+    in the order in which they first appear."""
+
+    def __init__(self, files: DataFrame, lines: DataFrame):
+        suffix = suffix_of(F.col("file_name"))
+        csv = files.filter(suffix == ".csv")
+        records, self.rejects = json_records(files, lines)
+        # Most records of a file have the same keys, so few key lists are left to look through.
+        lists = records.groupBy("file_id", F.map_keys("record").alias("keys")).agg(F.min("record_no").alias("first"))
+        seen = lists.select("file_id", "first", F.posexplode("keys").alias("p", "key")).groupBy("file_id", "key").agg(F.min(F.struct("first", "p")).alias("at"))
+        keys = seen.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("at", "key")))["key"].alias("header_fields"))
+        record = F.col("record")
+        fields = F.when(F.map_keys(record) == F.col("header_fields"), F.map_values(record)).otherwise(
+            F.transform("header_fields", lambda key: F.element_at(record, key)))
+        self.headers = header_layout(csv, lines).select("file_id", "header_fields").unionByName(keys)
+        self.rows = data_lines(csv, lines).select("file_id", "line_no", "fields").unionByName(
+            records.join(keys, "file_id").select("file_id", F.col("record_no").alias("line_no"), fields.alias("fields")))
+
+
+def header_positions(headers: DataFrame) -> DataFrame:
+    """One row per header field: file_id, col_pos, raw_header."""
+    return headers.select("file_id", F.posexplode("header_fields").alias("p", "raw_header")).select("file_id", (F.col("p") + 1).alias("col_pos"), "raw_header")
