@@ -15,12 +15,12 @@ up phrases in filters of bounded size, which may say yes too often, never no.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,9 +61,17 @@ def _slices(texts: list[bytes]) -> Iterator[tuple[bytes, int]]:
         at = end
 
 
-def _hashes(words: pa.Array, lang: str) -> np.ndarray:
-    seed = xxhash.xxh32_intdigest(lang.encode())
-    return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
+def _hashes(words: pa.StringArray, lang: str) -> np.ndarray:
+    """64 bits of each word; different words may share them."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset:][:len(words) + 1].astype(np.int64)
+    letters = np.frombuffer(words.buffers()[2], np.uint8)[ends[0]:ends[-1]].astype(np.uint64)
+    sizes = np.diff(ends)
+    powers = np.cumprod(np.full(sizes.max(initial=0) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    at = np.arange(len(letters)) - np.repeat(ends[:-1] - ends[0], sizes)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * powers[at])])
+    x = np.diff(sums[ends - ends[0]]) + np.uint64(zlib.crc32(lang.encode()))
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
 
 
 def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -87,26 +95,36 @@ def _phrases(text: bytes, carried: int, lang: str, first_cycle: bool, frequent:
     seen = np.flatnonzero((counts > 0) & ~breaks & (first_cycle | _holds(opened, hashes)))
     yield 1, words.take(pa.array(seen)), hashes[seen], counts[seen]
 
-    # Of the phrase that ends at each position: its number in ``known``, its hash, whether it is frequent, and since lately.
-    known, ids, hashed = words, codes, hashes[codes]
-    often = (_holds(frequent, hashes) & ~breaks)[codes]
-    late = _holds(recent, hashes)[codes]
-    for n in range(2, LONGEST + 1):
+    # Of the phrase that ends at each position: its hash, whether it is frequent, and whether longer ones can start with it.
+    hashed, often, late = hashes[codes], (_holds(frequent, hashes) & ~breaks)[codes], _holds(recent, hashes)[codes]
+    levels = []
+    for _ in range(2, LONGEST + 1):
         at = np.flatnonzero(often[:-1] & often[1:]) + 1
+        before = hashed[at - 1]
+        new = (before << np.uint64(21) | before >> np.uint64(43)) ^ hashes[codes[at]]
+        wanted = np.zeros(len(codes), bool)
+        wanted[at] = (late[at - 1] | late[at] | _holds(opened, new)) & (at >= carried)
+        hashed = np.zeros(len(codes), np.uint64)
+        often, late = np.zeros((2, len(codes)), bool)
+        hashed[at], often[at], late[at] = new, _holds(frequent, new), _holds(recent, new)
+        levels.append((wanted, hashed))
+
+    # Phrases are numbered where they count, or where a longer one that counts starts with them.
+    needed = [levels[-1][0]]
+    for wanted, _ in reversed(levels[:-1]):
+        needed.insert(0, wanted | np.append(needed[0][1:], False))
+    known, ids = words, codes
+    for n, (at, (wanted, hashed)) in enumerate(zip(map(np.flatnonzero, needed), levels), 2):
         keys = pa.array(ids[at - 1] * len(words) + codes[at]).dictionary_encode()
         numbers, pairs = keys.indices.to_numpy(), keys.dictionary.to_numpy()
         known = pc.binary_join_element_wise(known.take(pa.array(pairs // len(words))), words.take(pa.array(pairs % len(words))), " ")
-        before, last = hashed[at - 1], hashes[codes[at]]
-        new = (before << np.uint64(21) | before >> np.uint64(43)) ^ last
         hash_of = np.zeros(len(pairs), np.uint64)
-        hash_of[numbers] = new
-        wanted = (late[at - 1] | late[at] | _holds(opened, new)) & (at >= carried)
-        counts = np.bincount(numbers[wanted], minlength=len(pairs))
+        hash_of[numbers] = hashed[at]
+        counts = np.bincount(numbers[wanted[at]], minlength=len(pairs))
         seen = np.flatnonzero(counts)
         yield n, known.take(pa.array(seen)), hash_of[seen], counts[seen]
-        ids, hashed = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.uint64)
-        often, late = np.zeros((2, len(codes)), bool)
-        ids[at], hashed[at], often[at], late[at] = numbers, new, _holds(frequent, new), _holds(recent, new)
+        ids = np.zeros(len(codes), np.int64)
+        ids[at] = numbers
 
 
 def _scan(shard: DataFrame, first_cycle: bool, filters: Broadcast) -> DataFrame:
