@@ -29,10 +29,25 @@ DEFAULT_RUN_TIME = "2026-03-01 00:00:00"
 DEFAULT_AS_OF = "2026-03-01"
 
 
+# Columns of metrics that aren't among the known ones.
+MORE_METRICS = {"Mobile GV": "Mobile_Glance_Views", "Shelf Life": "Shelf_Life_Days"}
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """``table``; where an output folder is configured, written to a new folder
+    there and read back."""
+    out = output_dir(table.sparkSession)
+    if not out:
+        return table
+    path = f"{out}/{name}-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- sources
 
 def file_manifest(spark, root):
@@ -49,19 +64,32 @@ def scan_csv(spark, root):
 def scan_json(spark, root):
     """JSON Lines / JSON array exports as (record, key, value) cells."""
     t = _t(spark, root)
-    return dz.scan_json(t.files, t.lines)
+    rows, rejects = dz.scan_json_with_rejects(t.files, t.lines)
+    _written(rejects, "unreadable-json")
+    return rows
 
 
 def scan_export(spark, root):
     """Read status of each export: rows, columns, size, required columns."""
     t = _t(spark, root)
-    return exports.scan_export(t.files, t.lines)
+    found = _written(exports.scan_export(t.files, t.lines), "exports")
+    _written(found.where("status <> 'ok'"), "rejected-exports")
+    return found
 
 
 def scan_dropzone(spark, root):
     """Every drop-zone file as canonical sales rows."""
     t = _t(spark, root)
-    return sales.scan_dropzone(t.files, t.lines, DEFAULT_AS_OF)
+    rows, rejects = sales.scan_dropzone_with_rejects(t.files, t.lines, DEFAULT_AS_OF)
+    _written(rejects, "load-rejects")
+    return rows
+
+
+def load_rejects(spark, root):
+    """Everything the load leaves out, with its reason; the quarantine table in
+    the output folder also holds the lines' text."""
+    t = _t(spark, root)
+    return _written(sales.load_rejects(t.files, t.lines), "quarantine").drop("text")
 
 
 def vendor_dimension(spark, root):
@@ -126,9 +154,17 @@ def header_gate(spark, root):
 def clean_values(spark, root):
     """Formatted metric cells parsed to doubles, with rejects flagged."""
     t = _t(spark, root)
+    if output_dir(spark):
+        _written(cells.rejected_cells_by_column(t.files, t.lines), "rejected-cells")
     return cells.clean_values(dz.scan_csv(t.files, t.lines))
 
 
+def rejected_cells_by_column(spark, root):
+    """Cells of each export column that can't be read as numbers."""
+    t = _t(spark, root)
+    return cells.rejected_cells_by_column(t.files, t.lines)
+
+
 def rescale_percent(spark, root):
     """Percent cells written ×100 without a sign, divided by 100."""
     t = _t(spark, root)
@@ -138,7 +174,9 @@ def rescale_percent(spark, root):
 def unpivot_periods(spark, root):
     """Wide weekly exports as one row per product line and period."""
     t = _t(spark, root)
-    return reshape.unpivot_periods(t.files, t.lines)
+    rows, rejects = reshape.period_rows(t.files, t.lines)
+    _written(rejects, "blank-lines")
+    return rows.drop("period_type")
 
 
 def select_week(spark, root):
@@ -207,8 +245,18 @@ def history_append(spark, root):
 # ---------------------------------------------------------------- weekly facts and review
 
 def weekly_facts(spark, root):
-    """Product × week facts with vendor and week-on-week changes."""
-    return _facts(_t(spark, root))
+    """Product × week facts with vendor and week-on-week changes. The lines without
+    a product key are written too where an output folder is configured."""
+    t = _t(spark, root)
+    if output_dir(spark):
+        _written(reshape.period_rows(t.files, t.lines)[1], "blank-lines")
+    return _written(_facts(t), "weekly-facts")
+
+
+def metric_facts(spark, root):
+    """Every metric of each product and week, whether archived or not."""
+    t = _t(spark, root)
+    return facts.metric_facts(t.files, t.lines, MORE_METRICS)
 
 
 def filter_selection(spark, root):
@@ -397,6 +445,7 @@ def snapshot_date(spark, root):
 
 def normalize_snapshot(spark, root):
     t = _t(spark, root)
+    _written(sales.load_rejects(sales.historical_csv_files(t.files), t.lines), "blank-lines")
     return sales.normalize_snapshot(t.files, t.lines, DEFAULT_AS_OF)
 
 

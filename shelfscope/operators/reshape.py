@@ -105,32 +105,41 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike("^[\\s\u00a0]*$")
 
 
+def weekly_layout(exports: Exports, files: DataFrame, metrics: list[str] | None, known: dict[str, str] | None = None) -> DataFrame:
+    """``period_layout`` of the exports with dated periods: period_type,
+    period_label, period_start, Week_Year, Week_Number, places.
+
+    Weeks are of the file's year; those numbered above the file's last week are of
+    the year before."""
+    audit = audit_headers(decode_headers(header_positions(exports.headers)), known)
+    scaled = audit if metrics is None else audit.filter(F.col("mapped_column").isin(*metrics))
+    audit = audit.join(hundredfold_columns(exports.rows, scaled), ["file_id", "col_pos"], "left")
+    named = filename_attributes(files).select("file_id", F.col("week").alias("file_week"), F.col("year").alias("file_year"))
+
+    def dated(p: Column) -> Column:
+        is_week, is_range = p["period_type"] == "week", p["period_type"] == "daterange"
+        year = F.col("file_year") - F.when(p["week_number"] > F.col("file_week"), 1).otherwise(0)
+        return F.struct(
+            p["period_type"].alias("period_type"), p["period_label"].alias("period_label"),
+            F.when(is_week, iso_monday(year, p["week_number"])).otherwise(p["period_start"]).alias("period_start"),
+            F.when(is_week, year).when(is_range, iso_year(p["period_start"])).cast("int").alias("Week_Year"),
+            F.when(is_week, p["week_number"]).when(is_range, F.weekofyear(p["period_start"])).cast("int").alias("Week_Number"), p["places"].alias("places"))
+
+    layout = period_layout(audit, metrics).join(named, "file_id")
+    return layout.select("file_id", "asin_pos", "brand_pos", F.transform("periods", dated).alias("periods"))
+
+
 def period_cells(exports: Exports, files: DataFrame, metrics: list[str] | None, known: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects): one row per product line and period with its metric
     cells still raw, and the lines with a blank ASIN.
 
     rows: file_id, line_no, ASIN, Brand_Name, period_type, period_label,
     period_start, Week_Year, Week_Number, places, cells."""
-    audit = audit_headers(decode_headers(header_positions(exports.headers)), known)
-    scaled = audit if metrics is None else audit.filter(F.col("mapped_column").isin(*metrics))
-    audit = audit.join(hundredfold_columns(exports.rows, scaled), ["file_id", "col_pos"], "left")
-    layout = period_layout(audit, metrics).join(
-        filename_attributes(files).select("file_id", F.col("week").alias("file_week"), F.col("year").alias("file_year")), "file_id")
-    dl = exports.rows.join(layout, "file_id").withColumn("ASIN", F.upper(F.trim(_field(F.col("asin_pos")))))
-    blank = is_blank(F.col("ASIN"))
-    rejects = dl.filter(blank).select("file_id", "line_no", F.lit("blank_asin").alias("reason"))
-    good = dl.filter(~blank).select(
-        "file_id", "line_no", "ASIN", _field(F.col("brand_pos")).alias("Brand_Name"), "fields", "file_week", "file_year", F.inline("periods"))
-    is_week = F.col("period_type") == "week"
-    week_year = F.col("file_year") - F.when(F.col("file_week").isNotNull() & (F.col("week_number") > F.col("file_week")), 1).otherwise(0)
-    rows = good.select(
-        "file_id", "line_no", "ASIN", "Brand_Name", "period_type", "period_label",
-        F.when(is_week, iso_monday(week_year, F.col("week_number"))).otherwise(F.col("period_start")).alias("period_start"),
-        F.when(is_week, week_year).when(F.col("period_type") == "daterange", iso_year(F.col("period_start"))).cast("int").alias("Week_Year"),
-        F.when(is_week, F.col("week_number")).when(F.col("period_type") == "daterange", F.weekofyear(F.col("period_start"))).cast("int").alias("Week_Number"),
-        "places", F.transform("places", cell_at).alias("cells"),
-    )
-    return rows, rejects
+    dl = exports.rows.join(weekly_layout(exports, files, metrics, known), "file_id").withColumn("ASIN", F.upper(F.trim(_field(F.col("asin_pos")))))
+    rejects = dl.filter(is_blank(F.col("ASIN"))).select("file_id", "line_no", F.lit("blank_asin").alias("reason"))
+    rows = dl.filter(~is_blank(F.col("ASIN"))).select(
+        "file_id", "line_no", "ASIN", _field(F.col("brand_pos")).alias("Brand_Name"), "fields", F.inline("periods"))
+    return rows.withColumn("cells", F.transform("places", cell_at)).drop("fields"), rejects
 
 
 def with_metrics(rows: DataFrame, metrics: list[str]) -> DataFrame:
@@ -151,11 +160,6 @@ def period_rows(files: DataFrame, lines: DataFrame, metrics: list[str] = FACT_ME
     return with_metrics(rows, metrics), rejects
 
 
-def unpivot_periods(files: DataFrame, lines: DataFrame) -> DataFrame:
-    rows, _ = period_rows(files, lines)
-    return rows.drop("period_type")
-
-
 def select_week(files: DataFrame, lines: DataFrame, week: int | None = None) -> DataFrame:
     """One week of each weekly export under canonical names, long form:
     file_id, line_no, ASIN, column, value (metrics) or text (static columns)."""

@@ -7,17 +7,16 @@ Weekly exports are reshaped by :mod:`shelfscope.operators.reshape`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.values import clean_columns
 from shelfscope.operators.files import classify_files, file_types, filename_attributes
-from shelfscope.operators.headers import audit_headers, decode_headers
-from shelfscope.operators.reshape import FACT_METRICS, SALES_EXTRA, conform_rows, reshape_lines
+from shelfscope.operators.headers import decode_headers
+from shelfscope.operators.reshape import PERIOD_TYPES, cell_at, clean_cells, is_blank, weekly_layout
 from shelfscope.session import materialize
 from shelfscope.sources.dropzone import (
-    ALLOWED_SUFFIXES, EXCEL_SUFFIXES, HISTORICAL_FOLDER, SELECTION_FOLDER, clean_lines, csv_export_files, data_lines,
-    file_manifest, header_layout, in_folder, scan_json_with_rejects,
+    ALLOWED_SUFFIXES, EXCEL_SUFFIXES, HISTORICAL_FOLDER, SELECTION_FOLDER, Exports, clean_lines, csv_export_files,
+    file_manifest, header_layout, header_positions, in_folder,
 )
 
 SALES_COLUMNS = ["ASIN", "SKU", "Snapshot_Date", "Product_Title", "Ordered_Revenue", "Ordered_Units",
@@ -35,145 +34,130 @@ ALIASES = {
     "Promotional_Rebates": ["Promotional Rebates", "Deal GMS"],
 }
 MONEY_TARGETS = ("Ordered_Revenue", "CCOGS", "Promotional_Rebates")
-DATE_WORDS = ("date", "week ending", "day")
 DAILY_PERIOD = "Selected period so far"
 DAILY_MERCHANT = "All"
 
 
-def _alias_table(spark) -> DataFrame:
-    rows = [(t, ti, a.strip().lower(), ai) for ti, (t, al) in enumerate(ALIASES.items()) for ai, a in enumerate(al)]
-    return spark.createDataFrame(rows, "target string, target_order int, alias string, alias_order int")
+def alias_places(header_fields: Column) -> Column:
+    """The header that feeds each target: an array of (target_order, contained,
+    alias_order, col_pos, raw_header, target).
 
+    A target takes the first alias that equals a header, else the first contained
+    in one (smallest position first). A header feeds one target at most, earlier
+    targets first; headers with '%' never feed money columns."""
+    aliases = F.array(*[
+        F.struct(F.lit(t).alias("target"), F.lit(order).alias("target_order"), F.lit(a.lower()).alias("alias"), F.lit(i).alias("alias_order"))
+        for order, (t, names) in enumerate(ALIASES.items()) for i, a in enumerate(names)])
 
-def resolve_header_aliases(fields: DataFrame) -> DataFrame:
-    """(file_id, target, col_pos, raw_header): per target the first alias that
-    equals a header, else the first alias contained in one (smallest position
-    first); a header feeds one target at most, earlier targets first; headers
-    with '%' never feed money columns.
+    def fitting(header: Column, i: Column) -> Column:
+        low = F.lower(F.trim(header))
+        fits = F.filter(aliases, lambda a: (F.instr(low, a["alias"]) > 0) & ~(a["target"].isin(*MONEY_TARGETS) & header.contains("%")))
+        return F.transform(fits, lambda a: F.struct(
+            a["target_order"].alias("target_order"), (low != a["alias"]).alias("contained"), a["alias_order"].alias("alias_order"),
+            (i + 1).alias("col_pos"), header.alias("raw_header"), a["target"].alias("target")))
 
-    The alias table is a fixed literal of about thirty rows, broadcast into a
-    substring join; targets are resolved in their fixed order."""
-    spark = fields.sparkSession
-    h = fields.select("file_id", "col_pos", "raw_header", F.lower(F.trim("raw_header")).alias("__h"))
-    cand = h.join(F.broadcast(_alias_table(spark)), F.instr(F.col("__h"), F.col("alias")) > 0)
-    cand = cand.filter(~(F.col("target").isin(*MONEY_TARGETS) & F.col("raw_header").contains("%")))
-    # per file, walk the targets in order, each taking its best candidate among
-    # headers not yet used; candidates sort by (exact first, alias order, position)
-    cand = cand.select("file_id", F.struct(
-        F.col("target_order"), (F.col("__h") != F.col("alias")).cast("int").alias("contained"),
-        F.col("alias_order"), F.col("col_pos"), F.col("raw_header"), F.col("target"),
-    ).alias("c"))
-    per_file = cand.groupBy("file_id").agg(F.collect_list("c").alias("cands"))
-    init = F.struct(F.array().cast("array<int>").alias("used"), F.filter(F.col("cands"), lambda x: F.lit(False)).alias("out"))
+    candidates = F.array_sort(F.flatten(F.transform(header_fields, fitting)))
 
-    def step(acc, t):
-        free = F.array_sort(F.filter(F.col("cands"), lambda x: (x["target_order"] == t) & ~F.array_contains(acc["used"], x["col_pos"])))
-        best = F.get(free, 0)
-        return F.when(F.size(free) > 0, F.struct(
-            F.array_append(acc["used"], best["col_pos"]).alias("used"), F.array_append(acc["out"], best).alias("out"),
-        )).otherwise(acc)
+    def take(taken: Column, c: Column) -> Column:
+        used = F.exists(taken, lambda t: (t["target"] == c["target"]) | (t["col_pos"] == c["col_pos"]))
+        return F.when(used, taken).otherwise(F.array_append(taken, c))
 
-    chosen = per_file.select("file_id", F.aggregate(F.sequence(F.lit(0), F.lit(len(ALIASES) - 1)), init, step)["out"].alias("out"))
-    return chosen.select("file_id", F.inline("out")).select("file_id", "target", "col_pos", "raw_header")
+    return F.aggregate(candidates, F.filter(candidates, lambda c: F.lit(False)), take)
 
 
 def historical_csv_files(files: DataFrame) -> DataFrame:
     return csv_export_files(files).filter(in_folder(F.col("folder"), HISTORICAL_FOLDER))
 
 
-def _fields_of(layout_lines: DataFrame) -> DataFrame:
-    """(file_id, col_pos, raw_header) from the per-line header arrays."""
-    hdr = layout_lines.select("file_id", "header_fields").dropDuplicates(["file_id"])
-    return hdr.select("file_id", F.posexplode("header_fields").alias("p", "raw_header")).select(
-        "file_id", (F.col("p") + 1).alias("col_pos"), "raw_header")
+def resolve_aliases(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """(file_id, target, col_pos, raw_header) of the sales history files."""
+    headers = header_layout(historical_csv_files(files), lines)
+    return headers.select("file_id", F.inline(alias_places(F.col("header_fields")))).select("file_id", "target", "col_pos", "raw_header")
 
 
-def resolve_aliases(files: DataFrame, lines: DataFrame) -> DataFrame:
-    from shelfscope.sources.dropzone import header_layout
+def parse_date(text):
+    t = F.trim(text)
+    return F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.try_to_date(t, "M/d/yyyy"))
 
-    hl = header_layout(historical_csv_files(files), lines)
-    fields = hl.select("file_id", F.posexplode("header_fields").alias("p", "raw_header")).select(
-        "file_id", (F.col("p") + 1).alias("col_pos"), "raw_header")
-    return resolve_header_aliases(fields)
 
+def date_columns(headers: DataFrame) -> DataFrame:
+    """Per file: ``date_pos``, the first date-like column (its header mentions date,
+    week ending or day and holds no period), and ``has_period``, whether any
+    header is for a week or date range."""
+    decoded = decode_headers(header_positions(headers))
+    low = F.lower("raw_header")
+    like = (low.contains("date") | low.contains("week ending") | low.contains("day")) & ~F.col("period_type").isin(*PERIOD_TYPES)
+    return decoded.groupBy("file_id").agg(F.min(F.when(like, F.col("col_pos"))).alias("date_pos"), F.bool_or(F.col("period_type").isin("week", "daterange")).alias("has_period"))
 
-def date_column(fields: DataFrame) -> DataFrame:
-    """Per file the position of the first date-like column: header mentions
-    date, week ending or day, and is not a metric header with a period."""
-    d = decode_headers(fields)
-    like = F.lower(F.col("raw_header"))
-    cond = (like.contains("date") | like.contains("week ending") | like.contains("day")) & ~F.col("period_type").isin(
-        "week", "daterange", "t12m", "month", "quarter")
-    return d.filter(cond).groupBy("file_id").agg(F.min("col_pos").alias("date_pos"))
 
+def file_dates(files: DataFrame, as_of: str | None) -> DataFrame:
+    """The date of a file's rows that have none: file_id, date, source."""
+    named, other = F.col("file_date"), F.lit(as_of).cast("date") if as_of else F.current_date()
+    return files.join(filename_attributes(files).select("file_id", "file_date"), "file_id").select(
+        "file_id", F.coalesce(named, F.to_date("modified"), other).alias("date"),
+        F.when(named.isNotNull(), "filename").when(F.col("modified").isNotNull(), "modified").otherwise("as_of").alias("source"))
 
-def parse_date(text):
-    t = F.trim(text)
-    return F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.try_to_date(t, "M/d/yyyy"))
+
+_PLACE = "struct<col_pos:int,hundredfold:boolean>"
+#: What a line of a file gives: one sales row each. Positions are null where a file has no such column.
+_SALES = f"array<struct<date_pos:int,date:date,sku_pos:int,title_pos:int,places:array<{_PLACE}>>>"
+_MEASURES = ["Ordered_Revenue", "Ordered_Units", "CCOGS", "Promotional_Rebates"]
 
 
-def _snapshot_layout(rows: DataFrame) -> DataFrame:
-    """Per file: position of each resolved sales column and of the date column."""
-    fields = _fields_of(rows)
-    res = resolve_header_aliases(fields)
-    pos = res.groupBy("file_id").agg(*[
-        F.min(F.when(F.col("target") == t, F.col("col_pos"))).alias(f"pos_{t}") for t in ALIASES
-    ])
-    return pos.join(date_column(fields), "file_id", "full")
+def snapshot_layout(headers: DataFrame, dates: DataFrame, files: DataFrame, as_of: str | None) -> DataFrame:
+    """Layout of files with one sales row a line: file_id, asin_pos, sales."""
+    found = headers.withColumn("found", alias_places(F.col("header_fields"))).join(dates, "file_id").join(file_dates(files, as_of), "file_id")
 
+    def at(target: str) -> Column:
+        return F.get(F.filter("found", lambda c: c["target"] == target), 0)["col_pos"]
 
-def snapshot_rows(rows: DataFrame, files: DataFrame, as_of: str | None = None, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Sales rows from split lines (file_id, line_no, fields, header_fields) of
-    snapshot-style files, plus rejects for lines with a blank ASIN. ``headers``
-    (file_id, header_fields), when at hand, saves finding them in the lines."""
-    layout = _snapshot_layout(rows if headers is None else headers)
-    fa = files.select("file_id", "file_name", "modified").join(filename_attributes(files).select("file_id", "file_date"), "file_id")
-    r = rows.join(layout, "file_id").join(fa, "file_id")
+    places = F.array(*[F.struct(at(m).alias("col_pos"), F.lit(False).alias("hundredfold")) for m in _MEASURES])
+    sale = F.struct(F.col("date_pos"), F.col("date"), at("SKU").alias("sku_pos"), at("Product_Title").alias("title_pos"), places.alias("places"))
+    return found.select("file_id", at("ASIN").alias("asin_pos"), F.array(sale).cast(_SALES).alias("sales"))
 
-    def field(t):
-        return F.get(F.col("fields"), F.col(f"pos_{t}") - 1)
 
-    col_date = parse_date(F.get(F.col("fields"), F.col("date_pos") - 1))
-    as_of_col = F.lit(as_of).cast("date") if as_of else F.current_date()
+def period_sales_layout(exports: Exports, files: DataFrame) -> DataFrame:
+    """Layout of weekly exports, with a sales row for each line and period."""
+    layout = weekly_layout(exports, files, ["Ordered_Revenue", "Ordered_Units", "Cost_Price", "Deal_GMS"])
+    none = F.lit(None).cast("int")
+    sales = F.transform("periods", lambda p: F.struct(
+        none.alias("date_pos"), p["period_start"].alias("date"), none.alias("sku_pos"), F.col("brand_pos").alias("title_pos"),
+        F.transform(p["places"], lambda x: F.struct(x["col_pos"].alias("col_pos"), x["hundredfold"].alias("hundredfold"))).alias("places")))
+    return layout.select("file_id", "asin_pos", sales.cast(_SALES).alias("sales"))
+
+
+def sales_rows(rows: DataFrame, layout: DataFrame, files: DataFrame) -> DataFrame:
+    """Every line as the sales rows that its file's layout names, whatever kind of
+    file it is. Lines with a blank ASIN give none."""
+    def text(pos: Column) -> Column:
+        return F.get(F.col("fields"), pos - 1)
+
+    r = rows.join(layout, "file_id").withColumn("ASIN", F.trim(text(F.col("asin_pos")))).filter(~is_blank(F.col("ASIN")))
+    r = r.join(files.select("file_id", "file_name"), "file_id").select("ASIN", "file_name", "fields", "upper", F.inline("sales"))
+    values = clean_cells(F.transform("places", cell_at))
     r = r.select(
-        "file_id", "line_no", "file_name",
-        F.trim(field("ASIN")).alias("ASIN"), field("SKU").alias("__sku"), field("Product_Title").alias("__title"),
-        field("Ordered_Revenue").alias("__rev"), field("Ordered_Units").alias("__units"),
-        field("CCOGS").alias("__cogs"), field("Promotional_Rebates").alias("__reb"),
-        F.coalesce(col_date, F.col("file_date"), F.to_date("modified"), as_of_col).alias("Snapshot_Date"),
-        F.when(col_date.isNotNull(), "column").when(F.col("file_date").isNotNull(), "filename")
-        .when(F.col("modified").isNotNull(), "modified").otherwise("as_of").alias("date_source"),
-    )
-    blank = F.col("ASIN").isNull() | (F.col("ASIN") == "")
-    rejects = r.filter(blank).select("file_id", "line_no", F.lit("blank ASIN").alias("reason"))
-    r = clean_columns(r.filter(~blank), {
-        "Ordered_Revenue": F.col("__rev"), "Ordered_Units": F.col("__units"),
-        "CCOGS": F.col("__cogs"), "Promotional_Rebates": F.col("__reb"),
-    })
-    sku_blank = F.col("__sku").isNull() | (F.trim("__sku") == "")
-    out = r.select(
-        "file_id", "line_no", "date_source",
-        "ASIN", F.when(sku_blank, F.col("ASIN")).otherwise(F.col("__sku")).alias("SKU"), "Snapshot_Date",
-        F.coalesce(F.col("__title"), F.lit("")).alias("Product_Title"),
-        F.coalesce(F.col("Ordered_Revenue"), F.lit(0.0)).alias("Ordered_Revenue"),
-        F.coalesce(F.col("Ordered_Units"), F.lit(0.0)).cast("bigint").alias("Ordered_Units"),
-        F.coalesce(F.col("CCOGS"), F.lit(0.0)).alias("CCOGS"),
-        F.coalesce(F.col("Promotional_Rebates"), F.lit(0.0)).alias("Promotional_Rebates"),
-        F.col("file_name").alias("source_file"),
-    )
-    return out, rejects
+        F.when(F.col("upper"), F.upper("ASIN")).otherwise(F.col("ASIN")).alias("ASIN"), text(F.col("sku_pos")).alias("SKU"),
+        F.coalesce(parse_date(text(F.col("date_pos"))), "date").alias("Snapshot_Date"), F.coalesce(text(F.col("title_pos")), F.lit("")).alias("Product_Title"),
+        values.alias("values"), F.col("file_name").alias("source_file"))
+    number = {m: F.coalesce(F.col("values")[i], F.lit(0.0)).cast("bigint" if m == "Ordered_Units" else "double").alias(m) for i, m in enumerate(_MEASURES)}
+    sku = F.when(is_blank(F.col("SKU")), F.col("ASIN")).otherwise(F.col("SKU")).alias("SKU")
+    return r.select(*[{**number, "SKU": sku}.get(c, c) for c in SALES_COLUMNS])
 
 
 def snapshot_date(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> DataFrame:
-    rows = data_lines(historical_csv_files(files), lines)
-    out, _ = snapshot_rows(rows, files, as_of)
-    return out.select("file_id", "line_no", "Snapshot_Date", F.col("date_source").alias("source"))
+    """The date of every data line of the sales history, and where it is from."""
+    exports = Exports(historical_csv_files(files), lines)
+    layout = date_columns(exports.headers).join(file_dates(files, as_of), "file_id")
+    written = parse_date(F.get(F.col("fields"), F.col("date_pos") - 1))
+    return exports.rows.join(layout, "file_id").select(
+        "file_id", "line_no", F.coalesce(written, "date").alias("Snapshot_Date"), F.when(written.isNotNull(), "column").otherwise(F.col("source")).alias("source"))
 
 
 def normalize_snapshot(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> DataFrame:
-    rows = data_lines(historical_csv_files(files), lines)
-    out, _ = snapshot_rows(rows, files, as_of)
-    return out.select(*SALES_COLUMNS)
+    """The sales history as canonical sales rows."""
+    exports = Exports(historical_csv_files(files), lines)
+    layout = snapshot_layout(exports.headers, date_columns(exports.headers), files, as_of)
+    return sales_rows(exports.rows, layout.withColumn("upper", F.lit(False)), files)
 
 
 # ---------------------------------------------------------------- daily reports
@@ -207,21 +191,14 @@ def daily_cells(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def daily_rows(cells: DataFrame, files: DataFrame, period: str = DAILY_PERIOD, merchant: str = DAILY_MERCHANT) -> DataFrame:
-    days = cells.select("file_id", "day").distinct()
-    sel = cells.filter((F.col("period") == period) & (F.col("merchant_type") == merchant))
-    vals = sel.groupBy("file_id", "day").agg(
-        F.sum(F.when(F.col("metric_type") == "NET_OPS", F.col("value"))).alias("rev"),
-        F.sum(F.when(F.col("metric_type") == "NET_UNITS", F.col("value"))).alias("units"),
-        F.sum(F.when(F.col("metric_type") == "NET_SPOT_CP", F.col("value"))).alias("cogs"),
-    )
-    j = days.join(vals, ["file_id", "day"], "left").join(files.select("file_id", "file_name"), "file_id")
-    return j.select(
-        F.lit("").alias("ASIN"), F.lit("").alias("SKU"), F.col("day").alias("Snapshot_Date"), F.lit("").alias("Product_Title"),
-        F.coalesce(F.col("rev"), F.lit(0.0)).alias("Ordered_Revenue"),
-        F.coalesce(F.col("units"), F.lit(0.0)).cast("bigint").alias("Ordered_Units"),
-        F.coalesce(F.col("cogs"), F.lit(0.0)).alias("CCOGS"), F.lit(0.0).alias("Promotional_Rebates"),
-        F.col("file_name").alias("source_file"),
-    )
+    """One sales row per day of each report, for one period and merchant type."""
+    selected = (F.col("period") == period) & (F.col("merchant_type") == merchant)
+    sums = {name: F.coalesce(F.sum(F.when(selected & (F.col("metric_type") == metric), F.col("value"))), F.lit(0.0))
+            for name, metric in (("Ordered_Revenue", "NET_OPS"), ("Ordered_Units", "NET_UNITS"), ("CCOGS", "NET_SPOT_CP"))}
+    days = cells.groupBy("file_id", "day").agg(*[total.alias(name) for name, total in sums.items()]).join(files.select("file_id", "file_name"), "file_id")
+    return days.select(
+        F.lit("").alias("ASIN"), F.lit("").alias("SKU"), F.col("day").alias("Snapshot_Date"), F.lit("").alias("Product_Title"), "Ordered_Revenue",
+        F.col("Ordered_Units").cast("bigint").alias("Ordered_Units"), "CCOGS", F.lit(0.0).alias("Promotional_Rebates"), F.col("file_name").alias("source_file"))
 
 
 def normalize_daily(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -230,53 +207,51 @@ def normalize_daily(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- whole drop zone
 
-def _json_lines(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """JSON exports as split lines: each record becomes a line whose fields
-    follow the keys of all the file's records, in order of appearance."""
-    records, rejects = scan_json_with_rejects(files, lines)
-    keys = records.groupBy("file_id", "record_no").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("m"))
-    seen = keys.select("file_id", "record_no", F.posexplode(F.map_keys("m")).alias("p", "key"))
-    seen = seen.groupBy("file_id", "key").agg(F.min(F.struct("record_no", "p")).alias("at"))
-    headers = seen.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("at", "key")))["key"].alias("header_fields"))
-    rows = keys.join(headers, "file_id").select(
-        "file_id", F.col("record_no").alias("line_no"),
-        F.transform("header_fields", lambda k: F.element_at(F.col("m"), k)).alias("fields"), "header_fields",
-    )
-    return rows, rejects
+def loaded_files(files: DataFrame) -> DataFrame:
+    """The manifest files that hold sales: all but the watch lists."""
+    return file_manifest(files, (*ALLOWED_SUFFIXES, ".jsonl")).filter(~in_folder(F.col("folder"), SELECTION_FOLDER))
 
 
 def scan_dropzone_with_rejects(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(sales rows, rejects) for every manifest file outside the selection folder.
 
     The first rule that fits decides, wherever a file lies and for CSV and JSON
-    alike: daily reports in CSV → daily rows; historical files → alias-resolved snapshot
-    rows; a week or date range in any header → reshaped periods conformed to
-    sales; all others → snapshot rows. Spreadsheets and unparseable JSON become
-    rejects; empty files add nothing."""
-    m = file_manifest(files, (*ALLOWED_SUFFIXES, ".jsonl")).filter(~in_folder(F.col("folder"), SELECTION_FOLDER))
-    mf = m.select("file_id", "path", "file_name", "size_bytes", "modified")
-    excel = m.filter(F.col("suffix").isin(*EXCEL_SUFFIXES)).select("file_id", "file_name", F.lit("spreadsheet format").alias("reason"))
-    csv = m.filter(F.col("suffix") == ".csv")
-    jrows, jrejects = _json_lines(m.filter(F.col("suffix").isin(".json", ".jsonl")).select(*mf.columns), lines)
-    jrows = materialize(jrows)
-    rows = data_lines(csv, lines).unionByName(jrows)
-
-    # Headers, and each with its file's route: small tables that all branches read.
-    headers = materialize(header_layout(csv, lines).select("file_id", "header_fields").unionByName(
-        jrows.select("file_id", "header_fields").dropDuplicates(["file_id"])))
-    audit = audit_headers(decode_headers(_fields_of(headers)))
-    has_period = audit.groupBy("file_id").agg(F.bool_or(F.col("period_type").isin("week", "daterange")).alias("has_period"))
-    route = F.when((F.col("file_type") == "daily") & (F.col("suffix") == ".csv"), "daily").when((F.col("file_type") != "historical") & F.col("has_period"), "periods").otherwise("snapshot")
-    audit = materialize(audit.join(file_types(mf, headers).join(has_period, "file_id").join(m.select("file_id", "suffix"), "file_id").select("file_id", route.alias("route")), "file_id"))
-
-    def routed(table, name):
-        return table.join(audit.filter(F.col("route") == name).select("file_id").distinct(), "file_id", "left_semi")
-
-    daily = daily_rows(daily_cells(routed(mf, "daily"), lines), mf)
-    periods, _ = reshape_lines(routed(rows, "periods"), audit, mf, FACT_METRICS + SALES_EXTRA)
-    snap, _ = snapshot_rows(routed(rows, "snapshot"), mf, as_of, routed(headers, "snapshot"))
-    sales = daily.select(*SALES_COLUMNS).unionByName(conform_rows(periods, mf).select(*SALES_COLUMNS)).unionByName(snap.select(*SALES_COLUMNS))
-    return sales, excel.unionByName(jrejects)
+    alike: daily reports in CSV → daily rows; historical files → one row a line;
+    a week or date range in any header → one row per line and period; all others →
+    one row a line. One table says for each file where its lines' figures are, so
+    all lines but the daily reports' take the same step. Rejects are those of
+    ``load_rejects``; empty files add nothing."""
+    m = loaded_files(files)
+    exports = Exports(m, lines)
+    dates = date_columns(exports.headers)
+    routes = file_types(m, exports.headers).join(dates, "file_id").join(m.select("file_id", "suffix"), "file_id").select(
+        "file_id", F.when((F.col("file_type") == "daily") & (F.col("suffix") == ".csv"), "daily").when((F.col("file_type") != "historical") & F.col("has_period"), "periods").otherwise("snapshot").alias("route"))
+    periods = period_sales_layout(exports, m).withColumn("for", F.lit("periods"))
+    snapshots = snapshot_layout(exports.headers, dates, m, as_of).withColumn("for", F.lit("snapshot"))
+    layout = periods.unionByName(snapshots).join(routes, "file_id").filter(F.col("for") == F.col("route"))
+    layout = materialize(layout.select("file_id", "asin_pos", "sales", (F.col("route") == "periods").alias("upper")))
+    daily = daily_rows(daily_cells(m.filter(F.col("suffix") == ".csv"), lines), m)
+    return daily.unionByName(sales_rows(exports.rows, layout, m)), load_rejects(files, lines)
+
+
+def load_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Everything that the load leaves out: file_id, file_name, line_no, reason, text.
+
+    ``unreadable``: spreadsheets and malformed JSON, line_no null. ``no_asin``: files
+    with data but no column for the product key, line_no null. ``blank_asin``: each
+    line or JSON record without a key, with its text. Daily reports have no keys
+    and give none; nor do files without data."""
+    m = loaded_files(files)
+    exports = Exports(m, lines)
+    asin = F.get(F.filter(alias_places(F.col("header_fields")), lambda c: c["target"] == "ASIN"), 0)["col_pos"]
+    keyed = exports.headers.select("file_id", asin.alias("asin_pos")).join(file_types(m, exports.headers).filter("file_type <> 'daily'"), "file_id").drop("file_type")
+    rows = exports.rows.join(keyed, "file_id")
+    blank = rows.filter(F.col("asin_pos").isNotNull() & is_blank(F.get(F.col("fields"), F.col("asin_pos") - 1)))
+    whole = rows.filter(F.col("asin_pos").isNull()).select("file_id").distinct().withColumn("reason", F.lit("no_asin"))
+    whole = whole.unionByName(exports.rejects.select("file_id", "reason")).unionByName(
+        m.filter(F.col("suffix").isin(*EXCEL_SUFFIXES)).select("file_id", F.lit("unreadable").alias("reason")))
+    found = blank.select("file_id", "line_no", F.lit("blank_asin").alias("reason"), "text").unionByName(whole, allowMissingColumns=True)
+    return found.join(m.select("file_id", "file_name"), "file_id").select("file_id", "file_name", "line_no", "reason", "text")
 
 
 def scan_dropzone(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> DataFrame:

@@ -76,12 +76,12 @@ def csv_export_files(files: DataFrame) -> DataFrame:
 
 def data_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Non-empty lines after the header of the given files, split into fields
-    with each file's delimiter.  Columns: file_id, line_no, fields, header_fields."""
+    with each file's delimiter.  Columns: file_id, line_no, text, fields, header_fields."""
     layout = header_layout(files, lines)
     body = clean_lines(lines.filter(F.col("line_no") > 1)).filter(F.col("text") != "")
     return (
         body.join(layout.select("file_id", "delim", "header_fields"), "file_id")
-        .select("file_id", "line_no", split_fields(F.col("text"), F.col("delim")).alias("fields"), "header_fields")
+        .select("file_id", "line_no", "text", split_fields(F.col("text"), F.col("delim")).alias("fields"), "header_fields")
     )
 
 
@@ -166,8 +166,8 @@ def scan_json(files: DataFrame, lines: DataFrame) -> DataFrame:
 class Exports:
     """CSV and JSON files as split lines.
 
-    ``headers``: file_id, header_fields; ``rows``: file_id, line_no, fields, in the
-    order of the headers; ``rejects``: file_id, file_name, reason of files that
+    ``headers``: file_id, header_fields; ``rows``: file_id, line_no, text, fields, in
+    the order of the headers; ``rejects``: file_id, file_name, reason of files that
     can't be read. The headers of a JSON file are the keys of all its records,
     in the order in which they first appear."""
 
@@ -183,8 +183,8 @@ class Exports:
         fields = F.when(F.map_keys(record) == F.col("header_fields"), F.map_values(record)).otherwise(
             F.transform("header_fields", lambda key: F.element_at(record, key)))
         self.headers = header_layout(csv, lines).select("file_id", "header_fields").unionByName(keys)
-        self.rows = data_lines(csv, lines).select("file_id", "line_no", "fields").unionByName(
-            records.join(keys, "file_id").select("file_id", F.col("record_no").alias("line_no"), fields.alias("fields")))
+        self.rows = data_lines(csv, lines).drop("header_fields").unionByName(
+            records.join(keys, "file_id").select("file_id", F.col("record_no").alias("line_no"), F.to_json("record").alias("text"), fields.alias("fields")))
 
 
 def header_positions(headers: DataFrame) -> DataFrame:
