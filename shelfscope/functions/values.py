@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 # Text that means "no value" (compared lower-cased after trimming).
 NULL_TOKENS = ["", "null", "n/a", "none", "nan", "-", "--"]
 
-_WS = "[\\s ]"
+_BLANKS = " \t\n\x0b\f\r\u00a0"
 
 
 def _trimmed(raw: Column) -> Column:
-    return F.regexp_replace(raw, f"^{_WS}+|{_WS}+$", "")
+    return F.trim(raw, F.lit(_BLANKS))
 
 
-_MARKS = "[%()↓↘▼↑↗▲+$€£¥\\s\u00a0]"
+_MARKS = "(?i)percent|pct|bps|bp|down|[%()↓↘▼↑↗▲+$€£¥\\s\u00a0]"
 _DOWN = "[↓↘▼]|down"
 
 
@@ -43,11 +43,12 @@ def cleaned_cells(raws: Column) -> Column:
     cells."""
     def marked(t: Column) -> Column:
         low = F.lower(t)
-        bare = F.regexp_replace(F.regexp_replace(F.regexp_replace(t, "(?i)percent|pct|bps|bp|down", ""), _MARKS, ""), "[A-Z]{3}", "")
+        bare = F.regexp_replace(F.regexp_replace(t, _MARKS, ""), "[A-Z]{3}", "")
+        plain = ~low.rlike("[%a-z(↓↘▼]")  # most cells, which need no further look
         points = low.rlike("bps|(?<![a-z])bp(?![a-z])")
         return F.struct(
-            (t.isNull() | low.isin(*NULL_TOKENS)).alias("missing"), (t.startswith("(") & t.contains(")") | low.rlike(_DOWN) | bare.startswith("-")).alias("negative"),
-            F.when(points, 10000.0).when(low.rlike("%|percent|pct"), 100.0).otherwise(1.0).alias("parts"), low.rlike("%|percent|pct|bp").alias("unit"),
+            (t.isNull() | low.isin(*NULL_TOKENS)).alias("missing"), (bare.startswith("-") | ~plain & (t.startswith("(") & t.contains(")") | low.rlike(_DOWN))).alias("negative"),
+            F.when(plain, 1.0).when(points, 10000.0).when(low.rlike("%|percent|pct"), 100.0).otherwise(1.0).alias("parts"), (~plain & low.rlike("%|percent|pct|bp")).alias("unit"),
             F.regexp_replace(bare, "^-", "").alias("text"))
 
     def number(text: Column) -> Column:

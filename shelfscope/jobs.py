@@ -48,6 +48,12 @@ def _written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def _write_rejects(t: Tables, files: DataFrame) -> None:
+    """Writes what a load of ``files`` leaves out, where an output folder is configured."""
+    if output_dir(t.spark):
+        _written(sales.load_rejects(files, t.lines), "rejects")
+
+
 # ---------------------------------------------------------------- sources
 
 def file_manifest(spark, root):
@@ -80,9 +86,8 @@ def scan_export(spark, root):
 def scan_dropzone(spark, root):
     """Every drop-zone file as canonical sales rows."""
     t = _t(spark, root)
-    rows, rejects = sales.scan_dropzone_with_rejects(t.files, t.lines, DEFAULT_AS_OF)
-    _written(rejects, "load-rejects")
-    return rows
+    _write_rejects(t, t.files)
+    return sales.scan_dropzone(t.files, t.lines, DEFAULT_AS_OF)
 
 
 def load_rejects(spark, root):
@@ -174,9 +179,8 @@ def rescale_percent(spark, root):
 def unpivot_periods(spark, root):
     """Wide weekly exports as one row per product line and period."""
     t = _t(spark, root)
-    rows, rejects = reshape.period_rows(t.files, t.lines)
-    _written(rejects, "blank-lines")
-    return rows.drop("period_type")
+    _write_rejects(t, reshape.weekly_files(t.files))
+    return reshape.period_rows(t.files, t.lines)[0].drop("period_type")
 
 
 def select_week(spark, root):
@@ -245,12 +249,9 @@ def history_append(spark, root):
 # ---------------------------------------------------------------- weekly facts and review
 
 def weekly_facts(spark, root):
-    """Product × week facts with vendor and week-on-week changes. The lines without
-    a product key are written too where an output folder is configured."""
-    t = _t(spark, root)
-    if output_dir(spark):
-        _written(reshape.period_rows(t.files, t.lines)[1], "blank-lines")
-    return _written(_facts(t), "weekly-facts")
+    """Product × week facts with vendor and week-on-week changes, written where an
+    output folder is configured. ``load_rejects`` lists the lines left out."""
+    return _written(_facts(_t(spark, root)), "weekly-facts")
 
 
 def metric_facts(spark, root):
@@ -445,7 +446,7 @@ def snapshot_date(spark, root):
 
 def normalize_snapshot(spark, root):
     t = _t(spark, root)
-    _written(sales.load_rejects(sales.historical_csv_files(t.files), t.lines), "blank-lines")
+    _write_rejects(t, sales.historical_csv_files(t.files))
     return sales.normalize_snapshot(t.files, t.lines, DEFAULT_AS_OF)
 
 

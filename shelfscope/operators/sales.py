@@ -212,15 +212,15 @@ def loaded_files(files: DataFrame) -> DataFrame:
     return file_manifest(files, (*ALLOWED_SUFFIXES, ".jsonl")).filter(~in_folder(F.col("folder"), SELECTION_FOLDER))
 
 
-def scan_dropzone_with_rejects(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(sales rows, rejects) for every manifest file outside the selection folder.
+def scan_dropzone(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Sales rows of every manifest file outside the selection folder.
 
     The first rule that fits decides, wherever a file lies and for CSV and JSON
     alike: daily reports in CSV → daily rows; historical files → one row a line;
     a week or date range in any header → one row per line and period; all others →
     one row a line. One table says for each file where its lines' figures are, so
-    all lines but the daily reports' take the same step. Rejects are those of
-    ``load_rejects``; empty files add nothing."""
+    all lines but the daily reports' take the same step. ``load_rejects`` lists what
+    is left out; empty files add nothing."""
     m = loaded_files(files)
     exports = Exports(m, lines)
     dates = date_columns(exports.headers)
@@ -231,7 +231,7 @@ def scan_dropzone_with_rejects(files: DataFrame, lines: DataFrame, as_of: str |
     layout = periods.unionByName(snapshots).join(routes, "file_id").filter(F.col("for") == F.col("route"))
     layout = materialize(layout.select("file_id", "asin_pos", "sales", (F.col("route") == "periods").alias("upper")))
     daily = daily_rows(daily_cells(m.filter(F.col("suffix") == ".csv"), lines), m)
-    return daily.unionByName(sales_rows(exports.rows, layout, m)), load_rejects(files, lines)
+    return daily.unionByName(sales_rows(exports.rows, layout, m))
 
 
 def load_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -252,7 +252,3 @@ def load_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
         m.filter(F.col("suffix").isin(*EXCEL_SUFFIXES)).select("file_id", F.lit("unreadable").alias("reason")))
     found = blank.select("file_id", "line_no", F.lit("blank_asin").alias("reason"), "text").unionByName(whole, allowMissingColumns=True)
     return found.join(m.select("file_id", "file_name"), "file_id").select("file_id", "file_name", "line_no", "reason", "text")
-
-
-def scan_dropzone(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> DataFrame:
-    return scan_dropzone_with_rejects(files, lines, as_of)[0]

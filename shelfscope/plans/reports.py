@@ -1,16 +1,19 @@
 """Audit and profitability report runs that write their tables.
 
 Each run returns its main table; when ``out`` is given it also writes every
-table of the report there as Parquet and returns the main table read back
-from disk, so later use does not recompute the plan.
+table of the report to a new folder there as Parquet and returns the main table
+read back from disk, so later use does not recompute the plan.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from shelfscope.operators import audit, headers, profitability, sales, vendors
 
+from shelfscope.session import materialize
 from shelfscope.sources.dropzone import csv_export_files, scan_csv
 
 
@@ -18,9 +21,10 @@ def _write(tables: dict[str, DataFrame], out: str | None, main: str) -> DataFram
     if not out:
         return tables[main]
     spark = tables[main].sparkSession
+    folder = f"{out.rstrip('/')}/{main}-{uuid.uuid4().hex}"
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
-    return spark.read.parquet(f"{out.rstrip('/')}/{main}")
+        df.write.parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/{main}")
 
 
 def run_asin_validation(files: DataFrame, lines: DataFrame, out: str | None) -> DataFrame:
@@ -31,7 +35,7 @@ def run_asin_validation(files: DataFrame, lines: DataFrame, out: str | None) ->
 
 
 def run_header_validation(files: DataFrame, lines: DataFrame, out: str | None) -> DataFrame:
-    aud = headers.header_audit(files, lines)
+    aud = materialize(headers.header_audit(files, lines))  # three tables come from it
     return _write({
         "header_gate": headers.header_gate(aud),
         "header_audit": aud,
@@ -44,7 +48,7 @@ def run_data_quality(files: DataFrame, lines: DataFrame, out: str | None) -> Dat
     with zero rows and are also listed as rejects."""
     from pyspark.sql import functions as F
 
-    prof = audit.column_profile(scan_csv(files, lines))
+    prof = materialize(audit.column_profile(scan_csv(files, lines)))  # all tables come from it
     fp = audit.file_profile(prof, files)
     exports = csv_export_files(files).select("file_id", F.col("file_name").alias("__name"), "size_bytes")
     j = exports.join(fp.drop("file", "file_size_kb"), "file_id", "left")
@@ -64,9 +68,8 @@ def run_data_quality(files: DataFrame, lines: DataFrame, out: str | None) -> Dat
 
 
 def run_fiscal_margin_report(files: DataFrame, lines: DataFrame, out: str | None, as_of: str) -> DataFrame:
-    s, rejects = sales.scan_dropzone_with_rejects(files, lines, as_of)
-    s = profitability.filter_listed(s, vendors.selection_union(files, lines))
+    s = profitability.filter_listed(sales.scan_dropzone(files, lines, as_of), vendors.selection_union(files, lines))
     return _write({
         "fiscal_margin_weekly": profitability.fiscal_margin_report(s),
-        "rejects": rejects,
+        "rejects": sales.load_rejects(files, lines),
     }, out, "fiscal_margin_weekly")

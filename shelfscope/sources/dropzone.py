@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import detect_delimiter, split_fields, strip_line
+from shelfscope.session import materialize
 
 # Suffixes kept by the manifest by default.
 ALLOWED_SUFFIXES = (".csv", ".xlsx", ".xls", ".xlsm", ".json")
@@ -175,6 +176,7 @@ class Exports:
         suffix = suffix_of(F.col("file_name"))
         csv = files.filter(suffix == ".csv")
         records, self.rejects = json_records(files, lines)
+        records = materialize(records)  # parsed once for the headers, the rows and the scale of percent columns
         # Most records of a file have the same keys, so few key lists are left to look through.
         lists = records.groupBy("file_id", F.map_keys("record").alias("keys")).agg(F.min("record_no").alias("first"))
         seen = lists.select("file_id", "first", F.posexplode("keys").alias("p", "key")).groupBy("file_id", "key").agg(F.min(F.struct("first", "p")).alias("at"))
