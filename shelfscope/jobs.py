@@ -354,6 +354,22 @@ def weekly_review(spark, root):
                                 out and f"{out}/weekly-review-{uuid.uuid4().hex}", DEFAULT_RUN_TIME)
 
 
+def weekly_review_tables(spark, root):
+    """Whether the tables written by a weekly review hold what they should."""
+    from shelfscope.plans.verify import weekly_review_tables as verify
+
+    t, out = _t(spark, root), output_dir(spark)
+    if not out:
+        raise ValueError("set shelfscope.output.dir to a folder for the review's tables")
+    return verify(spark, t.files, t.lines, t.vendor_map, t.history, f"{out}/weekly-review-{uuid.uuid4().hex}", DEFAULT_RUN_TIME)
+
+
+def vendor_trend(spark, root):
+    """Key metrics of each vendor and the portfolio over all archived and new weeks."""
+    t = _t(spark, root)
+    return stats.vendor_trend(_facts(t), history.history_current(t.history))
+
+
 def score_issues(spark, root):
     f = _facts(_t(spark, root))
     return issues.score_issues(f)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.operators.quantiles import exact_quantiles
 from shelfscope.operators.reshape import weekly_line_asins
 from shelfscope.operators.vendors import selection_lines
 
@@ -116,18 +117,18 @@ def column_profile(cells: DataFrame) -> DataFrame:
         F.count_distinct(F.when(~F.col("is_null"), F.col("raw_value"))).alias("distinct"),
         F.bool_and(F.col("is_null") | F.col("num").isNotNull()).alias("numeric"),
         F.min("num").alias("min"), F.max("num").alias("max"), F.avg("num").alias("mean"),
-        F.median("num").alias("median"), F.stddev_samp("num").alias("std"),
-        F.percentile("num", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
+        F.stddev_samp("num").alias("std"),
         F.count_if(F.col("num") < 0).alias("neg"),
         F.min(F.when(~F.col("is_null"), F.length("raw_value"))).alias("min_len"),
         F.max(F.when(~F.col("is_null"), F.length("raw_value"))).alias("max_len"),
         F.count_if(F.col("raw_value").rlike("^ +$")).alias("blanks"),
         F.count_if(~F.col("is_null") & ~F.col("raw_value").rlike("^[A-Z0-9]{10}$")).alias("bad_keys"),
     )
+    base = base.join(exact_quantiles(c, ["file_id", "col_pos"], [0.25, 0.5, 0.75], "num"), ["file_id", "col_pos"], "left").withColumn("median", F.col("q")[1])
     fences = base.select(
         "file_id", "col_pos", "mean", "std",
-        (F.col("q")[0] - 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
-        (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("hi"),
+        (F.col("q")[0] - 1.5 * (F.col("q")[2] - F.col("q")[0])).alias("lo"),
+        (F.col("q")[2] + 1.5 * (F.col("q")[2] - F.col("q")[0])).alias("hi"),
     )
     out = c.join(fences, ["file_id", "col_pos"]).groupBy("file_id", "col_pos").agg(
         F.count_if((F.col("num") < F.col("lo")) | (F.col("num") > F.col("hi"))).alias("iqr_outliers"),

@@ -8,10 +8,12 @@ order in which partitions are combined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.calendar import iso_monday
 from shelfscope.operators.grading import KEY, trend_label
+from shelfscope.operators.quantiles import exact_quantiles
 
 KEY_METRICS = ["Ordered_Revenue", "Ordered_Units", "Glance_Views", "Net_PPM", "Average_Selling_Price"]
 PEER_METRICS = ["Ordered_Revenue", "Ordered_Units", "Net_PPM", "Glance_Views"]
@@ -38,12 +40,14 @@ def melt(df: DataFrame, group: list[str], metrics: list[str] = KEY_METRICS, extr
 def summary_stats(facts: DataFrame, group: list[str] = WEEK) -> DataFrame:
     """rows, distinct products, count, mean, median, min, max, sum per group and metric."""
     long = melt(facts, group, extra=["ASIN"])
-    return long.groupBy(*group, "metric").agg(
+    medians = exact_quantiles(long, [*group, "metric"], [0.5])
+    figures = long.groupBy(*group, "metric").agg(
         F.count("*").alias("rows"), F.count_distinct("ASIN").alias("distinct_asins"),
         F.count("value").alias("count"), exact_avg(F.col("value")).alias("mean"),
-        F.median("value").alias("median"), F.min("value").alias("min"), F.max("value").alias("max"),
-        exact_sum(F.col("value")).alias("sum"),
+        F.min("value").alias("min"), F.max("value").alias("max"), exact_sum(F.col("value")).alias("sum"),
     )
+    return figures.join(medians, [*group, "metric"], "left").select(
+        *group, "metric", "rows", "distinct_asins", "count", "mean", F.col("q")[0].alias("median"), "min", "max", "sum")
 
 
 def rag_distribution(rag: DataFrame) -> DataFrame:
@@ -61,12 +65,12 @@ def distribution_stats(facts: DataFrame, group: list[str] = WEEK) -> DataFrame:
     """Exact interpolated percentiles, mean, sample std, cv, min, max."""
     long = melt(facts, group).filter(F.col("value").isNotNull())
     agg = long.groupBy(*group, "metric").agg(
-        F.percentile("value", F.array(*[F.lit(p) for p in PERCENTILES])).alias("p"),
         exact_avg(F.col("value")).alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"),
     )
+    agg = agg.join(exact_quantiles(long, [*group, "metric"], PERCENTILES), [*group, "metric"])
     return agg.select(
-        *group, "metric", *[F.col("p")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(PERCENTILES)],
+        *group, "metric", *[F.col("q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(PERCENTILES)],
         "mean", "std", F.when((F.col("mean") != 0), F.col("std") / F.col("mean")).alias("cv"), "min", "max",
     )
 
@@ -91,7 +95,7 @@ def approx_distribution_stats(panel: DataFrame, accuracy: int = 10000, group: li
 def iqr_outliers(facts: DataFrame, group: list[str] = WEEK) -> DataFrame:
     """Values strictly outside Q1 − 1.5·IQR and Q3 + 1.5·IQR, per group and metric."""
     long = melt(facts, group).filter(F.col("value").isNotNull())
-    q = long.groupBy(*group, "metric").agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    q = exact_quantiles(long, [*group, "metric"], [0.25, 0.75])
     q = q.select(*group, "metric", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
     q = q.withColumn("lower", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "upper", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
@@ -158,9 +162,8 @@ def peer_comparison(facts: DataFrame, metrics: list[str] = PEER_METRICS) -> Data
 
 def decile_performers(facts: DataFrame, metrics: list[str] = PEER_METRICS) -> DataFrame:
     """Top decile when x ≥ p90 and bottom when x ≤ p10 of the week's values."""
-    q = facts.groupBy(*WEEK).agg(*[
-        F.percentile(m, F.array(F.lit(0.1), F.lit(0.9))).alias(f"__q_{m}") for m in metrics
-    ])
+    q = exact_quantiles(melt(facts, WEEK, metrics), [*WEEK, "metric"], [0.1, 0.9])
+    q = q.groupBy(*WEEK).agg(*[F.max(F.when(F.col("metric") == m, F.col("q"))).alias(f"__q_{m}") for m in metrics])
     j = facts.join(q, WEEK, "left")
     cols = []
     for m in metrics:
@@ -213,3 +216,34 @@ def headline_metrics(facts: DataFrame) -> DataFrame:
         F.when(F.col("s") > 100, F.col("s")).otherwise(F.col("a")).alias("headline"),
         F.when(F.col("s") > 100, "sum").otherwise("mean").alias("headline_kind"), "min", "max",
     )
+
+
+def vendor_trend(facts: DataFrame, archive: DataFrame, means: tuple[str, ...] = ("Net_PPM", "Average_Selling_Price")) -> DataFrame:
+    """Each vendor's and the portfolio's key metrics over all weeks.
+
+    A product's figure is that of the facts, else the archive's newest, and
+    counts for the vendor of the row that supplies it. Metrics in ``means`` are
+    averaged, others summed, over products and over weeks alike. ``change``
+    compares with the scope's week recorded before."""
+    new = melt(facts, ["ASIN", *WEEK, "Vendor_Code"]).withColumn("newer", F.lit(1))
+    old = archive.filter(F.col("metric_name").isin(*KEY_METRICS)).select(
+        F.col("asin").alias("ASIN"), F.col("year").alias("Week_Year"), F.col("week_number").alias("Week_Number"), F.col("vendor_code").alias("Vendor_Code"),
+        F.col("metric_name").alias("metric"), F.col("metric_value").alias("value"), F.lit(0).alias("newer"))
+    both = new.unionByName(old).filter(F.col("value").isNotNull())
+    best = both.groupBy("ASIN", *WEEK, "metric").agg(F.max(F.struct("newer", "value", "Vendor_Code")).alias("b"))
+    best = best.select("ASIN", *WEEK, "metric", "b.value", F.trim("b.Vendor_Code").alias("Vendor_Code"), iso_monday(F.col("Week_Year"), F.col("Week_Number")).alias("monday"))
+
+    mean = F.col("metric").isin(*means)
+    weekly = scoped(best.filter(F.col("monday").isNotNull())).groupBy("scope", *WEEK, "monday", "metric").agg(
+        F.count("*").alias("products"), exact_sum(F.col("value")).alias("total"), exact_avg(F.col("value")).alias("mean"))
+    weekly = weekly.withColumn("value", F.when(mean, F.col("mean")).otherwise(F.col("total")))
+    weeks = Window.partitionBy("scope", "metric").orderBy("monday")  # a row per week
+
+    def over(window: Window) -> Column:
+        return F.when(mean, F.avg("value").over(window)).otherwise(F.sum("value").over(window))
+
+    before = F.lag("value").over(weeks)
+    year = Window.partitionBy("scope", "metric", F.year("monday")).orderBy("monday").rowsBetween(Window.unboundedPreceding, 0)
+    return weekly.select(
+        "scope", *WEEK, "metric", "products", "value", F.when(before != 0, (F.col("value") - before) / F.abs(before)).alias("change"),
+        over(weeks.rowsBetween(-3, 0)).alias("last_4_weeks"), over(weeks.rowsBetween(-11, 0)).alias("last_12_weeks"), over(year).alias("year_to_date"))
