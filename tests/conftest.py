@@ -13,6 +13,7 @@ def spark():
     s = (
         SparkSession.builder.master("local[*]").appName("shelfscope-tests")
         .config("spark.sql.shuffle.partitions", "8").config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g").config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.ui.showConsoleProgress", "false").config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
