@@ -132,7 +132,10 @@ def fitted(counted: DataFrame, labels: DataFrame) -> Forest:
     quality 1 or 0) that pass the fixed limits; without any, nothing is
     rejected. All labelled rows count."""
     passing = counted.where(~fails_limits("counts"))
-    sample = counted.orderBy(F.xxhash64("doc_id", F.lit(11)), "doc_id").limit(SAMPLE_ROWS).select("counts.*").toPandas()
+    order = F.xxhash64("doc_id", F.lit(11))
+    # Twice as many rows as needed lie below this bound, so the driver gets no more, however large the table is.
+    bound = min((1 << 63) - 1, -(1 << 63) + (1 << 64) * 2 * SAMPLE_ROWS // max(1, counted.count()))
+    sample = counted.where(order <= bound).orderBy(order, "doc_id").limit(SAMPLE_ROWS).select("counts.*").toPandas()
     forest = Forest.grown(_features(sample))
     scored = passing.join(labels.where("quality = 1").select("doc_id"), "doc_id").select(F.floor(anomaly(forest, "counts") * 1000).alias("score"))
     good = scored.groupBy("score").count().orderBy("score").toPandas()  # 1,001 rows at most

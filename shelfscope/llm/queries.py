@@ -60,12 +60,15 @@ def document_lengths(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix to the sources' targets takes."""
-    return mixing.words_taken(mixing.mixed_blocks(document_sizes(_table(spark, folder, "documents"))))
+    taken = mixing.words_taken(mixing.mixed_blocks(document_sizes(_table(spark, folder, "documents"))))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and verdict of every document."""
-    return quality.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    found = quality.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    told = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*told, *[c for c in found.columns if c not in told])
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
