@@ -184,9 +184,12 @@ class Exports:
         record = F.col("record")
         fields = F.when(F.map_keys(record) == F.col("header_fields"), F.map_values(record)).otherwise(
             F.transform("header_fields", lambda key: F.element_at(record, key)))
-        self.headers = header_layout(csv, lines).select("file_id", "header_fields").unionByName(keys)
-        self.rows = data_lines(csv, lines).drop("header_fields").unionByName(
-            records.join(keys, "file_id").select("file_id", F.col("record_no").alias("line_no"), F.to_json("record").alias("text"), fields.alias("fields")))
+        # Small, and read by every step that follows.
+        known = materialize(header_layout(csv, lines).select("file_id", "delim", "header_fields").unionByName(keys.withColumn("delim", F.lit(None).cast("string"))))
+        self.headers = known.select("file_id", "header_fields")
+        body = clean_lines(lines.filter(F.col("line_no") > 1)).filter(F.col("text") != "").join(known.filter(F.col("delim").isNotNull()), "file_id")
+        self.rows = body.select("file_id", "line_no", "text", split_fields(F.col("text"), F.col("delim")).alias("fields")).unionByName(
+            records.join(known.filter(F.col("delim").isNull()), "file_id").select("file_id", F.col("record_no").alias("line_no"), F.to_json("record").alias("text"), fields.alias("fields")))
 
 
 def header_positions(headers: DataFrame) -> DataFrame:
