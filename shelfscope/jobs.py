@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import (
     audit, cells, exports, facts, files as fo, grading, headers, history, issues, profitability,
-    reshape, sales, stats, temporal, vendors,
+    reshape, sales, series, stats, temporal, vendors,
 )
 from shelfscope.plans import review
 from shelfscope.session import materialize, output_dir
@@ -212,6 +212,14 @@ def history_previous(spark, root):
     return history.history_previous(_t(spark, root).history)
 
 
+def archive_compaction(spark, root):
+    """What each archived week loses when only the newest run of every value stays;
+    the compacted archive is written beside the old one, where an output folder
+    is configured."""
+    out = output_dir(spark)
+    return history.compact_archive(_t(spark, root).history, f"{out}/archive-{uuid.uuid4().hex}" if out else None)
+
+
 def _facts(t: Tables) -> DataFrame:
     return facts.build_weekly_facts(t.files, t.lines, t.vendor_map, t.history)
 
@@ -370,6 +378,18 @@ def vendor_trend(spark, root):
     return stats.vendor_trend(_facts(t), history.history_current(t.history))
 
 
+def revenue_drivers(spark, root):
+    """Why each vendor's and the portfolio's revenue changed from week to week."""
+    t = _t(spark, root)
+    return series.revenue_drivers(_facts(t), history.history_current(t.history))
+
+
+def red_spells(spark, root):
+    """How long each product's metrics stayed red, and which still are."""
+    t = _t(spark, root)
+    return series.red_spells(_facts(t), history.history_current(t.history))
+
+
 def score_issues(spark, root):
     f = _facts(_t(spark, root))
     return issues.score_issues(f)

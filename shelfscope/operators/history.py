@@ -84,6 +84,42 @@ def melt_facts(facts: DataFrame, run_time, metrics: list[str] = FACT_METRICS) ->
     )
 
 
+def compacted(history: DataFrame) -> DataFrame:
+    """Each archive key once, blank products included, as ``history_current`` takes
+    it, with the number of its rows (``runs``) and ``revised``: whether they
+    differ in value."""
+    value = F.col("metric_value")
+    rows = history.groupBy(*HISTORY_KEY).agg(
+        F.max(F.struct("processed_timestamp", "source_file", "metric_value", "vendor_code")).alias("n"), F.count("*").alias("runs"),
+        (F.coalesce(F.min(value) != F.max(value), F.lit(False)) | ~F.count(value).isin(0, F.count("*"))).alias("revised"))
+    return rows.select("asin", "n.vendor_code", "week_number", "year", "metric_name", "n.metric_value", "n.processed_timestamp", "n.source_file", "runs", "revised")
+
+
+def compact_archive(history: DataFrame, path: str | None = None) -> DataFrame:
+    """Writes the archive ``history`` anew to ``path``, by year and week, with only
+    the newest run of each value, and returns what each week lost.
+
+    ``path`` must not exist yet: readers move to it once this returns, and the
+    old archive stays as it is. Per (year, week_number): rows_before,
+    rows_after, blank_keys (rows without a product), replaced (older runs and
+    copies) and revised (kept values that differ from an older run's). Without
+    a ``path`` nothing is written."""
+    rows = materialize(compacted(history))
+    blank = F.coalesce(F.trim("asin").isin("", "nan"), F.lit(True))
+    if path:
+        by_week(rows.filter(~blank).drop("runs", "revised")).write.partitionBy("year", "week_number").parquet(path)
+    kept = F.count_if(~blank)
+    return rows.groupBy("year", "week_number").agg(
+        F.sum("runs").alias("rows_before"), kept.alias("rows_after"), F.coalesce(F.sum(F.when(blank, F.col("runs"))), F.lit(0)).alias("blank_keys"),
+        F.coalesce(F.sum(F.when(~blank, F.col("runs") - 1)), F.lit(0)).alias("replaced"), F.count_if(~blank & F.col("revised")).alias("revised"))
+
+
+def by_week(rows: DataFrame) -> DataFrame:
+    """Gathers archive rows by week before a write, so that a week gets few
+    files; a week too large for one task is spread over several."""
+    return rows.hint("rebalance", "year", "week_number")
+
+
 # One archived value of one run.
 RUN_KEY = ["asin", "year", "week_number", "metric_name", "processed_timestamp", "source_file"]
 
@@ -91,8 +127,12 @@ RUN_KEY = ["asin", "year", "week_number", "metric_name", "processed_timestamp",
 def new_archive_rows(facts: DataFrame, archive: DataFrame, run_time) -> DataFrame:
     """Rows of this run not already in the archive for the same run time and
     source file (so a restarted run appends nothing twice)."""
-    rows = melt_facts(facts, run_time)
-    return rows.join(archive.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
+    return _not_archived(melt_facts(facts, run_time), archive, run_time)
+
+
+def _not_archived(rows: DataFrame, archive: DataFrame, run_time) -> DataFrame:
+    same_run = archive.filter(F.col("processed_timestamp") == F.lit(run_time).cast("timestamp"))
+    return rows.join(same_run.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
 
 
 def history_append(spark, facts: DataFrame, archive_path: str, run_time, existing: DataFrame | None = None) -> int:
@@ -105,16 +145,27 @@ def append_run(spark, facts: DataFrame, archive_path: str, run_time, existing: D
     (partitioned by year and week_number) and return the appended rows.
 
     Rows that the archive, or the table ``existing`` beside it, already holds
-    for this run are not appended again, so a restarted run is safe."""
+    for this run are not appended again, so a restarted run is safe. Of the
+    archive, only the weeks that the run has values for are read."""
     rows = melt_facts(facts, run_time) if existing is None else new_archive_rows(facts, existing, run_time)
+    rows = materialize(rows)
     try:
         archive = spark.read.parquet(archive_path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
     else:
-        rows = rows.join(archive.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
-    staged = materialize(rows)
-    if not staged.isEmpty():
-        staged.write.mode("append").partitionBy("year", "week_number").parquet(archive_path)
-    return staged
+        rows = materialize(_not_archived(rows, weeks_of(archive, rows), run_time))
+    if not rows.isEmpty():
+        by_week(rows).write.mode("append").partitionBy("year", "week_number").parquet(archive_path)
+    return rows
+
+
+def weeks_of(archive: DataFrame, rows: DataFrame) -> DataFrame:
+    """The partitions of ``archive`` for the weeks in ``rows``. The calendar bounds
+    their number, so they can be named in the filter."""
+    years = rows.groupBy("year").agg(F.collect_set("week_number").alias("weeks")).collect()
+    wanted = F.lit(False)
+    for year, weeks in years:
+        wanted = wanted | ((F.col("year") == year) & F.col("week_number").isin(weeks))
+    return archive.filter(wanted)

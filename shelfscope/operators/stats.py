@@ -218,23 +218,31 @@ def headline_metrics(facts: DataFrame) -> DataFrame:
     )
 
 
-def vendor_trend(facts: DataFrame, archive: DataFrame, means: tuple[str, ...] = ("Net_PPM", "Average_Selling_Price")) -> DataFrame:
-    """Each vendor's and the portfolio's key metrics over all weeks.
-
-    A product's figure is that of the facts, else the archive's newest, and
-    counts for the vendor of the row that supplies it. Metrics in ``means`` are
-    averaged, others summed, over products and over weeks alike. ``change``
-    compares with the scope's week recorded before."""
-    new = melt(facts, ["ASIN", *WEEK, "Vendor_Code"]).withColumn("newer", F.lit(1))
-    old = archive.filter(F.col("metric_name").isin(*KEY_METRICS)).select(
+def product_weeks(facts: DataFrame, archive: DataFrame, metrics: list[str]) -> DataFrame:
+    """Every recorded value of ``metrics``: ASIN, Week_Year, Week_Number, monday,
+    metric, value and Vendor_Code.
+
+    A product's value is that of the facts, else the archive's newest
+    (``history_current``); the vendor is that of the row which supplies it.
+    Weeks that their year lacks are left out."""
+    new = melt(facts, ["ASIN", *WEEK, "Vendor_Code"], metrics).withColumn("newer", F.lit(1))
+    old = archive.filter(F.col("metric_name").isin(*metrics)).select(
         F.col("asin").alias("ASIN"), F.col("year").alias("Week_Year"), F.col("week_number").alias("Week_Number"), F.col("vendor_code").alias("Vendor_Code"),
         F.col("metric_name").alias("metric"), F.col("metric_value").alias("value"), F.lit(0).alias("newer"))
     both = new.unionByName(old).filter(F.col("value").isNotNull())
     best = both.groupBy("ASIN", *WEEK, "metric").agg(F.max(F.struct("newer", "value", "Vendor_Code")).alias("b"))
-    best = best.select("ASIN", *WEEK, "metric", "b.value", F.trim("b.Vendor_Code").alias("Vendor_Code"), iso_monday(F.col("Week_Year"), F.col("Week_Number")).alias("monday"))
+    weeks = best.withColumn("monday", iso_monday(F.col("Week_Year"), F.col("Week_Number"))).filter(F.col("monday").isNotNull())
+    return weeks.select("ASIN", *WEEK, "monday", "metric", "b.value", F.coalesce(F.trim("b.Vendor_Code"), F.lit("")).alias("Vendor_Code"))
+
+
+def vendor_trend(facts: DataFrame, archive: DataFrame, means: tuple[str, ...] = ("Net_PPM", "Average_Selling_Price")) -> DataFrame:
+    """Each vendor's and the portfolio's key metrics over all weeks of
+    ``product_weeks``.
 
+    Metrics in ``means`` are averaged, others summed, over products and over
+    weeks alike. ``change`` compares with the scope's week recorded before."""
     mean = F.col("metric").isin(*means)
-    weekly = scoped(best.filter(F.col("monday").isNotNull())).groupBy("scope", *WEEK, "monday", "metric").agg(
+    weekly = scoped(product_weeks(facts, archive, KEY_METRICS)).groupBy("scope", *WEEK, "monday", "metric").agg(
         F.count("*").alias("products"), exact_sum(F.col("value")).alias("total"), exact_avg(F.col("value")).alias("mean"))
     weekly = weekly.withColumn("value", F.when(mean, F.col("mean")).otherwise(F.col("total")))
     weeks = Window.partitionBy("scope", "metric").orderBy("monday")  # a row per week
