@@ -18,6 +18,7 @@ from shelfscope.operators.reshape import FACT_METRICS
 from shelfscope.session import materialize
 
 HISTORY_KEY = ["asin", "year", "week_number", "metric_name"]
+ARCHIVE_COLUMNS = ["asin", "vendor_code", "week_number", "year", "metric_name", "metric_value", "processed_timestamp", "source_file"]
 
 
 def history_current(history: DataFrame, prepartitioned: bool = False) -> DataFrame:
@@ -79,9 +80,7 @@ def melt_facts(facts: DataFrame, run_time, metrics: list[str] = FACT_METRICS) ->
         "processed_timestamp", F.col("source_file"),
         F.inline(F.array(*[F.struct(F.lit(m).alias("metric_name"), F.col(m).cast("double").alias("metric_value")) for m in present])),
     ).filter(F.col("metric_value").isNotNull())
-    return long.select(
-        "asin", "vendor_code", "week_number", "year", "metric_name", "metric_value", "processed_timestamp", "source_file",
-    )
+    return long.select(*ARCHIVE_COLUMNS)
 
 
 def compacted(history: DataFrame) -> DataFrame:

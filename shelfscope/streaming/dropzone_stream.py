@@ -3,10 +3,12 @@
 New drop-zone listings land as Parquet files in a landing folder (same
 columns as ``drop_files``).  A Structured Streaming query reads them oldest
 first and, per micro-batch, reshapes the new exports into weekly fact rows
-and archive rows.  Each batch writes its own partition (``batch_id=N``) with
-dynamic partition overwrite, so a batch replayed after a failure replaces its
-own output instead of adding to it; the stream checkpoint records which files
-are done, so a restart resumes where it stopped.
+and archive rows, and lists what the load leaves out.  The archive is
+partitioned by year and week.  Each batch writes partitions of its own
+(``batch_id=N``, within a week's in the archive) with dynamic partition
+overwrite, so a batch replayed after a failure replaces its own output instead
+of adding to it; the stream checkpoint records which files are done, so a
+restart resumes where it stopped.
 
 The final facts are derived at read time from all batch partitions: newest
 file wins per (ASIN, week) regardless of arrival order, then vendor names and
@@ -21,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import facts as fx
-from shelfscope.operators.history import history_panel, melt_facts
+from shelfscope.operators.history import ARCHIVE_COLUMNS, history_panel, melt_facts
 from shelfscope.operators.reshape import FACT_METRICS
+from shelfscope.operators.sales import load_rejects
 from shelfscope.operators.vendors import vendor_dimension
 
 FILES_SCHEMA = "file_id bigint, path string, file_name string, size_bytes bigint, modified timestamp"
@@ -47,27 +50,37 @@ def _newest(rows: DataFrame) -> DataFrame:
     return best.select("ASIN", "Week_Year", "Week_Number", "b.*")
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def _write_partition(df: DataFrame, path: str, *by: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch_id").parquet(path)
+
+
+def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``lines`` within the range of ids in ``files``, which the scan can skip by.
+    Newer files have higher ids, so the range of a batch is narrow."""
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines.filter(F.col("file_id").between(first, last))
 
 
 def run_stream(spark: SparkSession, landing_dir: str, lines: DataFrame, work_dir: str, archive: bool = True,
                files_per_batch: int = 32) -> None:
     """Process every listing file in ``landing_dir`` not yet processed
-    (``availableNow``), writing fact candidates under ``work_dir/rows`` and
-    archive rows under ``work_dir/archive``; progress is kept in
-    ``work_dir/_checkpoint``."""
+    (``availableNow``), writing fact candidates under ``work_dir/rows``, archive
+    rows under ``work_dir/archive``, and unreadable files and lines under
+    ``work_dir/rejects``; progress is kept in ``work_dir/_checkpoint``."""
     work = work_dir.rstrip("/")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("file_id", "path", "file_name", "size_bytes", "modified")
-        rows = _batch_rows(files, lines).withColumn("batch_id", F.lit(batch_id))
+        own = lines_of(files, lines)
+        rows = _batch_rows(files, own).withColumn("batch_id", F.lit(batch_id))
         _write_partition(rows, f"{work}/rows")
+        _write_partition(load_rejects(files, own).withColumn("batch_id", F.lit(batch_id)), f"{work}/rejects")
         if archive:
             run_time = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
-            per_file = _newest_within_file(rows.drop("batch_id"))
+            written = spark.read.schema(rows.schema).parquet(f"{work}/rows").filter(F.col("batch_id") == batch_id)
+            per_file = _newest_within_file(written.drop("batch_id"))
             arch = melt_facts(per_file, F.greatest(F.lit(run_time).cast("timestamp"), F.col("modified")))
-            _write_partition(arch.withColumn("batch_id", F.lit(batch_id)), f"{work}/archive")
+            _write_partition(arch.withColumn("batch_id", F.lit(batch_id)), f"{work}/archive", "year", "week_number")
 
     src = spark.readStream.schema(FILES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     q = (src.writeStream.foreachBatch(per_batch)
@@ -94,11 +107,16 @@ def stream_facts(spark: SparkSession, work_dir: str, vendor_map: DataFrame, hist
     f = _newest(rows).withColumnRenamed("vendor_code", "__vc")
     vd = vendor_dimension(vendor_map).select(F.col("vendor_code").alias("__vc2"), F.col("vendor_name").alias("Vendor_Name"))
     f = f.withColumn("Vendor_Code", F.coalesce(F.col("__vc"), F.lit(""))).drop("__vc")
-    f = f.join(F.broadcast(vd), f["Vendor_Code"] == vd["__vc2"], "left").drop("__vc2")
+    f = f.join(vd, f["Vendor_Code"] == vd["__vc2"], "left").drop("__vc2")
     f = f.withColumn("Week_Start_Date", iso_monday(F.col("Week_Year"), F.col("Week_Number")))
     return fx.add_wow(f, history_panel(history))
 
 
 def stream_archive(spark: SparkSession, work_dir: str) -> DataFrame:
     """Archive rows appended by the stream so far."""
-    return spark.read.parquet(f"{work_dir.rstrip('/')}/archive").drop("batch_id")
+    return spark.read.parquet(f"{work_dir.rstrip('/')}/archive").select(*ARCHIVE_COLUMNS)
+
+
+def stream_rejects(spark: SparkSession, work_dir: str) -> DataFrame:
+    """What the stream has left out so far, as ``load_rejects`` lists it."""
+    return spark.read.parquet(f"{work_dir.rstrip('/')}/rejects").drop("batch_id")
