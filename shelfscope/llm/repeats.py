@@ -5,7 +5,9 @@ is out of reach, so only sampled suffixes are sorted across the cluster, and the
 others are induced from them: in every window, the ANCHOR-byte string with the
 least hash is its anchor, so equal windows have equal anchors. Anchors that
 occur once settle all their windows. For the others, the text around them is
-sorted again, window by window.
+sorted again, window by window. An anchor in very many places, such as a line
+that most documents share, would bring too much text together: its windows are
+grouped by their own hashes instead.
 
 Texts wait in compressed files in the shared folder between the passes; only
 hashes and doubtful stretches of text are shuffled.
@@ -29,9 +31,13 @@ from shelfscope.llm.storage import new_path, saved
 WINDOW, ANCHOR = 50, 16
 #: Bytes of text per file, per bucket of hashes, and at once in memory.
 FILE_BYTES, BUCKET_BYTES, SLICE = 1 << 23, 1 << 20, 1 << 18
+#: Places from which on an anchor is frequent.
+FREQUENT = 1 << 14
 
 _FILES = pa.schema([("file", pa.string()), ("n_bytes", pa.int64())])
-_HASHES = pa.schema([("bucket", pa.int64()), ("file", pa.string()), ("hashes", pa.list_(pa.int64()))])
+_HASHES = pa.schema([("bucket", pa.int64()), ("file", pa.string()), ("hashes", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))])
+_SHARED = pa.schema([("file", pa.string()), ("hashes", pa.list_(pa.int64())), ("frequent", pa.list_(pa.int64()))])
+_WINDOWS = pa.schema([("hash", pa.int64()), ("doc", pa.int64()), ("file", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _STRETCHES = pa.schema([
     ("bucket", pa.int64()), ("file", pa.string()), ("docs", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())),
     ("lengths", pa.list_(pa.int32())), ("text", pa.binary()), ("removed", pa.list_(pa.int64()))])
@@ -131,20 +137,88 @@ def _buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def _anchor_hashes(folder: str, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (f for b in batches for f in b.column(0).to_pylist()):
-            hashes = np.unique(_Texts(folder, file).anchors()[0])
+            hashes, places = np.unique(_Texts(folder, file).anchors()[0], return_counts=True)
             own, firsts = np.unique(_buckets(hashes, buckets), return_index=True)
-            lists = pa.ListArray.from_arrays(np.append(firsts, len(hashes)).astype(np.int32), hashes.view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([file] * len(own), pa.string()), lists], schema=_HASHES)
+            bounds = np.append(firsts, len(hashes)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(bounds, x) for x in (hashes.view(np.int64), places.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([file] * len(own), pa.string()), *lists], schema=_HASHES)
 
     return run
 
 
-def _shared_hashes(rows: pa.Table) -> pa.Table:
-    """Of one bucket: for each file, the hashes that another file has too."""
-    values, counts = np.unique(rows["hashes"].combine_chunks().flatten().to_numpy(), return_counts=True)
-    shared = values[counts > 1]
-    found = [np.intersect1d(x.values.to_numpy(), shared, assume_unique=True) for x in rows["hashes"]]
-    return pa.table([rows["bucket"], rows["file"], pa.array(found, pa.list_(pa.int64()))], schema=_HASHES)
+def _shared_hashes(least: int):
+    """Of one bucket: for each file, the hashes that another file has too; those of
+    anchors in ``least`` or more places apart, as frequent."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        hashes, places = (rows[c].combine_chunks().flatten().to_numpy() for c in ("hashes", "places"))
+        values, inverse, files = np.unique(hashes, return_inverse=True, return_counts=True)
+        frequent = (np.bincount(inverse, places, len(values)) >= least) & (files > 1)
+        found = [[np.intersect1d(x.values.to_numpy(), some, assume_unique=True) for x in rows["hashes"]] for some in (values[(files > 1) & ~frequent], values[frequent])]
+        return pa.table([rows["file"], *(pa.array(x, pa.list_(pa.int64())) for x in found)], schema=_SHARED)
+
+    return run
+
+
+def _hashes_in(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().view(np.uint64)
+
+
+def _first_stretches(texts: _Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of stretches of one file: their order by document, their documents in this
+    order, and whether an earlier document has the same stretch."""
+    docs = texts.order[np.searchsorted(texts.bounds, starts, "right") - 1]
+    order = np.argsort(docs, kind="stable")
+    docs, raw = docs[order], texts.text.data
+    first: dict[bytes, int] = {}
+    known = (first.setdefault(bytes(raw[a:b]), d) < d for a, b, d in zip(starts[order].tolist(), ends[order].tolist(), docs.tolist()))
+    return order, docs, np.fromiter(known, bool, len(order))
+
+
+def _windows(text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of each stretch in ``text``: the stretch, the window's place
+    in it and its hash."""
+    windows = lengths - WINDOW + 1
+    stretch = np.repeat(np.arange(len(lengths)), windows)
+    inner = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at = (np.cumsum(lengths) - lengths)[stretch] + inner
+    hashes = [np.zeros(0, np.uint64), *(_hashes(text[a:a + SLICE + WINDOW - 1], WINDOW) for a in range(0, len(text) - WINDOW + 1, SLICE))]
+    return stretch, inner, np.concatenate(hashes)[at]
+
+
+def _earliest(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each window, the first document that has the same."""
+    order = np.lexsort((docs, hashes))
+    new = np.append(True, hashes[order][1:] != hashes[order][:-1])[:len(order)]
+    out = np.zeros(len(order), np.int64)
+    out[order] = docs[order][new][np.cumsum(new) - 1]
+    return out
+
+
+def _frequent_windows(folder: str):
+    """The windows of one file whose anchors are frequent. What an earlier document
+    of the file has too comes without a hash: it is to be removed."""
+
+    def run(shared: pa.Table) -> pa.Table:
+        file = shared["file"][0].as_py()
+        texts = _Texts(folder, file)
+        hashes, starts, counts = texts.anchors()
+        some = np.isin(hashes, _hashes_in(shared["frequent"]))
+        starts, ends = starts[some], starts[some] + counts[some] + WINDOW - 1
+        order, docs, known = _first_stretches(texts, starts, ends)
+        starts, ends = starts[order], ends[order]
+        text = np.concatenate([np.zeros(0, np.uint8), *(texts.text[a:b] for a, b in zip(starts[~known], ends[~known]))])
+        stretch, inner, found = _windows(text, (ends - starts)[~known])
+        doc, at = docs[~known][stretch], starts[~known][stretch] + inner
+        again = _earliest(found, doc) < doc
+        none = np.ones(np.count_nonzero(known), bool)
+        columns = [
+            pa.array(np.append(found.view(np.int64), np.zeros(len(none), np.int64)), mask=np.append(again, none)),
+            np.append(doc, docs[known]), pa.array([file] * (len(doc) + len(none)), pa.string()),
+            np.append(at, starts[known]), np.append(at + WINDOW, ends[known])]
+        return pa.table(columns, schema=_WINDOWS)
+
+    return run
 
 
 def _doubtful(folder: str, buckets: int):
@@ -157,15 +231,12 @@ def _doubtful(folder: str, buckets: int):
         file = files["file"][0].as_py()
         texts = _Texts(folder, file)
         hashes, starts, counts = texts.anchors()
-        elsewhere = np.concatenate([np.zeros(0, np.int64), *(x.values.to_numpy() for x in shared["hashes"])]).view(np.uint64)
         values, inverse, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        some = np.flatnonzero((times > 1)[inverse] | np.isin(values, elsewhere)[inverse])
-        docs = texts.order[np.searchsorted(texts.bounds, starts[some], "right") - 1]
-        order = np.argsort(docs, kind="stable")
-        some, docs = some[order], docs[order]
-        raw, ends = texts.text.tobytes(), starts[some] + counts[some] + WINDOW - 1
-        first: dict[bytes, int] = {}
-        known = np.fromiter((first.setdefault(raw[a:b], d) < d for a, b, d in zip(starts[some].tolist(), ends.tolist(), docs.tolist())), bool, len(some))
+        wanted = ((times > 1) | np.isin(values, _hashes_in(shared["hashes"]))) & ~np.isin(values, _hashes_in(shared["frequent"]))
+        some = np.flatnonzero(wanted[inverse])
+        order, docs, known = _first_stretches(texts, starts[some], starts[some] + counts[some] + WINDOW - 1)
+        some = some[order]
+        raw, ends = texts.text.data, starts[some] + counts[some] + WINDOW - 1
         removed = np.column_stack([starts[some][known], ends[known]]).ravel()
         out = [{"bucket": -1 - int(file[:8], 16), "file": file, "removed": removed}]
         some, docs = some[~known], docs[~known]
@@ -191,18 +262,8 @@ def _repeated(rows: pa.Table) -> pa.Table:
     codec = pa.Codec("zstd")
     text = np.frombuffer(b"".join([codec.decompress(t.as_py(), n, asbytes=True) for t, n in zip(rows["text"], sizes)]), np.uint8)
     owner = np.repeat(np.arange(len(rows)), [len(x) for x in rows["lengths"]])
-    # One entry for each window of each stretch.
-    windows = lengths - WINDOW + 1
-    stretch = np.repeat(np.arange(len(lengths)), windows)
-    inner = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
-    at = (np.cumsum(lengths) - lengths)[stretch] + inner
-    hashes = np.concatenate([_hashes(text[a:a + SLICE + WINDOW - 1], WINDOW) for a in range(0, len(text) - WINDOW + 1, SLICE)])[at]
-    doc = docs[stretch]
-    order = np.lexsort((doc, hashes))
-    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
-    earliest = doc[order][new][np.cumsum(new) - 1]
-    removed = np.zeros(len(order), bool)
-    removed[order] = doc[order] > earliest
+    stretch, inner, hashes = _windows(text, lengths)
+    removed = _earliest(hashes, docs[stretch]) < docs[stretch]
     # Neighbouring windows of a stretch make one run.
     joined = np.append(False, removed[:-1]) & (inner > 0)
     first = np.flatnonzero(removed & ~joined)
@@ -219,7 +280,7 @@ def _cut(folder: str, keep_text: bool):
         if not len(files):
             return pa.table({"doc_id": pa.array([], pa.int64()), **{n: pa.array([], pa.int64()) for n in list(out)[:3]}, "kept": pa.array([], pa.binary() if keep_text else pa.string())})
         texts = _Texts(folder, files["file"][0].as_py())
-        bounds = np.concatenate([np.zeros(0, np.int64), *(x.values.to_numpy() for x in removed["removed"])]).reshape(-1, 2)
+        bounds = removed["removed"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
         n = len(texts.text) + 1
         gone = np.cumsum(np.bincount(bounds[:, 0], minlength=n) - np.bincount(bounds[:, 1], minlength=n))[:-1] > 0
         for a, b in zip(texts.bounds[:-1], texts.bounds[1:]):
@@ -254,11 +315,18 @@ def without_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     def by_file(rows: DataFrame):
         return rows.repartition(parts, "file").groupBy("file")
 
-    hashes = files.repartition(parts).mapInArrow(_anchor_hashes(folder, buckets), "bucket bigint, file string, hashes array<bigint>")
-    shared = hashes.groupBy("bucket").applyInArrow(_shared_hashes, "bucket bigint, file string, hashes array<bigint>")
+    hashes = files.repartition(parts).mapInArrow(_anchor_hashes(folder, buckets), "bucket bigint, file string, hashes array<bigint>, places array<int>")
+    shared = saved(hashes.groupBy("bucket").applyInArrow(_shared_hashes(FREQUENT), "file string, hashes array<bigint>, frequent array<bigint>"), "shared-hashes")
     doubtful = by_file(files).cogroup(by_file(shared)).applyInArrow(
         _doubtful(folder, buckets), "bucket bigint, file string, docs array<bigint>, starts array<bigint>, lengths array<int>, text binary, removed array<bigint>")
     removed = doubtful.groupBy("bucket").applyInArrow(_repeated, "file string, removed array<bigint>")
+
+    frequent = by_file(shared.where(F.size("frequent") > 0).select("file", "frequent"))
+    windows = saved(frequent.applyInArrow(_frequent_windows(folder), "hash bigint, doc bigint, file string, start bigint, end bigint"), "windows")
+    earliest = windows.where("hash is not null").groupBy("hash").agg(F.min("doc").alias("earliest"))
+    later = windows.join(earliest, "hash").where("doc > earliest").select(windows.columns).unionByName(windows.where("hash is null"))
+    removed = removed.unionByName(later.select("file", F.array("start", "end").alias("removed")))
+
     again = spark.read.schema(files.schema).parquet(*files.inputFiles()) if files.inputFiles() else files
     return by_file(again).cogroup(by_file(removed)).applyInArrow(
         _cut(folder, keep_text), f"doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept {'binary' if keep_text else 'string'}")

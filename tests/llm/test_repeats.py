@@ -23,9 +23,10 @@ def brute(rows):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("file_bytes", [1 << 23, 2000])
-def test_repeated_passages_go_from_later_documents(spark, monkeypatch, file_bytes):
+@pytest.mark.parametrize("file_bytes, frequent", [(1 << 23, 1 << 14), (2000, 1 << 14), (2000, 6), (2000, 1)])
+def test_repeated_passages_go_from_later_documents(spark, monkeypatch, file_bytes, frequent):
     monkeypatch.setattr(repeats, "FILE_BYTES", file_bytes)
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     monkeypatch.setattr(repeats, "BUCKET_BYTES", 1000)
     draw = random.Random(1)
     prose = lambda n: " ".join("".join(draw.choice("abcdeé") for _ in range(draw.randint(1, 9))) for _ in range(n))
@@ -38,5 +39,29 @@ def test_repeated_passages_go_from_later_documents(spark, monkeypatch, file_byte
     assert sorted(map(tuple, got), key=str) == brute(rows)
 
 
+def test_a_line_in_most_documents_is_spread_over_many_groups(spark, monkeypatch):
+    """Whatever follows the line differs, so each document has a stretch of its own there."""
+    monkeypatch.setattr(repeats, "FILE_BYTES", 4000)
+    monkeypatch.setattr(repeats, "FREQUENT", 50)
+    largest = []
+    real = repeats.saved
+
+    def noting(df, name, *rest):
+        table = real(df, name, *rest)
+        if name == "windows":
+            largest.append(table.where("hash is not null").groupBy("hash").count().agg({"count": "max"}).first()[0])
+            largest.append(table.select("doc").distinct().count())
+        return table
+
+    monkeypatch.setattr(repeats, "saved", noting)
+    draw = random.Random(4)
+    line = "this line, made up for the test, stands in nearly every one of the documents"
+    rows = [(i, "".join(draw.choices("abcdefgh ", k=60)) + line + "".join(draw.choices("abcdefgh ", k=60))) for i in range(200)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), keep_text=False).collect()
+    assert sorted(map(tuple, got), key=str) == brute(rows)
+    most, documents = largest
+    assert documents == 200 and most <= 20  # one for each file, not for each document
+
+
 def test_no_documents(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
