@@ -37,10 +37,9 @@ FREQUENT = 1 << 14
 _FILES = pa.schema([("file", pa.string()), ("n_bytes", pa.int64())])
 _HASHES = pa.schema([("bucket", pa.int64()), ("file", pa.string()), ("hashes", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))])
 _SHARED = pa.schema([("file", pa.string()), ("hashes", pa.list_(pa.int64())), ("frequent", pa.list_(pa.int64()))])
-_WINDOWS = pa.schema([("hash", pa.int64()), ("doc", pa.int64()), ("file", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _STRETCHES = pa.schema([
     ("bucket", pa.int64()), ("file", pa.string()), ("docs", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())),
-    ("lengths", pa.list_(pa.int32())), ("text", pa.binary()), ("removed", pa.list_(pa.int64()))])
+    ("lengths", pa.list_(pa.int32())), ("text", pa.binary()), ("hashes", pa.list_(pa.int64())), ("removed", pa.list_(pa.int64()))])
 _REMOVED = pa.schema([("file", pa.string()), ("removed", pa.list_(pa.int64()))])
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x2545F4914F6CDD1D], np.uint64)
@@ -195,35 +194,10 @@ def _earliest(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _frequent_windows(folder: str):
-    """The windows of one file whose anchors are frequent. What an earlier document
-    of the file has too comes without a hash: it is to be removed."""
-
-    def run(shared: pa.Table) -> pa.Table:
-        file = shared["file"][0].as_py()
-        texts = _Texts(folder, file)
-        hashes, starts, counts = texts.anchors()
-        some = np.isin(hashes, _hashes_in(shared["frequent"]))
-        starts, ends = starts[some], starts[some] + counts[some] + WINDOW - 1
-        order, docs, known = _first_stretches(texts, starts, ends)
-        starts, ends = starts[order], ends[order]
-        text = np.concatenate([np.zeros(0, np.uint8), *(texts.text[a:b] for a, b in zip(starts[~known], ends[~known]))])
-        stretch, inner, found = _windows(text, (ends - starts)[~known])
-        doc, at = docs[~known][stretch], starts[~known][stretch] + inner
-        again = _earliest(found, doc) < doc
-        none = np.ones(np.count_nonzero(known), bool)
-        columns = [
-            pa.array(np.append(found.view(np.int64), np.zeros(len(none), np.int64)), mask=np.append(again, none)),
-            np.append(doc, docs[known]), pa.array([file] * (len(doc) + len(none)), pa.string()),
-            np.append(at, starts[known]), np.append(at + WINDOW, ends[known])]
-        return pa.table(columns, schema=_WINDOWS)
-
-    return run
-
-
 def _doubtful(folder: str, buckets: int):
-    """Text around anchors that occur more than once, by bucket of the anchor. A
-    stretch that an earlier document of the same file repeats is removed at once."""
+    """Text around anchors that occur more than once, by bucket of the anchor; for
+    frequent anchors instead the hashes of their windows, by bucket of the window.
+    What an earlier document of the same file repeats is removed at once."""
 
     def run(files: pa.Table, shared: pa.Table) -> pa.Table:
         if not len(files):
@@ -232,32 +206,53 @@ def _doubtful(folder: str, buckets: int):
         texts = _Texts(folder, file)
         hashes, starts, counts = texts.anchors()
         values, inverse, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        wanted = ((times > 1) | np.isin(values, _hashes_in(shared["hashes"]))) & ~np.isin(values, _hashes_in(shared["frequent"]))
-        some = np.flatnonzero(wanted[inverse])
+        frequent = np.isin(values, _hashes_in(shared["frequent"]))
+        some = np.flatnonzero(((times > 1) | frequent | np.isin(values, _hashes_in(shared["hashes"])))[inverse])
         order, docs, known = _first_stretches(texts, starts[some], starts[some] + counts[some] + WINDOW - 1)
         some = some[order]
-        raw, ends = texts.text.data, starts[some] + counts[some] + WINDOW - 1
-        removed = np.column_stack([starts[some][known], ends[known]]).ravel()
-        out = [{"bucket": -1 - int(file[:8], 16), "file": file, "removed": removed}]
+        raw, ends = texts.text.data, starts + counts + WINDOW - 1
+        removed = [np.column_stack([starts[some][known], ends[some][known]])]
         some, docs = some[~known], docs[~known]
-        order = np.argsort(hashes[some], kind="stable")
-        some, docs = some[order], docs[order]
-        own, firsts = np.unique(_buckets(hashes[some], buckets), return_index=True)
+        out, apart = [], frequent[inverse][some]
+
+        often = some[apart]
+        text = np.concatenate([np.zeros(0, np.uint8), *(texts.text[a:b] for a, b in zip(starts[often], ends[often]))])
+        stretch, inner, found = _windows(text, counts[often] + WINDOW - 1)
+        doc, at = docs[apart][stretch], starts[often][stretch] + inner
+        again = _earliest(found, doc) < doc
+        removed.append(np.column_stack([at[again], at[again] + WINDOW]))
+        found, doc, at = found[~again], doc[~again], at[~again]
+        for bucket, rows in _by_bucket(found, buckets):
+            out.append({"bucket": buckets + bucket, "file": file, "docs": doc[rows], "starts": at[rows], "hashes": found[rows].view(np.int64)})
+
+        some, docs = some[~apart], docs[~apart]
         codec = pa.Codec("zstd")
-        for bucket, a, b in zip(own.tolist(), firsts, np.append(firsts[1:], len(some))):
-            lengths = counts[some[a:b]] + WINDOW - 1
-            text = b"".join([raw[x:x + n] for x, n in zip(starts[some[a:b]].tolist(), lengths.tolist())])
-            out.append({"bucket": bucket, "file": file, "docs": docs[a:b], "starts": starts[some[a:b]], "lengths": lengths.astype(np.int32), "text": codec.compress(text, asbytes=True)})
+        for bucket, rows in _by_bucket(hashes[some], buckets):
+            own = some[rows]
+            text = b"".join([raw[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist())])
+            out.append({"bucket": bucket, "file": file, "docs": docs[rows], "starts": starts[own], "lengths": (counts[own] + WINDOW - 1).astype(np.int32), "text": codec.compress(text, asbytes=True)})
+        out.append({"bucket": -1 - int(file[:8], 16), "file": file, "removed": np.concatenate(removed).ravel()})
         return pa.Table.from_pylist(out, _STRETCHES)
 
     return run
 
 
+def _by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that ``hashes`` fall into, with their places."""
+    order = np.argsort(hashes, kind="stable")
+    own, firsts = np.unique(_buckets(hashes[order], buckets), return_index=True)
+    return zip(own.tolist(), np.split(order, firsts[1:]))
+
+
 def _repeated(rows: pa.Table) -> pa.Table:
     """Of one bucket: for each file, bounds of what an earlier document has."""
-    if rows["text"].null_count:
+    if not rows["removed"].null_count:
         return rows.select(["file", "removed"]).cast(_REMOVED)
     lengths, docs, starts = (rows[c].combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("lengths", "docs", "starts"))
+    if not rows["hashes"].null_count:  # windows of frequent anchors
+        removed = _earliest(_hashes_in(rows["hashes"]), docs) < docs
+        owner = np.repeat(np.arange(len(rows)), [len(x) for x in rows["docs"]])
+        return _bounds_by_file(rows, owner[removed], np.column_stack([starts[removed], starts[removed] + WINDOW]))
     sizes = [int(x.values.to_numpy().sum()) for x in rows["lengths"]]
     codec = pa.Codec("zstd")
     text = np.frombuffer(b"".join([codec.decompress(t.as_py(), n, asbytes=True) for t, n in zip(rows["text"], sizes)]), np.uint8)
@@ -269,7 +264,11 @@ def _repeated(rows: pa.Table) -> pa.Table:
     first = np.flatnonzero(removed & ~joined)
     last = np.flatnonzero(removed & ~np.append(removed[1:] & (inner[1:] > 0), False))
     bounds = np.column_stack([starts[stretch[first]] + inner[first], starts[stretch[last]] + inner[last] + WINDOW])
-    cuts = np.searchsorted(owner[stretch[first]], np.arange(len(rows) + 1))
+    return _bounds_by_file(rows, owner[stretch[first]], bounds)
+
+
+def _bounds_by_file(rows: pa.Table, owner: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    cuts = np.searchsorted(owner, np.arange(len(rows) + 1))
     found = [bounds[a:b].ravel() for a, b in zip(cuts[:-1], cuts[1:])]
     return pa.table([rows["file"], pa.array(found, pa.list_(pa.int64()))], schema=_REMOVED)
 
@@ -316,17 +315,10 @@ def without_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         return rows.repartition(parts, "file").groupBy("file")
 
     hashes = files.repartition(parts).mapInArrow(_anchor_hashes(folder, buckets), "bucket bigint, file string, hashes array<bigint>, places array<int>")
-    shared = saved(hashes.groupBy("bucket").applyInArrow(_shared_hashes(FREQUENT), "file string, hashes array<bigint>, frequent array<bigint>"), "shared-hashes")
+    shared = hashes.groupBy("bucket").applyInArrow(_shared_hashes(FREQUENT), "file string, hashes array<bigint>, frequent array<bigint>")
     doubtful = by_file(files).cogroup(by_file(shared)).applyInArrow(
-        _doubtful(folder, buckets), "bucket bigint, file string, docs array<bigint>, starts array<bigint>, lengths array<int>, text binary, removed array<bigint>")
+        _doubtful(folder, buckets), "bucket bigint, file string, docs array<bigint>, starts array<bigint>, lengths array<int>, text binary, hashes array<bigint>, removed array<bigint>")
     removed = doubtful.groupBy("bucket").applyInArrow(_repeated, "file string, removed array<bigint>")
-
-    frequent = by_file(shared.where(F.size("frequent") > 0).select("file", "frequent"))
-    windows = saved(frequent.applyInArrow(_frequent_windows(folder), "hash bigint, doc bigint, file string, start bigint, end bigint"), "windows")
-    earliest = windows.where("hash is not null").groupBy("hash").agg(F.min("doc").alias("earliest"))
-    later = windows.join(earliest, "hash").where("doc > earliest").select(windows.columns).unionByName(windows.where("hash is null"))
-    removed = removed.unionByName(later.select("file", F.array("start", "end").alias("removed")))
-
     again = spark.read.schema(files.schema).parquet(*files.inputFiles()) if files.inputFiles() else files
     return by_file(again).cogroup(by_file(removed)).applyInArrow(
         _cut(folder, keep_text), f"doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept {'binary' if keep_text else 'string'}")

@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfscope.llm import repeats
@@ -39,28 +41,33 @@ def test_repeated_passages_go_from_later_documents(spark, monkeypatch, file_byte
     assert sorted(map(tuple, got), key=str) == brute(rows)
 
 
-def test_a_line_in_most_documents_is_spread_over_many_groups(spark, monkeypatch):
+def test_a_line_in_most_documents(spark, monkeypatch):
     """Whatever follows the line differs, so each document has a stretch of its own there."""
     monkeypatch.setattr(repeats, "FILE_BYTES", 4000)
     monkeypatch.setattr(repeats, "FREQUENT", 50)
-    largest = []
-    real = repeats.saved
-
-    def noting(df, name, *rest):
-        table = real(df, name, *rest)
-        if name == "windows":
-            largest.append(table.where("hash is not null").groupBy("hash").count().agg({"count": "max"}).first()[0])
-            largest.append(table.select("doc").distinct().count())
-        return table
-
-    monkeypatch.setattr(repeats, "saved", noting)
     draw = random.Random(4)
     line = "this line, made up for the test, stands in nearly every one of the documents"
     rows = [(i, "".join(draw.choices("abcdefgh ", k=60)) + line + "".join(draw.choices("abcdefgh ", k=60))) for i in range(200)]
     got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), keep_text=False).collect()
     assert sorted(map(tuple, got), key=str) == brute(rows)
-    most, documents = largest
-    assert documents == 200 and most <= 20  # one for each file, not for each document
+
+
+def test_windows_of_a_frequent_anchor_are_spread(tmp_path):
+    """Each file sends a window once, however many of its documents have it, and to
+    the bucket of the window, not of the anchor."""
+    draw = random.Random(5)
+    line = "this line, made up for the test, stands in nearly every one of the documents"
+    texts = ["".join(draw.choices("abcdefgh ", k=60)) + line + "".join(draw.choices("abcdefgh ", k=60)) for _ in range(500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(500), "text": texts})
+    folder = tmp_path.as_uri()
+    files = pa.Table.from_batches(repeats._write_files(folder)(iter([batch])))
+    hashes, counts = np.unique(repeats._Texts(folder, files["file"][0].as_py()).anchors()[0], return_counts=True)
+    lists = pa.array([hashes[counts >= 100].view(np.int64)], pa.list_(pa.int64()))
+    shared = pa.table([files["file"], pa.array([[]], pa.list_(pa.int64())), lists], schema=repeats._SHARED)
+    rows = repeats._doubtful(folder, 64)(files, shared).to_pylist()
+    windows = [(h, d) for r in rows if r["hashes"] for h, d in zip(r["hashes"], r["docs"])]
+    assert len(windows) > 5000 and len(set(windows)) == len({h for h, _ in windows}) == len(windows)
+    assert max(len(r["hashes"]) for r in rows if r["hashes"]) < 2 * len(windows) / 64
 
 
 def test_no_documents(spark):
