@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import (
-    audit, cells, exports, facts, files as fo, grading, headers, history, issues, profitability,
+    audit, cells, exports, facts, files as fo, grading, headers, history, issues, ledger, profitability,
     reshape, sales, series, stats, temporal, vendors,
 )
 from shelfscope.plans import review
@@ -37,15 +37,16 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def _written(table: DataFrame, name: str) -> DataFrame:
+def _written(table: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
     """``table``; where an output folder is configured, written to a new folder
-    there and read back."""
+    there, partitioned by the columns ``by``, and read back."""
     out = output_dir(table.sparkSession)
     if not out:
         return table
     path = f"{out}/{name}-{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    rows = table.hint("rebalance", *by) if by else table
+    rows.write.parquet(path, partitionBy=list(by))
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def _write_rejects(t: Tables, files: DataFrame) -> None:
@@ -90,6 +91,13 @@ def scan_dropzone(spark, root):
     return sales.scan_dropzone(t.files, t.lines, DEFAULT_AS_OF)
 
 
+def sales_ledger(spark, root):
+    """One figure per product and week from all exports that hold it, so that no sale
+    counts twice, and how far the exports disagree."""
+    t = _t(spark, root)
+    return ledger.sales_ledger(t.files, t.lines, DEFAULT_AS_OF)
+
+
 def load_rejects(spark, root):
     """Everything the load leaves out, with its reason; the quarantine table in
     the output folder also holds the lines' text."""
@@ -268,6 +276,13 @@ def metric_facts(spark, root):
     return facts.metric_facts(t.files, t.lines, MORE_METRICS)
 
 
+def fact_sources(spark, root):
+    """The untouched export lines behind each weekly fact, and those that newer ones
+    replaced; written by year and week where an output folder is configured."""
+    t = _t(spark, root)
+    return _written(facts.fact_sources(t.files, t.lines), "fact-sources", ("Week_Year", "Week_Number"))
+
+
 def filter_selection(spark, root):
     """Weekly facts of watch-listed products."""
     t = _t(spark, root)

@@ -11,7 +11,7 @@ from shelfscope.operators.files import filename_attributes
 from shelfscope.operators.history import history_panel
 from shelfscope.operators.reshape import FACT_METRICS, clean_cells, period_cells, weekly_files, with_metrics
 from shelfscope.operators.vendors import vendor_dimension
-from shelfscope.sources.dropzone import Exports
+from shelfscope.sources.dropzone import Exports, untouched_lines
 
 # Week-on-week change columns: prefix and the metric they follow.
 WOW_METRICS = [
@@ -59,6 +59,26 @@ def metric_facts(files: DataFrame, lines: DataFrame, added: dict[str, str] | Non
         *FACT_KEY, F.col("places.mapped_column").alias("metric"), "value", F.col("places.confidence").alias("confidence"), "source_file")
 
 
+def fact_sources(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The export lines behind every weekly fact: ASIN, Week_Year, Week_Number,
+    file_id, line_no, file_name, modified, used, same_values, raw_text.
+
+    ``used`` marks the line whose values the fact has. The others were replaced by
+    it; ``same_values`` tells whether they gave the same metrics."""
+    weekly = weekly_files(files)
+    rows, _ = period_cells(Exports(weekly, lines), files, FACT_METRICS)
+    rows = rows.filter(F.col("Week_Year").isNotNull() & F.col("Week_Number").isNotNull())
+    rows = rows.select(*FACT_KEY, "file_id", "line_no", "period_label", clean_cells(F.col("cells")).alias("metrics"))
+    # A line may give a week twice, by its number and by its dates. One shuffle serves this step and the next.
+    by_line = rows.repartition(*FACT_KEY).groupBy(*FACT_KEY, "file_id", "line_no").agg(F.max_by("metrics", "period_label").alias("metrics"))
+    by_line = by_line.join(weekly.select("file_id", "file_name", "modified"), "file_id")
+    place = F.struct("modified", "file_id", "line_no")
+    newest = F.max(F.struct(place.alias("place"), "metrics")).over(Window.partitionBy(*FACT_KEY))
+    told = by_line.withColumn("newest", newest).select(
+        *FACT_KEY, "file_id", "line_no", "file_name", "modified", (F.col("newest.place") == place).alias("used"), F.col("newest.metrics").eqNullSafe(F.col("metrics")).alias("same_values"))
+    return told.join(untouched_lines(weekly, lines), ["file_id", "line_no"]).select(*FACT_KEY, "file_id", "line_no", "file_name", "modified", "used", "same_values", "raw_text")
+
+
 def add_wow(facts: DataFrame, panel: DataFrame | None, use_facts: bool = True) -> DataFrame:
     """Add prev_<metric> and <prefix>_WoW for the five key metrics.
 

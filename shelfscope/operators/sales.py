@@ -126,22 +126,23 @@ def period_sales_layout(exports: Exports, files: DataFrame) -> DataFrame:
     return layout.select("file_id", "asin_pos", sales.cast(_SALES).alias("sales"))
 
 
-def sales_rows(rows: DataFrame, layout: DataFrame, files: DataFrame) -> DataFrame:
+def sales_rows(rows: DataFrame, layout: DataFrame, files: DataFrame, origin: tuple[str, ...] = ()) -> DataFrame:
     """Every line as the sales rows that its file's layout names, whatever kind of
-    file it is. Lines with a blank ASIN give none."""
+    file it is. Lines with a blank ASIN give none. ``origin`` names columns of the
+    lines or the layout to add."""
     def text(pos: Column) -> Column:
         return F.get(F.col("fields"), pos - 1)
 
     r = rows.join(layout, "file_id").withColumn("ASIN", F.trim(text(F.col("asin_pos")))).filter(~is_blank(F.col("ASIN")))
-    r = r.join(files.select("file_id", "file_name"), "file_id").select("ASIN", "file_name", "fields", "upper", F.inline("sales"))
+    r = r.join(files.select("file_id", "file_name"), "file_id").select("ASIN", "file_name", "fields", *{"upper", *origin}, F.inline("sales"))
     values = clean_cells(F.transform("places", cell_at))
     r = r.select(
         F.when(F.col("upper"), F.upper("ASIN")).otherwise(F.col("ASIN")).alias("ASIN"), text(F.col("sku_pos")).alias("SKU"),
         F.coalesce(parse_date(text(F.col("date_pos"))), "date").alias("Snapshot_Date"), F.coalesce(text(F.col("title_pos")), F.lit("")).alias("Product_Title"),
-        values.alias("values"), F.col("file_name").alias("source_file"))
+        values.alias("values"), F.col("file_name").alias("source_file"), *origin)
     number = {m: F.coalesce(F.col("values")[i], F.lit(0.0)).cast("bigint" if m == "Ordered_Units" else "double").alias(m) for i, m in enumerate(_MEASURES)}
     sku = F.when(is_blank(F.col("SKU")), F.col("ASIN")).otherwise(F.col("SKU")).alias("SKU")
-    return r.select(*[{**number, "SKU": sku}.get(c, c) for c in SALES_COLUMNS])
+    return r.select(*[{**number, "SKU": sku}.get(c, c) for c in SALES_COLUMNS], *origin)
 
 
 def snapshot_date(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> DataFrame:
@@ -212,26 +213,33 @@ def loaded_files(files: DataFrame) -> DataFrame:
     return file_manifest(files, (*ALLOWED_SUFFIXES, ".jsonl")).filter(~in_folder(F.col("folder"), SELECTION_FOLDER))
 
 
+def exported_sales(files: DataFrame, lines: DataFrame, as_of: str | None = None, origin: tuple[str, ...] = ()) -> DataFrame:
+    """Sales rows of ``loaded_files``, all but the daily reports.
+
+    One table says for each file where its lines' figures are, so all lines take
+    the same step. ``origin`` may name file_id, line_no and ``upper``, which is true
+    for exports with a row for each line and period."""
+    exports = Exports(files, lines)
+    dates = date_columns(exports.headers)
+    routes = file_types(files, exports.headers).join(dates, "file_id").join(files.select("file_id", "suffix"), "file_id").select(
+        "file_id", F.when((F.col("file_type") == "daily") & (F.col("suffix") == ".csv"), "daily").when((F.col("file_type") != "historical") & F.col("has_period"), "periods").otherwise("snapshot").alias("route"))
+    periods = period_sales_layout(exports, files).withColumn("for", F.lit("periods"))
+    snapshots = snapshot_layout(exports.headers, dates, files, as_of).withColumn("for", F.lit("snapshot"))
+    layout = periods.unionByName(snapshots).join(routes, "file_id").filter(F.col("for") == F.col("route"))
+    layout = materialize(layout.select("file_id", "asin_pos", "sales", (F.col("route") == "periods").alias("upper")))
+    return sales_rows(exports.rows, layout, files, origin)
+
+
 def scan_dropzone(files: DataFrame, lines: DataFrame, as_of: str | None = None) -> DataFrame:
     """Sales rows of every manifest file outside the selection folder.
 
     The first rule that fits decides, wherever a file lies and for CSV and JSON
     alike: daily reports in CSV → daily rows; historical files → one row a line;
     a week or date range in any header → one row per line and period; all others →
-    one row a line. One table says for each file where its lines' figures are, so
-    all lines but the daily reports' take the same step. ``load_rejects`` lists what
-    is left out; empty files add nothing."""
+    one row a line. ``load_rejects`` lists what is left out; empty files add nothing."""
     m = loaded_files(files)
-    exports = Exports(m, lines)
-    dates = date_columns(exports.headers)
-    routes = file_types(m, exports.headers).join(dates, "file_id").join(m.select("file_id", "suffix"), "file_id").select(
-        "file_id", F.when((F.col("file_type") == "daily") & (F.col("suffix") == ".csv"), "daily").when((F.col("file_type") != "historical") & F.col("has_period"), "periods").otherwise("snapshot").alias("route"))
-    periods = period_sales_layout(exports, m).withColumn("for", F.lit("periods"))
-    snapshots = snapshot_layout(exports.headers, dates, m, as_of).withColumn("for", F.lit("snapshot"))
-    layout = periods.unionByName(snapshots).join(routes, "file_id").filter(F.col("for") == F.col("route"))
-    layout = materialize(layout.select("file_id", "asin_pos", "sales", (F.col("route") == "periods").alias("upper")))
     daily = daily_rows(daily_cells(m.filter(F.col("suffix") == ".csv"), lines), m)
-    return daily.unionByName(sales_rows(exports.rows, layout, m))
+    return daily.unionByName(exported_sales(m, lines, as_of))
 
 
 def load_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -162,6 +162,27 @@ def scan_json(files: DataFrame, lines: DataFrame) -> DataFrame:
     return scan_json_with_rejects(files, lines)[0]
 
 
+def _json_object(levels: int) -> str:
+    """A pattern for a JSON object with up to ``levels`` levels of objects in it."""
+    inner = "|" + _json_object(levels - 1) if levels else ""
+    return r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+"' + inner + r")*+\}"
+
+
+def untouched_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text behind every row of ``Exports``, as it came: file_id, line_no, raw_text.
+
+    For a file that is one JSON array, these are the numbers and texts of its
+    records, line breaks included; objects in records may be three levels deep."""
+    json_files = files.filter(suffix_of(F.col("file_name")).isin(".json", ".jsonl")).select("file_id")
+    text = F.trim(F.col("text"), F.lit(" \t"))
+    starts = clean_lines(lines).join(json_files, "file_id").filter(text != "").groupBy("file_id").agg(F.min_by(F.left(text, F.lit(1)), "line_no").alias("start"))
+    arrays = starts.filter("start = '['").select("file_id")
+    whole = lines.join(arrays, "file_id").groupBy("file_id").agg(F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "text")))["text"], "\n").alias("text"))
+    records = whole.select("file_id", F.posexplode(F.regexp_extract_all("text", F.lit(_json_object(3)), F.lit(0))).alias("p", "raw_text"))
+    by_line = lines.join(files.select("file_id"), "file_id", "left_semi").join(arrays, "file_id", "left_anti")
+    return by_line.select("file_id", "line_no", F.col("text").alias("raw_text")).unionByName(records.select("file_id", (F.col("p") + 1).alias("line_no"), "raw_text"))
+
+
 # ---------------------------------------------------------------- CSV and JSON alike
 
 class Exports:
