@@ -2,9 +2,10 @@
 
 Each source is a tape: its documents in a shuffled order, read again from the
 start when it ends. The tape is cut into blocks of equal numbers of words. The
-points of a golden-ratio sequence, mapped through the sources' cumulative
-weights, say whose turn it is; a source's n-th turn takes its n-th block. So
-any stretch of the mix holds the sources close to their weights.
+points of a van der Corput sequence, mapped through the sources' cumulative
+targets, say whose turn it is; a source's n-th turn takes its n-th block, and
+what no turn takes isn't in the mix. So any stretch of the mix holds the
+sources close to their weights.
 """
 
 from __future__ import annotations
@@ -15,9 +16,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm.storage import saved
 from shelfscope.llm.words import word_count
 
-#: The golden ratio's step on a circle of 2^31 points.
-_CIRCLE, _STEP = 1 << 31, 1327217885
-#: Parts of the unit interval in which points look for their source.
+#: Parts of the schedule's range in which points look for their source.
 _CELLS = 4096
 
 
@@ -59,8 +58,8 @@ def mixed_blocks(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: f
 
     Returns doc_id, source, size, source_size, target, ``position`` on the
     source's tape, and ``slot`` (place in the mix), ``first_word`` and
-    ``n_words`` of each piece. The pieces of a source add up to its target,
-    rounded down. A document of which the mix takes nothing has one row with
+    ``n_words`` of each piece. The schedule has a turn for each block of a
+    source's target, so its pieces add up to that, rounded down. A document of which the mix takes nothing has one row with
     slot null and n_words 0; so does one without words. Null sources are one
     source; null sizes count as 0; repeated rows are documents of their own."""
     docs = saved(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("bigint").alias("size")), "sizes")
@@ -81,34 +80,52 @@ def mixed_blocks(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: f
     first = F.greatest("from", F.col("block") * block_words)
     pieces = pieces.withColumn("first_word", F.when(F.col("block").isNotNull(), first - F.col("from"))).withColumn("n_words", F.when(F.col("block").isNull(), 0).otherwise(F.least("to", (F.col("block") + 1) * block_words) - first))
 
+    turns = schedule(sources, blocks)
+    mixed = pieces.join(turns, ["number", "block"], "left").withColumn("n_words", F.when(F.col("slot").isNotNull(), F.col("n_words")).otherwise(0))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "position", "slot", "first_word", "n_words")
+
+
+def schedule(sources: DataFrame, blocks: int) -> DataFrame:
+    """Whose turn it is in each slot of the mix: number, slot, and ``block``, the
+    count of the source's earlier turns. ``sources`` (number, blocks) have ``blocks``
+    turns in all.
+
+    A slot's point is the slot's number with its binary digits reversed. Among as
+    many points as a power of two each value comes once, so every source gets
+    exactly the turns it is due; slots whose point lies beyond the last source
+    stay empty."""
     so_far = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    bounds = sources.withColumn("low", F.coalesce(F.sum("blocks").over(so_far), F.lit(0)))
-    bounds = bounds.select("number", "blocks", (F.col("low") * _CIRCLE / max(1, blocks)).alias("low"), ((F.col("low") + F.col("blocks")) * _CIRCLE / max(1, blocks)).alias("high"))
-    cell = _CIRCLE // _CELLS
-    bounds = bounds.where("blocks > 0").withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") / cell), F.floor(F.col("high") / cell))))
-    points = docs.sparkSession.range(blocks).select(F.col("id").alias("slot"), ((F.col("id") % _CIRCLE) * _STEP % _CIRCLE).alias("point"))
-    turns = points.withColumn("cell", F.floor(F.col("point") / cell)).join(bounds, "cell").where("low <= point and point < high").select("number", "blocks", "slot")
+    bounds = sources.select("number", "blocks", F.coalesce(F.sum("blocks").over(so_far), F.lit(0)).alias("low")).where("blocks > 0")
+    cell = blocks // _CELLS + 1
+    bounds = bounds.withColumn("high", F.col("low") + F.col("blocks")).withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") / cell), F.floor((F.col("high") - 1) / cell))))
+    digits = max(1, (blocks - 1).bit_length())
+    slot = F.conv(F.reverse(F.lpad(F.bin("id"), digits, "0")), 2, 10).cast("bigint")
+    points = sources.sparkSession.range(blocks).select(F.col("id").alias("point"), slot.alias("slot"), F.floor(F.col("id") / cell).alias("cell"))
+    turns = points.join(bounds, "cell").where("low <= point and point < high").select("number", "slot")
     per_part = max(4096, blocks // 65_536)
-    turns = _running(turns, F.floor(F.col("slot") / per_part), ["slot"], F.lit(1), "block").where("block < blocks").select("number", "block", "slot")
-    # The few blocks whose turn doesn't come within the schedule close the mix.
-    mixed = pieces.join(turns, ["number", "block"], "left").withColumn("slot", F.when(F.col("n_words") > 0, F.coalesce("slot", F.lit(blocks))))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "position", "slot", "first_word", "n_words")
+    return _running(turns, F.floor(F.col("slot") / per_part), ["slot"], F.lit(1), "block").select("number", "block", "slot")
 
 
 def words_taken(blocks: DataFrame) -> DataFrame:
-    """One row per document of ``mixed_blocks``: the words that the mix takes of
-    it, repeats counted, in ``taken``."""
+    """One row per document of ``mixed_blocks``: in ``taken`` the words that the mix
+    takes of it, repeats counted, and the first and last slot that hold some, null
+    where none does."""
     kept = ["doc_id", "source", "size", "source_size", "target"]
-    some = blocks.where("size > 0").groupBy(*kept, "position").agg(F.sum("n_words").alias("taken"))
-    return some.select(*kept, "taken").unionByName(blocks.where("size = 0").select(*kept, F.lit(0).cast("bigint").alias("taken")))
+    used = F.when(F.col("n_words") > 0, F.col("slot"))
+    some = blocks.where("size > 0").groupBy(*kept, "position").agg(F.sum("n_words").alias("taken"), F.min(used).alias("first_slot"), F.max(used).alias("last_slot"))
+    none = blocks.where("size = 0").select(*kept, F.lit(0).cast("bigint").alias("taken"))
+    return some.drop("position").unionByName(none, allowMissingColumns=True)
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, source, text and others) as often as the mix
-    takes them, rounded to whole documents: up to twice, or not at all. Rows
-    alike in id, source and size are taken alike."""
+    takes them, rounded to whole documents: up to twice, or not at all. They come in
+    the order of the mix. Rows alike in id, source and size are taken alike."""
     sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
-    taken = words_taken(mixed_blocks(sized)).groupBy(*[F.col(c).alias(f"of_{c}") for c in ("doc_id", "source", "size")]).agg(F.avg("taken").alias("taken"))
+    taken = words_taken(mixed_blocks(sized)).groupBy(*[F.col(c).alias(f"of_{c}") for c in ("doc_id", "source", "size")]).agg(
+        F.avg("taken").alias("taken"), F.min("first_slot").alias("first_slot"), F.max("last_slot").alias("last_slot"))
     times = taken.withColumn("times", F.round(F.col("taken") / F.nullif("of_size", F.lit(0))).cast("int")).where("times > 0")
     alike = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in ("doc_id", "source", "size")]
-    return sized.join(times, alike).withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
+    # A document's second time comes where the source's tape is read again.
+    slots = F.when(F.col("times") == 1, F.array("first_slot")).otherwise(F.array("first_slot", "last_slot"))
+    return sized.join(times, alike).select("row", F.explode(slots).alias("slot")).orderBy("slot").select("row.*")

@@ -59,9 +59,10 @@ def document_lengths(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix to the sources' targets takes."""
+    """How many words of each document a mix to the sources' targets takes, and
+    from which place in the mix."""
     taken = mixing.words_taken(mixing.mixed_blocks(document_sizes(_table(spark, folder, "documents"))))
-    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
