@@ -37,8 +37,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every document's token ids to shard files and reads them back."""
     docs, out = _table(spark, folder, "documents"), new_path(spark, "token-ids")
-    shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    token_shards.write_token_ids(docs, out, _vocabulary(), end_id=2, shards=shards)
+    token_shards.write_token_ids(docs, out, _vocabulary(), end_id=2, shards=token_shards.shards_for(docs))
     return token_shards.read_token_ids(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

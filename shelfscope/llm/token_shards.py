@@ -1,14 +1,17 @@
 """Token ids on disk: raw id payloads with a minimal perfect hash index.
 
 A dataset is a folder of shard files and a ``manifest`` table that lists those
-that count. A shard file holds, one after the other, the ids of its documents
-as little-endian integers, the sections named in ``_Shard`` and a JSON footer
-with each section's place. The index maps a document key to its row in the
-shard; a stored fingerprint tells keys that the shard doesn't hold.
+that count, with the range of keys in each. A shard file holds, one after the
+other, the ids of its documents as little-endian integers, the sections that
+``_Writer.close`` names and a JSON footer with each section's place. The index
+maps a document key to the place of its ids; a stored fingerprint tells keys
+that the shard doesn't hold. So a document is found with a few small reads,
+however large its shard.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
 import json
 import os
@@ -25,8 +28,14 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.vocabulary import Remembered, pieces
 
-MANIFEST = "shard int, file string, n_documents bigint, n_ids bigint"
+MANIFEST = "shard int, file string, n_documents bigint, n_ids bigint, first_key bigint, last_key bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+#: Where a document's ids are: the number of ids before them in the shard, and how many.
+_PLACE = np.dtype([("start", "<i8"), ("length", "<i8"), ("print", "<u4")])
+#: Bits of the index whose count of earlier bits is stored once.
+_BLOCK = 512
+#: Bytes of ids read at once.
+_READ = 1 << 23
 
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -100,13 +109,14 @@ class _Writer:
         rows = np.flatnonzero(given)[rows]
         index = PerfectHash.of(distinct)
         numbers = index(distinct)
-        row_of, prints = np.empty(len(distinct), np.uint32), np.empty(len(distinct), np.uint32)
-        row_of[numbers], prints[numbers] = rows, _fingerprints(distinct)
-        at, footer = sum(self.lengths) * self.width, {"width": self.width, "n_bits": len(index.bits)}
-        for name, values in (("keys", keys), ("given", np.packbits(given)), ("lengths", np.array(self.lengths, np.int64)),
-                             ("bits", np.packbits(index.bits)), ("sizes", index.sizes), ("rows", row_of), ("prints", prints)):
+        lengths = np.array(self.lengths, np.int64)
+        places = np.empty(len(distinct), _PLACE)
+        places["start"][numbers], places["length"][numbers], places["print"][numbers] = (np.cumsum(lengths) - lengths)[rows], lengths[rows], _fingerprints(distinct)
+        bits = np.concatenate([index.bits, np.zeros(-len(index.bits) % _BLOCK, bool)])
+        at, footer = sum(self.lengths) * self.width, {"width": self.width, "levels": index.sizes.tolist(), "sections": {}}
+        for name, values in (("keys", keys), ("given", given), ("lengths", lengths), ("bits", np.packbits(bits)), ("ranks", index.ranks[:-1:_BLOCK]), ("places", places)):
             self.out.write(values.tobytes())
-            footer[name] = (at, len(values), values.dtype.str)
+            footer["sections"][name] = (at, len(values))
             at += values.nbytes
         tail = json.dumps(footer).encode()
         self.out.write(tail + len(tail).to_bytes(8, "little"))
@@ -114,7 +124,9 @@ class _Writer:
 
 
 class Shard:
-    """Keyed access to one shard file."""
+    """Access to one shard file, in order or by key. Opening it reads the footer only."""
+
+    kinds = {"keys": np.int64, "given": bool, "lengths": np.int64, "bits": np.uint8, "ranks": np.int64, "places": _PLACE}
 
     def __init__(self, folder: str, name: str):
         fs, at = _open(folder)
@@ -122,31 +134,29 @@ class Shard:
         end = self.file.size()
         size = int.from_bytes(self.file.read_at(8, end - 8), "little")
         footer = json.loads(self.file.read_at(size, end - 8 - size))
-
-        def section(name: str) -> np.ndarray:
-            first, n, kind = footer[name]
-            return np.frombuffer(self.file.read_at(n * np.dtype(kind).itemsize, first), kind)
-
-        self.width = footer["width"]
-        self.keys, self.lengths = section("keys"), section("lengths")
-        self.given = np.unpackbits(section("given"), count=len(self.keys)).astype(bool)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.index = PerfectHash(np.unpackbits(section("bits"), count=footer["n_bits"]).astype(bool), section("sizes"))
-        self.rows, self.prints = section("rows"), section("prints")
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key in the shard, -1 for keys that it doesn't hold."""
-        numbers = self.index(keys)
-        found = np.flatnonzero(numbers >= 0)
-        found = found[self.prints[numbers[found]] == _fingerprints(keys[found])]
-        out = np.full(len(keys), -1, np.int64)
-        out[found] = self.rows[numbers[found]]
-        return out
-
-    def ids(self, row: int) -> np.ndarray:
-        """The document's ids as little-endian unsigned 32-bit integers."""
-        got = self.file.read_at(int(self.lengths[row]) * self.width, int(self.starts[row]) * self.width)
-        return np.frombuffer(got, f"<u{self.width}").astype("<u4")
+        self.width, self.levels, self.sections = footer["width"], np.array(footer["levels"], np.int64), footer["sections"]
+
+    def section(self, name: str, first: int = 0, n: int | None = None) -> np.ndarray:
+        """``n`` values of a section from the ``first`` on; without ``n``, all of them."""
+        at, size = self.sections[name]
+        kind = np.dtype(self.kinds[name])
+        return np.frombuffer(self.file.read_at((size if n is None else n) * kind.itemsize, at + first * kind.itemsize), kind)
+
+    def ids(self, start: int, length: int) -> np.ndarray:
+        """Ids from a place in the shard, as little-endian unsigned 32-bit integers."""
+        return np.frombuffer(self.file.read_at(length * self.width, start * self.width), f"<u{self.width}").astype("<u4")
+
+    def place(self, key: int) -> tuple[int, int] | None:
+        """Start and length of a document's ids; None if the shard doesn't hold the key."""
+        first, known = 0, np.array([key], np.int64)
+        for level, size in enumerate(self.levels.tolist()):
+            block, bit = divmod(first + int(_mixed(known, level)[0] % np.uint64(size)), _BLOCK)
+            bits = np.unpackbits(self.section("bits", block * _BLOCK // 8, _BLOCK // 8))
+            if bits[bit]:
+                start, length, mark = self.section("places", int(self.section("ranks", block, 1)[0]) + int(bits[:bit].sum()), 1)[0].tolist()
+                return (start, length) if mark == _fingerprints(known)[0] else None
+            first += size
+        return None
 
 
 _MARKS = ".,;:!?"
@@ -225,36 +235,71 @@ def write_token_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int, s
                 out.add(k, encode(t.as_py() or "") + end)
         if out:
             out.close()
-            row = {"shard": TaskContext.get().partitionId(), "file": out.name, "n_documents": len(out.keys), "n_ids": sum(out.lengths)}
-            yield pa.RecordBatch.from_pylist([row], pa.schema([("shard", pa.int32()), ("file", pa.string()), ("n_documents", pa.int64()), ("n_ids", pa.int64())]))
+            keys = [k for k in out.keys if k is not None] or [None]
+            row = {"shard": TaskContext.get().partitionId(), "file": out.name, "n_documents": len(out.keys), "n_ids": sum(out.lengths), "first_key": keys[0], "last_key": keys[-1]}
+            whole = pa.int64()
+            yield pa.RecordBatch.from_pylist([row], pa.schema([
+                ("shard", pa.int32()), ("file", pa.string()), ("n_documents", whole), ("n_ids", whole), ("first_key", whole), ("last_key", whole)]))
 
     ordered = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
-def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document of a dataset: its key, the number of ids before it
-    in the whole dataset, its number of ids, and the ids as little-endian
-    unsigned 32-bit integers. Keyed rows are fetched through the index."""
+def shards_for(docs: DataFrame, text: str = "text", text_bytes: int = 1 << 28) -> int:
+    """How many shards hold about ``text_bytes`` of text each, but no fewer than the
+    session's shuffle partitions."""
+    size = docs.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // text_bytes), 1)
+
+
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest, with the number of ids before each shard in ``start``."""
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     # One row per shard file, so a single task can add them up.
     before = F.sum("n_ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    listed = manifest.withColumn("start", F.coalesce(before, F.lit(0)))
+    return manifest.withColumn("start", F.coalesce(before, F.lit(0)))
+
+
+def _documents(keys: pa.Array, starts: np.ndarray, lengths: np.ndarray, ids: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([keys, pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
+
+def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document of a dataset: its key, the number of ids before it
+    in the whole dataset, its number of ids, and the ids as little-endian
+    unsigned 32-bit integers. Each shard's index is compared with its keys."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
             shard = Shard(folder, row["file"])
-            rows = np.arange(len(shard.keys))
-            found = shard.find(shard.keys)
-            first = np.zeros(len(rows), bool)
-            first[np.unique(shard.keys[shard.given], return_index=True)[1] + np.count_nonzero(~shard.given)] = True
-            if (found[first] != rows[first]).any():
+            keys, given, lengths = shard.section("keys"), shard.section("given"), shard.section("lengths")
+            starts = np.cumsum(lengths) - lengths
+            distinct, first = np.unique(keys[given], return_index=True)
+            index = PerfectHash(np.unpackbits(shard.section("bits"), count=int(shard.levels.sum())).astype(bool), shard.levels)
+            if (shard.section("places")[index(distinct)]["start"] != starts[given][first]).any():
                 raise ValueError(f"{row['file']}: the index doesn't match the keys")
-            for some in np.array_split(rows, len(rows) // 1000 + 1):
-                ids = [shard.ids(r).tobytes() for r in np.where(first[some], found[some], some)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(shard.keys[some], mask=~shard.given[some]), pa.array(shard.starts[some] + row["start"]),
-                    pa.array(shard.lengths[some]), pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
-
-    shards = max(1, manifest.count())
-    return listed.repartitionByRange(shards, "shard").mapInArrow(read, DOCUMENTS)
+            # Documents that start in the same stretch of the file are read at once.
+            cuts = np.flatnonzero(np.diff(starts * shard.width // _READ)) + 1
+            for some in np.split(np.arange(len(keys)), cuts):
+                ids = shard.ids(int(starts[some[0]]), int(lengths[some].sum()))
+                texts = [x.tobytes() for x in np.split(ids, np.cumsum(lengths[some])[:-1])]
+                yield _documents(pa.array(keys[some], mask=~given[some]), starts[some] + row["start"], lengths[some], texts)
+
+    listed = _listed(spark, folder)
+    return listed.repartitionByRange(max(1, listed.count()), "shard").mapInArrow(read, DOCUMENTS)
+
+
+def find_token_ids(spark: SparkSession, folder: str, keys: list[int]) -> DataFrame:
+    """The rows of ``read_token_ids`` for the documents named by ``keys``, looked up
+    through the index: only shards whose range holds a key are opened, and only
+    the ids asked for are read. Keys that no document has give no row."""
+    wanted = sorted(set(keys))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for r in b.to_pylist()):
+            shard = Shard(folder, row["file"])
+            for key in wanted[bisect.bisect_left(wanted, row["first_key"]):bisect.bisect_right(wanted, row["last_key"])]:
+                if place := shard.place(key):
+                    yield _documents(pa.array([key], pa.int64()), np.array([place[0] + row["start"]]), np.array([place[1]]), [shard.ids(*place).tobytes()])
+
+    within = F.exists(F.lit(wanted).cast("array<bigint>"), lambda k: k.between(F.col("first_key"), F.col("last_key")))
+    return _listed(spark, folder).where(within).repartition("file").mapInArrow(read, DOCUMENTS)
