@@ -9,8 +9,10 @@ are never counted.
 A frequent phrase has its share of the least number in one shard at least. The
 first scan in which a phrase has it brings the phrase into the state, where it
 stays open for one full cycle. The state keeps which shards a phrase has been
-counted in, so counting one twice changes nothing. That allows the scans to look
+found in, so counting one twice changes nothing. That allows the scans to look
 up phrases in filters of bounded size, which may say yes too often, never no.
+A scan that finds nothing of a phrase leaves its shard open: one of the phrase's
+parts may have been too rare so far, and the phrase not looked for.
 """
 
 from __future__ import annotations
@@ -183,7 +185,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
         both = both.where(F.col("entered").isNotNull() | (F.col("here") * SHARDS >= least) | (F.col("phrase") == "")).na.fill(0, ["n", "shards", "here"])
         counted = F.col("shards").bitwiseAND(1 << shard) != 0
         both = both.select("lang", "phrase", "hash", F.when(counted, F.col("n")).otherwise(F.col("n") + F.col("here")).alias("n"),
-                           F.col("shards").bitwiseOR(1 << shard).alias("shards"), "since", F.coalesce("entered", F.lit(scan)).alias("entered"))
+                           F.col("shards").bitwiseOR(F.when(F.col("here") > 0, 1 << shard).otherwise(0)).alias("shards"), "since", F.coalesce("entered", F.lit(scan)).alias("entered"))
         state = saved(both.withColumn("since", F.coalesce("since", F.when((F.col("n") >= least) & (F.col("phrase") != ""), F.lit(scan)))), "phrases")
         sent.destroy()
         scan += 1

@@ -54,6 +54,16 @@ def test_equals_plain_counts(spark, monkeypatch, slice_bytes):
     assert collocations.SHARDS < len(scans) < 2 * collocations.SHARDS * collocations.LONGEST
 
 
+def test_filters_may_say_yes_too_often(spark, monkeypatch):
+    def some(state, scan, filters=collocations._filters):
+        return filters(state, scan) | (255 if scan == 1 else 0)  # the second scan finds every phrase wanted
+
+    monkeypatch.setattr(collocations, "_filters", some)
+    rows = made_up_rows(3)
+    got = sorted(map(tuple, collocations.collocations(spark.createDataFrame(rows, COLUMNS), least=8, most=40).collect()))
+    assert got == plain(rows, 8, 40)
+
+
 def test_no_rows(spark):
     assert collocations.collocations(spark.createDataFrame([], COLUMNS)).count() == 0
     assert collocations.collocations(spark.createDataFrame([("a b", "en", "", "")], COLUMNS)).count() == 0
