@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import facts as fx
-from shelfscope.operators.history import ARCHIVE_COLUMNS, history_panel, melt_facts
+from shelfscope.operators.history import ARCHIVE_COLUMNS, by_week, history_panel, melt_facts
 from shelfscope.operators.reshape import FACT_METRICS
 from shelfscope.operators.sales import load_rejects
 from shelfscope.operators.vendors import vendor_dimension
@@ -80,7 +80,7 @@ def run_stream(spark: SparkSession, landing_dir: str, lines: DataFrame, work_dir
             written = spark.read.schema(rows.schema).parquet(f"{work}/rows").filter(F.col("batch_id") == batch_id)
             per_file = _newest_within_file(written.drop("batch_id"))
             arch = melt_facts(per_file, F.greatest(F.lit(run_time).cast("timestamp"), F.col("modified")))
-            _write_partition(arch.withColumn("batch_id", F.lit(batch_id)), f"{work}/archive", "year", "week_number")
+            _write_partition(by_week(arch).withColumn("batch_id", F.lit(batch_id)), f"{work}/archive", "year", "week_number")
 
     src = spark.readStream.schema(FILES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     q = (src.writeStream.foreachBatch(per_batch)

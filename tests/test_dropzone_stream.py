@@ -44,3 +44,15 @@ def test_a_stopped_stream_goes_on_and_a_replayed_batch_adds_nothing(spark, tmp_p
     got = sorted((r.year, r.week_number, r.metric_value, r.source_file) for r in stream.stream_archive(spark, work).collect())
     assert got == [(2025, 49, 10.0, "ABCDE-W49-W50-2025.csv"), (2025, 49, 11.0, "ABCDE-W49-W50-2025 (1).csv"), (2025, 50, 20.0, "ABCDE-W49-W50-2025.csv")]
     assert sorted((r.file_id, r.reason) for r in stream.stream_rejects(spark, work).collect()) == [(1, "blank_asin"), (3, "unreadable")]
+
+
+def test_a_batch_adds_one_archive_file_a_week(spark, tmp_path):
+    lines = spark.createDataFrame([(1, 1, HEADER), *[(1, n, f"B{n:09d},X,{n},{n}") for n in range(2, 60)]], "file_id bigint, line_no int, text string")
+    _files(spark, [(1, ".csv")]).write.parquet(f"{tmp_path}/landing")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with many rows, several tasks write
+    try:
+        stream.run_stream(spark, f"{tmp_path}/landing", lines, f"{tmp_path}/work")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert stream.stream_archive(spark, f"{tmp_path}/work").count() == 116
+    assert len(list((tmp_path / "work" / "archive").rglob("*.parquet"))) == 2
