@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.quantiles import exact_quantiles
 from shelfscope.operators.reshape import weekly_line_asins
 from shelfscope.operators.vendors import selection_lines
+from shelfscope.session import spread
 
 OVERLAP_COLUMNS = ["total_raw_asins", "total_reference_asins", "matched_asins", "orphaned_asins", "missing_asins",
                    "duplicate_reference_asins", "match_percentage", "overlap_percentage"]
@@ -108,7 +109,7 @@ _PLAIN_NUMBER = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$"
 
 def column_profile(cells: DataFrame) -> DataFrame:
     """Per (file_id, col_pos) profile of raw cells before cleaning."""
-    c = cells.select(
+    c = spread(cells, "file_id", "col_pos").select(
         "file_id", "col_pos", "raw_header", "raw_value",
         F.trim("raw_value").isin(*PROFILE_NULLS).alias("is_null"),
     ).withColumn("num", F.when(~F.col("is_null") & F.trim("raw_value").rlike(_PLAIN_NUMBER), F.trim("raw_value").try_cast("double")))
