@@ -42,6 +42,9 @@ class ByteLevelEncoder:
         if "ByteLevel" not in type(self.library.pre_tokenizer).__name__ or self.library.normalizer or self.library.pre_tokenizer.add_prefix_space:
             raise ValueError(f"{path}: not a plain byte-level vocabulary")
         self.special = re.compile("|".join(re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()) or r"(?!)")
+        vocabulary = self.library.get_vocab(with_added_tokens=True)
+        self.spaces = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that start with a space
+        self.spaces[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known = Remembered()  # ids of words with a space before them
 
     def whole(self, text: str) -> bytes:
@@ -49,11 +52,16 @@ class ByteLevelEncoder:
 
     def spaced(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word after a space, from one call for all."""
-        found = self.library.encode(" " + " ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        ends = np.cumsum([len(word) + 1 for word in words])
-        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
-        cuts = (np.searchsorted(starts, ends) * 4).tolist()
+        text = " " + " ".join(words)
+        found = self.library.encode(text, add_special_tokens=False)
+        encoded = np.array(found.ids, "<u4")
+        ids = encoded.tobytes()
+        if text.count(" ") == len(words):  # each space starts a word
+            cuts = [*(np.flatnonzero(self.spaces[encoded])[1:] * 4).tolist(), len(ids)]
+        else:
+            ends = np.cumsum([len(word) + 1 for word in words])
+            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+            cuts = (np.searchsorted(starts, ends) * 4).tolist()
         return {word: ids[a:b] for word, a, b in zip(words, [0, *cuts], cuts)}
 
     def learned(self, words: list[str]) -> dict[str, bytes]:

@@ -22,6 +22,15 @@ def library_ids(path, text):
     return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
 
 
+def test_new_words_are_cut_by_their_spaces(vocabulary, monkeypatch):
+    encoder = decomposition.ByteLevelEncoder(vocabulary)
+    words = ["one", "x\ty", "été", "end\n", "42"]
+    # Spaces tell where each word starts, so the encoding is asked for nothing but ids.
+    library = encoder.library
+    monkeypatch.setattr(encoder, "library", type("Ids", (), {"encode": lambda _, text, **how: type("Found", (), {"ids": library.encode(text, **how).ids})})())
+    assert encoder.spaced(words) == {w: np.array(library_ids(vocabulary, " " + w), "<u4").tobytes() for w in words}
+
+
 def test_encoder_equals_library(vocabulary):
     rng = random.Random(5)
     parts = ["a", "word", "Word,", "it's", "don't", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "　", "é", "日本", "🙂", "12", "3.5", "<|endoftext|>", "!?", ".", "'ll", "_", "​", "é!", "x,y"]
