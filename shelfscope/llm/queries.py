@@ -53,7 +53,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def document_lengths(docs: DataFrame) -> DataFrame:
     """Tokens of each document with an end token; 0 for one without any text."""
-    n = token_counts.token_count(F.col("text"), _vocabulary())
+    n = token_shards.encoded_length(F.col("text"), _vocabulary())
     return docs.select("doc_id", n.alias("n")).select("doc_id", F.when(F.col("n") > 0, F.col("n") + 1).otherwise(0).alias("size"))
 
 

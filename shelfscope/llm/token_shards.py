@@ -20,10 +20,11 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.vocabulary import Remembered, pieces
@@ -215,6 +216,19 @@ def _encoder(path: str) -> _Encoder:
     return _Encoder(path)
 
 
+def encoded_length(text: Column, tokenizer: str) -> Column:
+    """Number of ids that ``write_token_ids`` gives each whole text (bigint), the
+    end id apart; 0 for null."""
+
+    @F.pandas_udf("bigint")
+    def length(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = _encoder(tokenizer)
+        for texts in batches:
+            yield texts.map(lambda text: len(encode(text)) // encode.width)
+
+    return length(F.coalesce(text, F.lit("")))
+
+
 def write_token_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shards: int,
                     key: str = "doc_id", text: str = "text") -> None:
     """Writes the ids of every whole text, each document closed by ``end_id``,
