@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import facts as fx
-from shelfscope.operators.history import ARCHIVE_COLUMNS, by_week, history_panel, melt_facts
+from shelfscope.operators.history import ARCHIVE_COLUMNS, by_week, melt_facts
 from shelfscope.operators.reshape import FACT_METRICS
 from shelfscope.operators.sales import load_rejects
 from shelfscope.operators.vendors import vendor_dimension
@@ -109,7 +109,7 @@ def stream_facts(spark: SparkSession, work_dir: str, vendor_map: DataFrame, hist
     f = f.withColumn("Vendor_Code", F.coalesce(F.col("__vc"), F.lit(""))).drop("__vc")
     f = f.join(vd, f["Vendor_Code"] == vd["__vc2"], "left").drop("__vc2")
     f = f.withColumn("Week_Start_Date", iso_monday(F.col("Week_Year"), F.col("Week_Number")))
-    return fx.add_wow(f, history_panel(history))
+    return fx.add_archive_wow(f, history)
 
 
 def stream_archive(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.functions import filenames, headers
+from shelfscope.functions import filenames, headers, values
 from shelfscope.functions.calendar import fiscal_fields, iso_monday
 from shelfscope.functions.values import clean_columns
 
@@ -17,6 +17,13 @@ VALUES = [
 ]
 
 
+def test_common_cells_are_read_as_by_all_rules(spark):
+    texts = ["1", "-1.50", "$1,234.5", "-$12%", "12,5%", "1,234%", "€0,07", "1,23,456", "1.234,56", "12,", "+5", "1e5", "5%%", "٣", "", None]
+    df = spark.createDataFrame([(texts,)], "raws array<string>")
+    quick, all_rules = df.select(values.cleaned_cells(F.col("raws")), values._any_cells(F.col("raws"))).first()
+    assert quick == all_rules
+
+
 def test_clean_values(spark):
     df = spark.createDataFrame([(v,) for v, _, _ in VALUES], "raw string")
     out = clean_columns(df, {"value": F.col("raw")}, {"value": "rejected"}).collect()

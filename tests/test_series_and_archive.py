@@ -2,8 +2,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfscope.operators import history, series, stats
+from shelfscope.functions.calendar import iso_monday
+from shelfscope.operators import facts, history, series, stats
 from shelfscope.operators.reshape import FACT_METRICS
 
 ARCHIVE = "asin string, vendor_code string, week_number int, year int, metric_name string, metric_value double, processed_timestamp timestamp, source_file string"
@@ -74,3 +76,15 @@ def test_an_append_reads_only_its_own_weeks(spark, tmp_path):
     assert [r.asin for r in history.append_run(spark, second, path, run).collect()] == ["B"]
     assert history.history_append(spark, second, path, run) == 0
     assert spark.read.parquet(path).count() == 9
+
+
+def test_only_the_weeks_before_the_facts_are_read(spark, monkeypatch):
+    # The week before 2026-W01 is 2025-W52; a fact without a week has none before.
+    archive = _archive(spark, [("A", "V1", y, w, m, x, 1, "f") for y, w, m, x in [
+        (2025, 52, "Ordered_Revenue", 50.0), (2025, 52, "PPM", 0.5), (2025, 51, "Ordered_Revenue", 7.0), (2026, 1, "Ordered_Revenue", 9.0)]])
+    new = _facts(spark, [_row("A", 2026, 1, Ordered_Revenue=100.0), _row("B", 2026, 60, Ordered_Revenue=1.0)])
+    new = new.withColumn("Week_Start_Date", iso_monday(F.col("Week_Year"), F.col("Week_Number")))
+    read, panel = [], facts.history_panel
+    monkeypatch.setattr(facts, "history_panel", lambda rows, metrics: read.append(rows.count()) or panel(rows, metrics))
+    got = {r.ASIN: (r.prev_Ordered_Revenue, r.Revenue_WoW) for r in facts.add_archive_wow(new, archive).collect()}
+    assert got == {"A": (50.0, 1.0), "B": (None, None)} and read == [1]
