@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import audit, exports, grading, headers, history, issues, stats
 from shelfscope.operators import facts as fx
-from shelfscope.operators.reshape import period_rows
+from shelfscope.operators.reshape import blank_lines
 from shelfscope.session import materialize
 
 log = logging.getLogger(__name__)
@@ -92,7 +92,7 @@ def weekly_review(spark, files: DataFrame, lines: DataFrame, vendor_map: DataFra
         return report
 
     rag, scored = grading.rag_status(facts), issues.score_issues(facts)
-    audited = headers.header_audit(files, lines)
+    audited = _written(headers.header_audit(files, lines), f"{out}/header_audit")
     settings = [(run_time, vendor, *(week or (None, None)), watch_list is not None)]
     tables = {
         "rag_status": rag,
@@ -102,9 +102,8 @@ def weekly_review(spark, files: DataFrame, lines: DataFrame, vendor_map: DataFra
         "rag_distribution": stats.rag_distribution(rag),
         "headline_metrics": stats.headline_metrics(facts),
         "vendor_scorecard": stats.vendor_scorecard(facts),
-        "header_audit": audited,
         "key_overlap": audit.key_overlap(files, lines),
-        "rejected_rows": period_rows(files, lines)[1],
+        "rejected_rows": blank_lines(files, lines),
         "rejected_files": exports.scan_export(files, lines).where("status <> 'ok'"),
         "run_settings": spark.createDataFrame(settings, "run_time string, vendor string, year int, week int, watch_list boolean"),
     }

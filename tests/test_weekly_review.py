@@ -1,4 +1,4 @@
-from shelfscope.operators import history, issues, stats
+from shelfscope.operators import history, issues, reshape, stats
 from shelfscope.plans.review import weekly_review
 from shelfscope.sources.tables import Tables
 
@@ -22,3 +22,11 @@ def test_review_covers_every_report_and_archives_once(spark, data_dir, tmp_path)
     assert before > 0
     assert history.history_append(spark, facts, f"{out}/archive", RUN) == 0
     assert spark.read.parquet(f"{out}/archive").count() == before
+
+
+def test_blank_lines_are_found_without_the_metrics(spark, data_dir, monkeypatch):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    expected = reshape.period_rows(t.files, t.lines)[1]
+    monkeypatch.delattr(reshape, "hundredfold_columns")
+    found = reshape.blank_lines(t.files, t.lines)
+    assert sorted(found.collect()) == sorted(expected.collect()) != []
