@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.quantiles import exact_quantiles
 from shelfscope.operators.reshape import weekly_line_asins
 from shelfscope.operators.vendors import selection_lines
 from shelfscope.session import spread
@@ -108,34 +107,39 @@ _PLAIN_NUMBER = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$"
 
 
 def column_profile(cells: DataFrame) -> DataFrame:
-    """Per (file_id, col_pos) profile of raw cells before cleaning."""
-    c = spread(cells, "file_id", "col_pos").select(
-        "file_id", "col_pos", "raw_header", "raw_value",
-        F.trim("raw_value").isin(*PROFILE_NULLS).alias("is_null"),
+    """Per (file_id, col_pos) profile of raw cells before cleaning.
+
+    A column's cells are sorted once, by number and text: their places then give
+    the quartiles, and a text that differs from the one before is a new one. So a
+    task holds one sort that can spill, and no cell is joined to its column's figures."""
+    column = ["file_id", "col_pos"]
+    c = spread(cells, *column, each=250_000).select(
+        *column, "raw_header", "raw_value", F.trim("raw_value").isin(*PROFILE_NULLS).alias("is_null"),
     ).withColumn("num", F.when(~F.col("is_null") & F.trim("raw_value").rlike(_PLAIN_NUMBER), F.trim("raw_value").try_cast("double")))
-    base = c.groupBy("file_id", "col_pos").agg(
+    in_order = Window.partitionBy(*column).orderBy(F.asc_nulls_last("num"), "raw_value")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    c = c.select(
+        "*", (F.row_number().over(in_order) - 1).alias("place"), (~F.lag("raw_value").over(in_order).eqNullSafe(F.col("raw_value"))).alias("is_new"),
+        F.count("num").over(whole).alias("n"), F.avg("num").over(whole).alias("mean"), F.stddev_samp("num").over(whole).alias("std"))
+
+    def quantile(share: float) -> Column:
+        at = share * (F.col("n") - 1)
+        low, high = (F.max(F.when(F.col("place") == end, F.col("num"))).over(whole) for end in (F.floor(at), F.ceil(at)))
+        return F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high)
+
+    c = c.select("*", quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
+    given, num, reach = ~F.col("is_null"), F.col("num"), 1.5 * (F.col("q3") - F.col("q1"))
+    p = c.groupBy(*column).agg(
         F.first("raw_header").alias("raw_header"), F.count("*").alias("cells"), F.count_if("is_null").alias("nulls"),
-        F.count_distinct(F.when(~F.col("is_null"), F.col("raw_value"))).alias("distinct"),
-        F.bool_and(F.col("is_null") | F.col("num").isNotNull()).alias("numeric"),
-        F.min("num").alias("min"), F.max("num").alias("max"), F.avg("num").alias("mean"),
-        F.stddev_samp("num").alias("std"),
-        F.count_if(F.col("num") < 0).alias("neg"),
-        F.min(F.when(~F.col("is_null"), F.length("raw_value"))).alias("min_len"),
-        F.max(F.when(~F.col("is_null"), F.length("raw_value"))).alias("max_len"),
+        F.count_if(given & F.col("is_new")).alias("distinct"), F.bool_and(F.col("is_null") | num.isNotNull()).alias("numeric"),
+        F.min("num").alias("min"), F.max("num").alias("max"), *[F.first(x).alias(x) for x in ("mean", "median", "std")],
+        F.count_if((num < F.col("q1") - reach) | (num > F.col("q3") + reach)).alias("iqr_outliers"),
+        F.count_if((F.col("std") > 0) & (F.abs(num - F.col("mean")) / F.col("std") > 3)).alias("z_outliers"),
+        F.count_if(num < 0).alias("neg"),
+        F.min(F.when(given, F.length("raw_value"))).alias("min_len"), F.max(F.when(given, F.length("raw_value"))).alias("max_len"),
         F.count_if(F.col("raw_value").rlike("^ +$")).alias("blanks"),
-        F.count_if(~F.col("is_null") & ~F.col("raw_value").rlike("^[A-Z0-9]{10}$")).alias("bad_keys"),
+        F.count_if(given & ~F.col("raw_value").rlike("^[A-Z0-9]{10}$")).alias("bad_keys"),
     )
-    base = base.join(exact_quantiles(c, ["file_id", "col_pos"], [0.25, 0.5, 0.75], "num"), ["file_id", "col_pos"], "left").withColumn("median", F.col("q")[1])
-    fences = base.select(
-        "file_id", "col_pos", "mean", "std",
-        (F.col("q")[0] - 1.5 * (F.col("q")[2] - F.col("q")[0])).alias("lo"),
-        (F.col("q")[2] + 1.5 * (F.col("q")[2] - F.col("q")[0])).alias("hi"),
-    )
-    out = c.join(fences, ["file_id", "col_pos"]).groupBy("file_id", "col_pos").agg(
-        F.count_if((F.col("num") < F.col("lo")) | (F.col("num") > F.col("hi"))).alias("iqr_outliers"),
-        F.count_if((F.col("std") > 0) & (F.abs(F.col("num") - F.col("mean")) / F.col("std") > 3)).alias("z_outliers"),
-    )
-    p = base.join(out, ["file_id", "col_pos"])
     num = F.col("numeric")
     h = F.col("raw_header")
     return p.select(

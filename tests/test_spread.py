@@ -21,3 +21,14 @@ def test_a_spread_profile_is_the_same(spark, monkeypatch):
     told = audit.column_profile(cells)
     assert sorted(told.collect()) == sorted(whole)
     assert [(r.cells, r.distinct, r.median, r.max) for r in whole] == [(200, 200, 99.5, 199.0)] * 3
+
+
+def test_a_profile_sorts_cells_once(spark, monkeypatch):
+    values = ["7", "1", " 1", "", "N/A", "2", "2", "40", "1.0", "3"]
+    cells = spark.createDataFrame([(1, i, 1, "Units", v) for i, v in enumerate(values)], "file_id long, line_no int, col_pos int, raw_header string, raw_value string")
+    monkeypatch.setattr(audit, "spread", partial(spread, each=5))
+    profile = audit.column_profile(cells)
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Join" not in plan
+    r = profile.first()
+    assert (r.cells, r.nulls, r.distinct, r.duplicates, r.median, r.iqr_outliers, r.max) == (10, 2, 7, 2, 2.0, 1, 40.0)
