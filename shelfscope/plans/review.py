@@ -40,21 +40,20 @@ def analyze_performance(facts: DataFrame, anomalies: bool = True, quality: bool
     return detail, summary
 
 
-def report_rows(facts: DataFrame) -> DataFrame:
-    """Every report's products with figures, grades, comparisons and top issue.
+def report_rows(facts: DataFrame, top: DataFrame) -> DataFrame:
+    """Every report's products with figures, grades, comparisons and their rank
+    among the reports' top issues ``top``.
 
     Anomalies are judged among the report's own rows, all else among the
     week's, so only they can differ between two reports on one product."""
-    top = issues.top_issues(issues.score_issues(facts))
     ranks = top.groupBy(*stats.WEEK, "scope", "ASIN").agg(F.min("rank").alias("issue_rank"))
-    rows = facts.select(
-        *grading.KEY, "Vendor_Code", *stats.KEY_METRICS, "Revenue_WoW", grading.trend_label(F.col("Revenue_WoW")).alias("Trend"),
-        *grading.rag_columns(facts.select("Net_PPM")), grading.quality_flag_column(),
-    )
-    for more in (stats.peer_comparison(facts, ["Ordered_Revenue"]), stats.decile_performers(facts, ["Ordered_Revenue"]), issues.row_insights(facts)):
-        rows = rows.join(more, grading.KEY)
-    flags = stats.zscore_anomalies(stats.scoped(facts), group=[*stats.WEEK, "scope"])
-    report = stats.scoped(rows).join(flags, [*grading.KEY, "scope"]).join(ranks, [*stats.WEEK, "scope", "ASIN"], "left")
+    rows = issues.row_insights(facts, keep=["Vendor_Code", *stats.KEY_METRICS, "Revenue_WoW"])
+    for compared in (stats.peer_comparison, stats.decile_performers):
+        rows = compared(rows, ["Ordered_Revenue"], keep=rows.columns)
+    rows = rows.select("*", grading.trend_label(F.col("Revenue_WoW")).alias("Trend"), *grading.rag_columns(rows.select("Net_PPM")), grading.quality_flag_column())
+    rows = stats.scoped(rows)
+    flagged = stats.zscore_anomalies(rows, group=[*stats.WEEK, "scope"], keep=rows.columns)
+    report = flagged.join(ranks, [*stats.WEEK, "scope", "ASIN"], "left")
     return report.select(
         *stats.WEEK, "scope", "ASIN", *stats.KEY_METRICS, "Revenue_WoW", "Trend", "Net_PPM_RAG", "Data_Quality_Flag",
         *[f"{m}_Anomaly" for m in stats.KEY_METRICS], "Ordered_Revenue_vs_Vendor", "Ordered_Revenue_Top_Decile",
@@ -83,7 +82,12 @@ def weekly_review(spark, files: DataFrame, lines: DataFrame, vendor_map: DataFra
     is read as it stood before the run."""
     facts = fx.build_weekly_facts(files, lines, vendor_map, archive, watch_list)
     facts = _written(facts, f"{out}/weekly_facts") if out else materialize(facts)
-    report = report_rows(facts)
+    # Once written, the issues serve all that follows.
+    scored = issues.score_issues(facts)
+    scored = _written(scored, f"{out}/score_issues") if out else scored
+    top = issues.top_issues(scored)
+    top = _written(top, f"{out}/top_issues") if out else top
+    report = report_rows(facts, top)
     if vendor is not None:
         report = report.where(F.col("scope") == vendor)
     if week is not None:
@@ -91,13 +95,10 @@ def weekly_review(spark, files: DataFrame, lines: DataFrame, vendor_map: DataFra
     if not out:
         return report
 
-    rag, scored = grading.rag_status(facts), issues.score_issues(facts)
+    rag = _written(grading.rag_status(facts), f"{out}/rag_status")
     audited = _written(headers.header_audit(files, lines), f"{out}/header_audit")
     settings = [(run_time, vendor, *(week or (None, None)), watch_list is not None)]
     tables = {
-        "rag_status": rag,
-        "score_issues": scored,
-        "top_issues": issues.top_issues(scored),
         "summary_stats": stats.summary_stats(facts),
         "rag_distribution": stats.rag_distribution(rag),
         "headline_metrics": stats.headline_metrics(facts),

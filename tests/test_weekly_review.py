@@ -1,5 +1,8 @@
+import pytest
+
 from shelfscope.operators import history, issues, reshape, stats
-from shelfscope.plans.review import weekly_review
+from shelfscope.operators.facts import WOW_METRICS
+from shelfscope.plans.review import report_rows, weekly_review
 from shelfscope.sources.tables import Tables
 
 RUN = "2026-02-09 06:00:00"
@@ -30,3 +33,13 @@ def test_blank_lines_are_found_without_the_metrics(spark, data_dir, monkeypatch)
     monkeypatch.delattr(reshape, "hundredfold_columns")
     found = reshape.blank_lines(t.files, t.lines)
     assert sorted(found.collect()) == sorted(expected.collect()) != []
+
+
+def test_report_rows_never_join_the_facts_with_themselves(spark):
+    figures = [*reshape.FACT_METRICS, *[f"{p}_WoW" for p, _ in WOW_METRICS]]
+    facts = spark.range(30).selectExpr("'P' || id as ASIN", "2026 as Week_Year", "2 as Week_Number", "'V' || id % 2 as Vendor_Code", *[f"id / 40.0D as {name}" for name in figures])
+    report = report_rows(facts, issues.top_issues(issues.score_issues(facts)))
+    joins = [line for line in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line and "ASIN" in line]
+    assert len(joins) == 1  # with the ranks of top issues
+    got = {(r.scope, r.ASIN): (r.Ordered_Revenue_vs_Vendor, r.Ordered_Revenue_Top_Decile) for r in report.collect()}
+    assert len(got) == 60 and got["V1", "P29"] == got["ALL", "P29"] == (pytest.approx(100 * 14 / 15), True)
